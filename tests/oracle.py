@@ -24,7 +24,7 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return round(v, 6)
+        return float(f"{v:.11g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v.to_integral_value() else v
     if isinstance(v, (list, tuple)):
