@@ -439,59 +439,54 @@ FROM p WHERE diff_rank <= 3
 # restore_chain
 
 
+_STEP_LIST = "array<struct<step_no:int,step:string,backup_set_id:bigint,devices:array<string>>>"
+
+
 def restore_chain(backup_history: DataFrame, database: str | None = None) -> DataFrame:
     """Ordered restore steps per database: file list and restore of the full
-    backup with the highest id, each later log backup, then recovery."""
-    b = _keyed(backup_history)
+    backup with the highest id, each later log backup, then recovery.
+
+    The chain (the base full backup and the later log backups) is numbered in
+    id order in one pass; the base yields the first two steps, each log one
+    step, and the last row of the chain also the recovery step."""
+    b = _keyed(backup_history).filter(F.col("type").isin("D", "L"))
     if database is not None:
         b = b.filter(F.col("db_key") == database.rstrip().lower())
+    b = b.select("instance_id", "db_key", "backup_set_id", "type", "database_name", "devices")
     base = (
         b.filter(F.col("type") == "D")
         .groupBy("instance_id", "db_key")
-        .agg(F.max_by(F.struct("backup_set_id", "database_name", "devices"), F.col("backup_set_id")).alias("base"))
-        .select("instance_id", "db_key", "base.*")
-        .withColumnRenamed("backup_set_id", "base_id")
-    )
-    head = base.select(
-        "instance_id",
-        "db_key",
-        "database_name",
-        F.explode(F.array(F.struct(F.lit(1).alias("step_no"), F.lit("FILELIST").alias("step")),
-                          F.struct(F.lit(2).alias("step_no"), F.lit("RESTORE_DATABASE").alias("step")))).alias("s"),
-        F.col("base_id").alias("backup_set_id"),
-        "devices",
-    ).select("instance_id", "db_key", "database_name", "s.step_no", "s.step", "backup_set_id", "devices")
-    logs = (
-        b.filter(F.col("type") == "L")
-        .select("instance_id", "db_key", "backup_set_id", "devices")
-        .join(base.select("instance_id", "db_key", "base_id", "database_name"), ["instance_id", "db_key"])
-        .filter(F.col("backup_set_id") > F.col("base_id"))
-    )
-    logs = ordered_row_number(logs, ["instance_id", "db_key"], "backup_set_id", out="log_no")
-    log_steps = logs.select(
-        "instance_id",
-        "db_key",
-        "database_name",
-        (F.col("log_no") + 2).cast("int").alias("step_no"),
-        F.lit("LOG").alias("step"),
-        "backup_set_id",
-        "devices",
+        .agg(F.max_by(F.struct("backup_set_id", "database_name"), F.col("backup_set_id")).alias("base"))
+        .select("instance_id", "db_key", F.col("base.backup_set_id").alias("base_id"),
+                F.col("base.database_name").alias("base_name"))
     )
-    counts = logs.groupBy("instance_id", "db_key").agg(F.count(F.lit(1)).alias("n_logs"))
-    recovery = base.join(counts, ["instance_id", "db_key"], "left").select(
-        "instance_id",
-        "db_key",
-        "database_name",
-        (F.coalesce(F.col("n_logs"), F.lit(0)) + 3).cast("int").alias("step_no"),
-        F.lit("RECOVERY").alias("step"),
-        F.lit(None).cast("long").alias("backup_set_id"),
-        F.lit(None).cast("array<string>").alias("devices"),
+    chain = (
+        b.join(base, ["instance_id", "db_key"])
+        .filter(
+            ((F.col("type") == "D") & (F.col("backup_set_id") == F.col("base_id")))
+            | ((F.col("type") == "L") & (F.col("backup_set_id") > F.col("base_id")))
+        )
     )
-    return (
-        head.unionByName(log_steps)
-        .unionByName(recovery)
-        .select("instance_id", "database_name", F.col("step_no").cast("int"), "step", "backup_set_id", "devices")
+    chain = ordered_row_number(chain, ["instance_id", "db_key"], "backup_set_id", out="n", total="chain_len")
+
+    def step(no, name, with_backup=True):
+        return F.struct(
+            no.cast("int").alias("step_no"),
+            F.lit(name).alias("step"),
+            (F.col("backup_set_id") if with_backup else F.lit(None).cast("long")).alias("backup_set_id"),
+            (F.col("devices") if with_backup else F.lit(None).cast("array<string>")).alias("devices"),
+        )
+
+    n = F.col("n")
+    steps = F.when(
+        n == 1, F.array(step(F.lit(1), "FILELIST"), step(F.lit(2), "RESTORE_DATABASE"))
+    ).otherwise(F.array(step(n + 1, "LOG")))
+    last = F.when(n == F.col("chain_len"), F.array(step(n + 2, "RECOVERY", with_backup=False))).otherwise(
+        F.array().cast(_STEP_LIST)
     )
+    return chain.select(
+        "instance_id", F.col("base_name").alias("database_name"), F.explode(F.concat(steps, last)).alias("s")
+    ).select("instance_id", "database_name", "s.step_no", "s.step", "s.backup_set_id", "s.devices")
 
 
 def restore_chain_job(spark: SparkSession, root: str) -> DataFrame:

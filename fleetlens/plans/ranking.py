@@ -20,8 +20,10 @@ def ordered_row_number(
     order_col: str,
     out: str = "row_no",
     bucket_width: int = 1 << 16,
+    total: str | None = None,
 ) -> DataFrame:
-    """Add ``out``: 1, 2, ... per ``keys`` in ascending ``order_col``.
+    """Add ``out``: 1, 2, ... per ``keys`` in ascending ``order_col``, and,
+    when ``total`` names a column, the group's row count.
 
     ``order_col`` is an integer column unique within a group (such as a
     backup set id).  ``bucket_width`` bounds the rows one task numbers at once.
@@ -30,7 +32,10 @@ def ordered_row_number(
     staged = df.withColumn("_bucket", bucket)
     sizes = staged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
+    if total is not None:
+        offsets = offsets.withColumn(total, F.sum("_n").over(Window.partitionBy(*keys)).cast("int"))
+    offsets = offsets.drop("_n")
     within = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
     return (
         staged.withColumn("_local", F.row_number().over(within))
