@@ -488,14 +488,20 @@ FROM log_records WHERE backup_set_id IS NOT NULL GROUP BY ALL
 # --------------------------------------------------------------------------
 # locate_log_records
 
-# LSNs compare as numbers a*10^15 + b*10^5 + c; a (the virtual log file
-# sequence) is the bucket of the range join, so each log backup is copied
-# once per virtual log file it spans.
-LSN_BUCKET = 10**15
+# LSNs compare as numbers a*10^15 + b*10^5 + c, where a is the virtual log
+# file sequence.  The range join is an equi-join on (server, database,
+# bucket) plus the range condition; a bucket is a run of 2^k virtual log
+# files, with k chosen per database so that a log backup spans about one or
+# two buckets (each backup is copied once per bucket it spans).
+LSN_FILE = 10**15
 
 
-def _lsn_bucket(c: Column) -> Column:
-    return F.call_function("div", c, F.lit(LSN_BUCKET).cast("decimal(25,0)"))
+def _vlf(c: Column) -> Column:
+    return F.call_function("div", c, F.lit(LSN_FILE).cast("decimal(25,0)"))
+
+
+def _bucket(vlf: Column, width: Column) -> Column:
+    return F.call_function("div", vlf, width)
 
 
 def locate_log_records(
@@ -516,36 +522,46 @@ def locate_log_records(
     if end_lsn is not None:
         recs = recs.filter(F.col("lsn_numeric") <= F.lit(end_lsn).cast("decimal(25,0)"))
     catalog = latest(db_snapshots).select("instance_id", "database_id", name_key("name").alias("db_key"))
-    ivals = (
+    logs = (
         distinct_backups(backup_history)
         .filter((F.col("type") == "L") & (F.col("last_lsn") > F.col("first_lsn")))
         .select("instance_id", name_key("database_name").alias("db_key"), "backup_set_id", "first_lsn", "last_lsn")
         .join(catalog, ["instance_id", "db_key"])
-        .select(
-            "instance_id",
-            "database_id",
-            "backup_set_id",
-            "first_lsn",
-            "last_lsn",
-            F.explode(F.sequence(_lsn_bucket(F.col("first_lsn")), _lsn_bucket(F.col("last_lsn") - 1))).alias("bucket"),
-        )
+        .withColumn("first_vlf", _vlf(F.col("first_lsn")))
+        .withColumn("last_vlf", _vlf(F.col("last_lsn") - 1))
     )
-    valid = recs.filter(F.col("lsn_numeric").isNotNull()).withColumn("bucket", _lsn_bucket(F.col("lsn_numeric")))
-    keys = ["instance_id", "database_id", "bucket"]
-    cond = [
-        valid[k] == ivals[k] for k in keys
-    ] + [valid["lsn_numeric"] >= ivals["first_lsn"], valid["lsn_numeric"] < ivals["last_lsn"]]
-    found = (
-        valid.join(ivals, cond, "left")
-        .groupBy(valid["instance_id"], valid["database_id"], valid["bucket"], "current_lsn", "lsn_numeric")
-        .agg(F.min("backup_set_id").alias("found_backup_set_id"))
-        .drop("bucket")
+    # One row per database: the bucket width (a power of two) near the mean
+    # number of virtual log files a log backup spans.
+    widths = logs.groupBy("instance_id", "database_id").agg(
+        F.pow(F.lit(2), F.greatest(F.ceil(F.log2(F.avg(F.col("last_vlf") - F.col("first_vlf") + 1))), F.lit(0)))
+        .cast("long")
+        .alias("width")
+    )
+    ivals = logs.join(widths, ["instance_id", "database_id"]).select(
+        "instance_id",
+        "database_id",
+        "backup_set_id",
+        "first_lsn",
+        "last_lsn",
+        F.explode(F.sequence(_bucket(F.col("first_vlf"), F.col("width")),
+                             _bucket(F.col("last_vlf"), F.col("width")))).alias("bucket"),
     )
-    invalid = recs.filter(F.col("lsn_numeric").isNull()).withColumn(
-        "found_backup_set_id", F.lit(None).cast("long")
+    # Malformed LSNs, and databases without log backups, match nothing; they
+    # get negative buckets spread by hash so that they do not meet in one task.
+    spread = -(F.pmod(F.hash("current_lsn"), F.lit(4096)) + 1).cast("long")
+    keyed = recs.join(F.broadcast(widths), ["instance_id", "database_id"], "left").withColumn(
+        "bucket", F.coalesce(_bucket(_vlf(F.col("lsn_numeric")), F.col("width")), spread)
     )
-    return found.unionByName(invalid).select(
-        "instance_id", "database_id", "current_lsn", "lsn_numeric", "found_backup_set_id"
+    keys = ["instance_id", "database_id", "bucket"]
+    cond = [keyed[k] == ivals[k] for k in keys] + [
+        keyed["lsn_numeric"] >= ivals["first_lsn"],
+        keyed["lsn_numeric"] < ivals["last_lsn"],
+    ]
+    return (
+        keyed.join(ivals, cond, "left")
+        .groupBy(keyed["instance_id"], keyed["database_id"], keyed["bucket"], "current_lsn", "lsn_numeric")
+        .agg(F.min("backup_set_id").alias("found_backup_set_id"))
+        .select("instance_id", "database_id", "current_lsn", "lsn_numeric", "found_backup_set_id")
     )
 
 
