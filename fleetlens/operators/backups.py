@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import hundredths_to_decimal, idiv, name_key
-from fleetlens.plans.ranking import ordered_row_number
+from fleetlens.plans.ranking import ordered_row_number, with_previous
 from fleetlens.plans.snapshots import distinct_backups, latest, server_now
 from fleetlens.sources import Tables
 
@@ -797,31 +797,41 @@ FROM db LEFT JOIN last ON last.instance_id = db.instance_id AND last.k = lower(r
 # log_chain_gaps
 
 
+# Log backups per range when the chain of one database is split for ordering.
+CHAIN_RANGE_ROWS = 4096
+
+
 def log_chain_gaps(backup_history: DataFrame) -> DataFrame:
     """Log backups that do not start where the previous log backup of the same
-    database (by first LSN, then id) ended."""
-    logs = _keyed(backup_history).filter(F.col("type") == "L")
-    w = Window.partitionBy("instance_id", "db_key").orderBy("first_lsn", "backup_set_id")
-    return (
-        logs.select(
-            "instance_id",
-            "db_key",
-            "backup_set_id",
-            "first_lsn",
-            "backup_start_date",
-            F.lag("backup_set_id").over(w).alias("prev_backup_set_id"),
-            F.lag("last_lsn").over(w).alias("prev_last_lsn"),
-        )
-        .filter(F.col("prev_backup_set_id").isNotNull() & (F.col("first_lsn") != F.col("prev_last_lsn")))
-        .select(
-            "instance_id",
-            F.col("db_key").alias("database_key"),
-            "prev_backup_set_id",
-            "backup_set_id",
-            "prev_last_lsn",
-            "first_lsn",
-            "backup_start_date",
-        )
+    database (by first LSN, then id) ended.
+
+    A database's chain is split into LSN ranges of about ``CHAIN_RANGE_ROWS``
+    backups, so that one busy database is not one task."""
+    keys = ["instance_id", "db_key"]
+    logs = _keyed(backup_history).filter(F.col("type") == "L").select(
+        *keys, "backup_set_id", "first_lsn", "last_lsn", "backup_start_date"
+    )
+    spans = logs.groupBy(*keys).agg(
+        F.min("first_lsn").alias("_lo"),
+        (
+            (F.max("first_lsn") - F.min("first_lsn") + 1)
+            / F.ceil(F.count(F.lit(1)) / F.lit(CHAIN_RANGE_ROWS))
+        ).cast("decimal(25,0)").alias("_width"),
+    )
+    ranged = logs.join(spans, keys).withColumn(
+        "_range", F.call_function("div", F.col("first_lsn") - F.col("_lo"), F.greatest(F.col("_width"), F.lit(1)))
+    )
+    linked = with_previous(ranged, keys, ["first_lsn", "backup_set_id"], ["backup_set_id", "last_lsn"], "_range")
+    return linked.filter(
+        F.col("prev_backup_set_id").isNotNull() & (F.col("first_lsn") != F.col("prev_last_lsn"))
+    ).select(
+        "instance_id",
+        F.col("db_key").alias("database_key"),
+        "prev_backup_set_id",
+        "backup_set_id",
+        "prev_last_lsn",
+        "first_lsn",
+        "backup_start_date",
     )
 
 

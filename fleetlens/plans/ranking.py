@@ -43,3 +43,33 @@ def ordered_row_number(
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_bucket", "_local", "_offset")
     )
+
+
+def with_previous(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    carry: list[str],
+    bucket_col: str,
+) -> DataFrame:
+    """Add ``prev_<c>`` for each ``c`` in ``carry``: the values of the
+    previous row in ``order`` within ``keys`` (NULL for the first row).
+
+    ``bucket_col`` must not decrease along ``order``.  The previous row is
+    found within each bucket; the first row of a bucket takes the last row of
+    the nearest earlier bucket, from a table of one row per bucket."""
+    inside = Window.partitionBy(*keys, bucket_col).orderBy(*order)
+    staged = df.select(
+        "*",
+        F.row_number().over(inside).alias("_pos"),
+        *[F.lag(c).over(inside).alias("_lag_" + c) for c in carry],
+    )
+    lasts = df.groupBy(*keys, bucket_col).agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy(bucket_col)
+    before = lasts.select(*keys, bucket_col, F.lag("_last").over(across).alias("_before"))
+    out = staged.join(before, [*keys, bucket_col], "left")
+    for c in carry:
+        out = out.withColumn(
+            "prev_" + c, F.when(F.col("_pos") == 1, F.col("_before")[c]).otherwise(F.col("_lag_" + c))
+        )
+    return out.drop("_pos", "_before", *["_lag_" + c for c in carry])

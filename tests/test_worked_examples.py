@@ -293,3 +293,13 @@ def test_long_transactions_outcomes(spark):
     ])
     got = {x.transaction_name: (x.outcome, x.duration_seconds, x.record_count) for x in txlog.long_transactions(r).collect()}
     assert got == {"a": ("COMMIT", 120, 2), "c": ("OPEN", None, 2)}
+
+
+def test_with_previous_across_ranges_matches_plain_lag(spark):
+    from pyspark.sql import Window, functions as F
+    from fleetlens.plans.ranking import with_previous
+    df = spark.range(0, 3000).selectExpr("id % 3 AS k", "(id * 7919) % 3001 AS v", "id AS x")
+    got = with_previous(df.withColumn("b", F.expr("v div 97")),
+                        ["k"], ["v"], ["x"], "b")
+    plain = df.withColumn("prev_x", F.lag("x").over(Window.partitionBy("k").orderBy("v")))
+    assert {(r.k, r.v, r.prev_x) for r in got.collect()} == {(r.k, r.v, r.prev_x) for r in plain.collect()}
