@@ -51,3 +51,29 @@ def test_counter_rollup_stream_matches_closed_windows(spark, sf001):
     last = max(k[3] for k in batch)
     open_windows = {k for k in batch if k not in stream}
     assert all((last - k[3]).total_seconds() <= 15 * 60 for k in open_windows)
+
+
+def test_ingest_resumes_after_stop_without_gaps_or_repeats(spark, sf001, tmp_path):
+    """Samples arrive as two exports; the stream stops after the first and
+    resumes for the second, including late and redelivered samples."""
+    import os
+    from fleetlens.sources.schemas import schema_of
+
+    samples = Tables(spark, sf001).wait_samples
+    cut = samples.selectExpr("percentile_approx(received_at, 0.5) AS t").collect()[0].t
+    src = tmp_path / "exports"
+    export = src / "wait_samples.parquet"
+    samples.filter(F.col("received_at") <= cut).write.parquet(str(export / "part1"))
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(schema_of("wait_samples")).option("recursiveFileLookup", "true").parquet(
+            str(export))
+        return ingest.ingest_samples(spark, stream, ingest.WAIT_IDENTITY, table, ckpt)
+
+    run()
+    samples.filter(F.col("received_at") > cut).write.parquet(str(export / "part2"))
+    out = run().drop("capture_date")
+    batch = activity.first_delivery(samples, ingest.WAIT_IDENTITY)
+    assert spark_rows(out.select(*batch.columns)) == spark_rows(batch)
+    assert os.path.isdir(ckpt)
