@@ -848,3 +848,55 @@ l AS (SELECT instance_id, k, backup_set_id, first_lsn, backup_start_date,
 SELECT instance_id, k AS database_key, prev_backup_set_id, backup_set_id, prev_last_lsn, first_lsn, backup_start_date
 FROM l WHERE prev_backup_set_id IS NOT NULL AND first_lsn <> prev_last_lsn
 """
+
+
+# --------------------------------------------------------------------------
+# backup_throughput
+
+
+def backup_throughput(backup_history: DataFrame) -> DataFrame:
+    """Per server, day and backup type: count, total MB and the MB per second
+    of the backups finishing that day (total bytes over total seconds), to
+    spot slow backup devices and plan backup windows."""
+    secs = F.timestamp_diff("SECOND", F.col("backup_start_date"), F.col("backup_finish_date"))
+    per = (
+        distinct_backups(backup_history)
+        .groupBy("instance_id", F.to_date("backup_finish_date").alias("finish_date"), "type")
+        .agg(
+            F.count(F.lit(1)).alias("backup_count"),
+            F.sum(F.col("backup_size")).alias("_bytes"),
+            F.sum(F.greatest(secs, F.lit(0))).alias("total_seconds"),
+        )
+    )
+    return per.select(
+        "instance_id",
+        "finish_date",
+        "type",
+        "backup_count",
+        bytes_to_mb2(F.col("_bytes"), 18).alias("total_mb"),
+        "total_seconds",
+        hundredths_to_decimal(
+            F.call_function("div", F.col("_bytes").cast("decimal(38,0)") * 200 + F.col("total_seconds") * MB,
+                            F.nullif(F.col("total_seconds"), F.lit(0)).cast("decimal(38,0)") * (2 * MB)), 18
+        ).alias("mb_per_second"),
+    )
+
+
+def backup_throughput_job(spark: SparkSession, root: str) -> DataFrame:
+    return backup_throughput(Tables(spark, root).backup_history)
+
+
+BACKUP_THROUGHPUT_SQL = """
+WITH b AS (SELECT DISTINCT ON (instance_id, backup_set_id) * FROM backup_history),
+p AS (SELECT instance_id, CAST(backup_finish_date AS DATE) AS finish_date, type, count(*) AS backup_count,
+             sum(CAST(backup_size AS HUGEINT)) AS bytes,
+             CAST(sum(greatest(date_sub('second', backup_start_date, backup_finish_date), 0)) AS BIGINT) AS total_seconds
+      FROM b GROUP BY ALL)
+SELECT instance_id, finish_date, type, backup_count,
+       CAST(CAST((bytes * 100 + 524288) // 1048576 AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) AS total_mb,
+       total_seconds,
+       CASE WHEN total_seconds = 0 THEN NULL ELSE
+         CAST(CAST((bytes * 200 + total_seconds * 1048576) // (2 * 1048576 * total_seconds) AS DECIMAL(38,0)) / 100
+              AS DECIMAL(18,2)) END AS mb_per_second
+FROM p
+"""
