@@ -40,10 +40,16 @@ def backup_type_label(code) -> Column:
 
 
 def bytes_to_mb2(c, precision: int = 15) -> Column:
-    """Bytes as MB rounded half up to two decimals."""
-    c = F.col(c) if isinstance(c, str) else c
-    hundredths = F.call_function("div", c.cast("decimal(25,0)") * 100 + MB // 2, F.lit(MB))
-    return hundredths_to_decimal(hundredths, precision)
+    """Bytes as MB rounded half away from zero to two decimals."""
+    c = (F.col(c) if isinstance(c, str) else c).cast("decimal(38,0)")
+    mag = F.call_function("div", F.abs(c) * 100 + MB // 2, F.lit(MB))
+    return hundredths_to_decimal(F.when(c < 0, -mag).otherwise(mag), precision)
+
+
+def _sql_mb2(expr: str, precision: int = 15) -> str:
+    """DuckDB: bytes as MB rounded half away from zero to two decimals."""
+    return (f"CAST(CAST(sign({expr}) * ((abs(CAST({expr} AS HUGEINT)) * 100 + 524288) // 1048576) AS DECIMAL(38,0))"
+            f" / 100 AS DECIMAL({precision},2))")
 
 
 def _catalog(db_snapshots: DataFrame, as_of=None) -> DataFrame:
@@ -202,7 +208,7 @@ def backup_history_report_job(spark: SparkSession, root: str) -> DataFrame:
     return backup_history_report(t.db_snapshots, t.backup_history)
 
 
-BACKUP_HISTORY_REPORT_SQL = """
+BACKUP_HISTORY_REPORT_SQL = f"""
 WITH cap AS (SELECT instance_id, max(captured_at) AS captured_at FROM db_snapshots GROUP BY instance_id),
 db AS (SELECT DISTINCT d.instance_id, lower(rtrim(d.name)) AS k
        FROM db_snapshots d JOIN cap ON d.instance_id = cap.instance_id AND d.captured_at = cap.captured_at),
@@ -222,8 +228,8 @@ SELECT instance_id, backup_set_id, device, database_name,
        CAST(dur AS BIGINT) AS duration_seconds,
        (dur // 3600) || 'h ' || ((dur % 3600) // 60) || 'm ' || (dur % 60) || 's' AS duration_label,
        (age // 86400) || 'd ' || ((age % 86400) // 3600) || 'h ' || ((age % 3600) // 60) || 'm' AS age_label,
-       CAST(CAST((CAST(backup_size AS HUGEINT) * 100 + 524288) // 1048576 AS DECIMAL(38,0)) / 100 AS DECIMAL(15,2)) AS size_mb,
-       CAST(CAST((CAST(compressed_backup_size AS HUGEINT) * 100 + 524288) // 1048576 AS DECIMAL(38,0)) / 100 AS DECIMAL(15,2)) AS compressed_mb,
+       {_sql_mb2("backup_size")} AS size_mb,
+       {_sql_mb2("compressed_backup_size")} AS compressed_mb,
        CASE WHEN compressed_backup_size = 0 OR compressed_backup_size IS NULL THEN NULL ELSE
          CAST(CAST((CAST(backup_size AS HUGEINT) * 200 + CAST(compressed_backup_size AS HUGEINT))
                    // (2 * CAST(compressed_backup_size AS HUGEINT)) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) END
@@ -255,10 +261,10 @@ def backup_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return backup_trend(Tables(spark, root).backup_history)
 
 
-BACKUP_TREND_SQL = """
+BACKUP_TREND_SQL = f"""
 SELECT instance_id, backup_set_id, database_name, type, CAST(backup_finish_date AS DATE) AS finish_date,
        CAST(date_sub('second', backup_start_date, backup_finish_date) // 60 AS BIGINT) AS duration_minutes,
-       CAST(CAST((CAST(backup_size AS HUGEINT) * 100 + 524288) // 1048576 AS DECIMAL(38,0)) / 100 AS DECIMAL(15,2)) AS size_mb
+       {_sql_mb2("backup_size")} AS size_mb
 FROM (SELECT DISTINCT ON (instance_id, backup_set_id) * FROM backup_history)
 """
 
@@ -886,14 +892,14 @@ def backup_throughput_job(spark: SparkSession, root: str) -> DataFrame:
     return backup_throughput(Tables(spark, root).backup_history)
 
 
-BACKUP_THROUGHPUT_SQL = """
+BACKUP_THROUGHPUT_SQL = f"""
 WITH b AS (SELECT DISTINCT ON (instance_id, backup_set_id) * FROM backup_history),
 p AS (SELECT instance_id, CAST(backup_finish_date AS DATE) AS finish_date, type, count(*) AS backup_count,
              sum(CAST(backup_size AS HUGEINT)) AS bytes,
              CAST(sum(greatest(date_sub('second', backup_start_date, backup_finish_date), 0)) AS BIGINT) AS total_seconds
       FROM b GROUP BY ALL)
 SELECT instance_id, finish_date, type, backup_count,
-       CAST(CAST((bytes * 100 + 524288) // 1048576 AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) AS total_mb,
+       {_sql_mb2("bytes", 18)} AS total_mb,
        total_seconds,
        CASE WHEN total_seconds = 0 THEN NULL ELSE
          CAST(CAST((bytes * 200 + total_seconds * 1048576) // (2 * 1048576 * total_seconds) AS DECIMAL(38,0)) / 100

@@ -121,7 +121,8 @@ ld AS (SELECT d.* FROM db_snapshots d JOIN dcap ON d.instance_id = dcap.instance
 # Round-half-up helpers in DuckDB integer arithmetic: MB hundredths of a page count,
 # and hundredths of a percent from two hundredths values.
 _MB_H = "(CASE WHEN ({p}) < 0 THEN -((-({p}) * 200 + 128) // 256) ELSE ((({p}) * 200 + 128) // 256) END)"
-_PCT_H = "CASE WHEN ({d}) = 0 THEN NULL WHEN ({n}) < 0 THEN -((-({n}) * 20000 + ({d})) // (2 * ({d}))) ELSE ((({n}) * 20000 + ({d})) // (2 * ({d}))) END"
+_PCT_H = ("CASE WHEN ({d}) = 0 THEN NULL ELSE sign({n}) * sign({d}) * "
+          "((abs({n}) * 20000 + abs({d})) // (2 * abs({d}))) END")
 
 
 def _h2d(expr: str, p: int = 14) -> str:
