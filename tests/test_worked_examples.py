@@ -303,3 +303,27 @@ def test_with_previous_across_ranges_matches_plain_lag(spark):
                         ["k"], ["v"], ["x"], "b")
     plain = df.withColumn("prev_x", F.lag("x").over(Window.partitionBy("k").orderBy("v")))
     assert {(r.k, r.v, r.prev_x) for r in got.collect()} == {(r.k, r.v, r.prev_x) for r in plain.collect()}
+
+
+def test_suspect_page_report_labels(spark):
+    pages = spark.createDataFrame(
+        [(1, 5, 1, 100, 1, 2, ts("2026-01-01 00:00:00")), (1, 5, 1, 101, 6, 1, ts("2026-01-02 00:00:00")),
+         (1, 77, 3, 9, 3, 1, ts("2026-01-03 00:00:00"))],
+        "instance_id BIGINT, database_id INT, file_id INT, page_id BIGINT, event_type INT, error_count INT, "
+        "last_update_date TIMESTAMP_NTZ")
+    dbs = frame(spark, "db_snapshots", [db_row(5, "sales")])
+    files = frame(spark, "file_snapshots", [file_row(5, 1)])
+    got = {r.page_id: (r.database_name, r.physical_name, r.event_label)
+           for r in capacity.suspect_page_report(pages, dbs, files).collect()}
+    assert got == {100: ("sales", "D:\\data\\f.mdf", "CRC check error"), 101: ("sales", "D:\\data\\f.mdf", None),
+                   9: (None, None, "Torn page")}
+
+
+def test_function_audit_flags(spark):
+    props = spark.createDataFrame(
+        [(1, 5, 10, "f_ok", True, True, True, False, False), (1, 5, 11, "f_imprecise", True, False, True, False, False),
+         (1, 5, 12, "f_unknown", True, None, True, False, False)],
+        "instance_id BIGINT, database_id INT, object_id INT, name STRING, is_deterministic BOOLEAN, "
+        "is_precise BOOLEAN, is_system_verified BOOLEAN, user_data_access BOOLEAN, system_data_access BOOLEAN")
+    got = {r.name: r.is_optimizable for r in audit.function_audit(props).collect()}
+    assert got == {"f_ok": True, "f_imprecise": False, "f_unknown": False}
