@@ -77,3 +77,38 @@ def test_ingest_resumes_after_stop_without_gaps_or_repeats(spark, sf001, tmp_pat
     batch = activity.first_delivery(samples, ingest.WAIT_IDENTITY)
     assert spark_rows(out.select(*batch.columns)) == spark_rows(batch)
     assert os.path.isdir(ckpt)
+
+
+def test_counter_windows_emitted_once_across_restart_with_late_rows(spark, sf001, tmp_path):
+    """Two exports; the second holds a sample far older than the watermark,
+    which may be dropped; every other closed window equals the batch rollup
+    and is written once."""
+    from fleetlens.sources.schemas import schema_of
+    from fleetlens.streaming.ingest import read_stored
+
+    samples = Tables(spark, sf001).counter_samples
+    watched = audit.watch_filter(samples, audit.DEFAULT_WATCH_LIST)
+    cut = samples.selectExpr("percentile_approx(received_at, 0.5) AS t").collect()[0].t
+    export = tmp_path / "counter_samples.parquet"
+    samples.filter(F.col("received_at") <= cut).write.parquet(str(export / "part1"))
+    early = watched.filter(F.col("received_at") <= cut).orderBy("captured_at").first()
+    # A made-up late redelivery of an early sample, with a changed value.
+    late = spark.createDataFrame([early]).withColumn("value", F.lit(-1.0)).withColumn(
+        "received_at", F.lit(cut) + F.expr("INTERVAL 1 DAY"))
+    samples.filter(F.col("received_at") > cut).unionByName(late).write.parquet(str(export / "part2"))
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(schema_of("counter_samples")).option("recursiveFileLookup", "true") \
+            .parquet(str(export))
+        return rollups.counter_rollup_stream(spark, stream, table, ckpt)
+
+    run()
+    out = {tuple(r[:4]): r for r in run().collect()}
+    raw = read_stored(spark, table, spark.read.parquet(table).schema)
+    assert raw.count() == raw.select("instance_id", "counter_name", "instance_name", "bucket_start").distinct().count()
+    batch = {tuple(r[:4]): r for r in audit.counter_rollup(samples).collect()}
+    assert out
+    for k, row in out.items():
+        assert (row.sample_count, row.min_value, row.max_value) == (
+            batch[k].sample_count, batch[k].min_value, batch[k].max_value)
