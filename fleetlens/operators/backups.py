@@ -183,7 +183,7 @@ def backup_history_report(
         .select(
             "instance_id",
             "backup_set_id",
-            F.explode("devices").alias("device"),
+            F.explode(F.array_distinct("devices")).alias("device"),
             "database_name",
             backup_type_label("type").alias("backup_type"),
             "user_name",
@@ -214,7 +214,7 @@ db AS (SELECT DISTINCT d.instance_id, lower(rtrim(d.name)) AS k
        FROM db_snapshots d JOIN cap ON d.instance_id = cap.instance_id AND d.captured_at = cap.captured_at),
 b AS (SELECT DISTINCT ON (instance_id, backup_set_id) * FROM backup_history),
 x AS (
-  SELECT b.*, cap.captured_at AS as_of, unnest(b.devices) AS device,
+  SELECT b.*, cap.captured_at AS as_of, unnest(list_distinct(b.devices)) AS device,
          date_sub('second', b.backup_start_date, b.backup_finish_date) AS dur,
          date_sub('second', b.backup_finish_date, cap.captured_at) AS age
   FROM b JOIN cap ON b.instance_id = cap.instance_id
