@@ -129,18 +129,21 @@ COUNTER_INGEST_COLUMNS = [
 
 
 def wait_sample_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream wait samples into the durable sample table, redeliveries dropped."""
     path, ckpt = stream_paths(spark, "wait_samples", root)
     out = ingest_samples(spark, read_stream(spark, root, "wait_samples"), WAIT_IDENTITY, path, ckpt)
     return out.select(*WAIT_INGEST_COLUMNS)
 
 
 def profile_sample_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream plan-operator samples into the durable sample table."""
     path, ckpt = stream_paths(spark, "profile_samples", root)
     out = ingest_samples(spark, read_stream(spark, root, "profile_samples"), PROFILE_IDENTITY, path, ckpt)
     return out.select(*PROFILE_INGEST_COLUMNS)
 
 
 def counter_sample_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream performance-counter samples into the durable sample table."""
     path, ckpt = stream_paths(spark, "counter_samples", root)
     out = ingest_samples(spark, read_stream(spark, root, "counter_samples"), COUNTER_IDENTITY, path, ckpt)
     return out.select(*COUNTER_INGEST_COLUMNS)
