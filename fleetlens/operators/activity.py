@@ -520,3 +520,51 @@ SELECT instance_id, captured_at, start AS session_id, blocker AS blocking_sessio
        CASE WHEN cyc THEN NULL ELSE cur END AS head_session_id, CAST(depth AS INTEGER) AS depth, cyc AS is_cycle
 FROM last WHERE rn = 1
 """
+
+
+def blocking_summary(session_snapshots: DataFrame) -> DataFrame:
+    """Per capture and head blocker: how many sessions wait behind it and
+    how deep its longest chain is, with the head's login, host, program and
+    status (a sleeping head usually holds an open transaction).  Sessions
+    caught in a loop have no head and are counted under a NULL head."""
+    chains = blocking_chains(session_snapshots)
+    per_head = chains.groupBy("instance_id", "captured_at", "head_session_id").agg(
+        F.count(F.lit(1)).alias("blocked_count"),
+        F.max("depth").alias("max_depth"),
+    )
+    heads = session_snapshots.dropDuplicates(["instance_id", "captured_at", "session_id"]).select(
+        "instance_id",
+        "captured_at",
+        F.col("session_id").alias("head_session_id"),
+        F.col("login_name").alias("head_login_name"),
+        F.col("host_name").alias("head_host_name"),
+        F.col("program_name").alias("head_program_name"),
+        F.col("status").alias("head_status"),
+    )
+    return per_head.join(heads, ["instance_id", "captured_at", "head_session_id"], "left").select(
+        "instance_id",
+        "captured_at",
+        "head_session_id",
+        "head_login_name",
+        "head_host_name",
+        "head_program_name",
+        "head_status",
+        "blocked_count",
+        "max_depth",
+    )
+
+
+def blocking_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return blocking_summary(Tables(spark, root).session_snapshots)
+
+
+BLOCKING_SUMMARY_SQL = f"""
+WITH c AS ({BLOCKING_CHAINS_SQL}),
+h AS (SELECT instance_id, captured_at, head_session_id, count(*) AS blocked_count, max(depth) AS max_depth
+      FROM c GROUP BY ALL),
+s AS (SELECT DISTINCT ON (instance_id, captured_at, session_id) instance_id, captured_at, session_id, login_name,
+             host_name, program_name, status FROM session_snapshots)
+SELECT h.instance_id, h.captured_at, h.head_session_id, s.login_name AS head_login_name, s.host_name AS head_host_name,
+       s.program_name AS head_program_name, s.status AS head_status, h.blocked_count, h.max_depth
+FROM h LEFT JOIN s ON s.instance_id = h.instance_id AND s.captured_at = h.captured_at AND s.session_id = h.head_session_id
+"""

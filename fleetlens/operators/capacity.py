@@ -518,6 +518,23 @@ def agent_jobs(fleet_servers: DataFrame) -> DataFrame:
     )
 
 
+def _growth_settings(file_snapshots: DataFrame) -> DataFrame:
+    """(instance_id, database_id, lname, g): each file's growth setting in
+    the latest capture, keyed by lower-case logical name (the name a trace
+    event gives); one row per file, so a small side."""
+    return (
+        latest(file_snapshots)
+        .groupBy("instance_id", "database_id", F.lower("logical_name").alias("lname"))
+        .agg(F.min_by(F.struct("growth", "is_percent_growth"), F.col("file_id")).alias("g"))
+    )
+
+
+def _grown_mb() -> Column:
+    """``event_count`` growths of a fixed size in MB; NULL for percent growth."""
+    return F.when(~F.col("g.is_percent_growth"), hundredths_to_decimal(
+        round_div_hundredths(F.col("event_count") * F.col("g.growth"), F.lit(128)), 18))
+
+
 def autogrowth_by_job(trace_events: DataFrame, file_snapshots: DataFrame, fleet_servers: DataFrame) -> DataFrame:
     """Auto-growth events per file and client with the agent job's name and
     the MB grown (count times the file's growth; NULL for percent growth)."""
@@ -528,14 +545,8 @@ def autogrowth_by_job(trace_events: DataFrame, file_snapshots: DataFrame, fleet_
         F.min("start_time").alias("first_start"),
         F.max("start_time").alias("last_start"),
     )
-    files = (
-        latest(file_snapshots)
-        .groupBy("instance_id", "database_id", F.lower("logical_name").alias("lname"))
-        .agg(F.min_by(F.struct("growth", "is_percent_growth"), F.col("file_id")).alias("g"))
-    )
+    files = _growth_settings(file_snapshots)
     jobs = agent_jobs(fleet_servers)
-    grown = F.when(~F.col("g.is_percent_growth"), hundredths_to_decimal(
-        round_div_hundredths(F.col("event_count") * F.col("g.growth"), F.lit(128)), 18))
     return (
         per.withColumn("job_hex", F.nullif(job_hex_from_program("application_name"), F.lit("")))
         .withColumn("lname", F.lower("file_name"))
@@ -551,7 +562,7 @@ def autogrowth_by_job(trace_events: DataFrame, file_snapshots: DataFrame, fleet_
             "first_start",
             "last_start",
             "job_name",
-            grown.alias("grown_mb"),
+            _grown_mb().alias("grown_mb"),
         )
     )
 
@@ -582,6 +593,61 @@ LEFT JOIN files ON files.instance_id = p2.instance_id AND files.database_id = p2
 """
 
 
+def autogrowth_daily(trace_events: DataFrame, file_snapshots: DataFrame) -> DataFrame:
+    """Auto-growth events per file and day: count, summed duration, first
+    and last start, and MB grown (count times the file's fixed growth; NULL
+    for percent growth).  Many growths of one file in a day point to a
+    growth increment that is too small for the file's write rate."""
+    ev = autogrowth_events(trace_events)
+    per = ev.groupBy(
+        "instance_id", "database_id", "file_name", "event_label", F.to_date("start_time").alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.sum("duration").alias("total_duration"),
+        F.min("start_time").alias("first_start"),
+        F.max("start_time").alias("last_start"),
+    )
+    return (
+        per.withColumn("lname", F.lower("file_name"))
+        .join(_growth_settings(file_snapshots), ["instance_id", "database_id", "lname"], "left")
+        .select(
+            "instance_id",
+            "database_id",
+            "file_name",
+            "event_label",
+            "day",
+            "event_count",
+            "total_duration",
+            "first_start",
+            "last_start",
+            _grown_mb().alias("grown_mb"),
+        )
+    )
+
+
+def autogrowth_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return autogrowth_daily(t.trace_events, t.file_snapshots)
+
+
+AUTOGROWTH_DAILY_SQL = f"""
+WITH {_LATEST_FILES},
+ev AS (SELECT DISTINCT * FROM trace_events WHERE event_class IN (92, 93)),
+per AS (SELECT instance_id, database_id, file_name,
+               CASE event_class WHEN 92 THEN 'Data file auto-growth' ELSE 'Log file auto-growth' END AS event_label,
+               CAST(start_time AS DATE) AS day, count(*) AS event_count, sum(duration) AS total_duration,
+               min(start_time) AS first_start, max(start_time) AS last_start
+        FROM ev GROUP BY ALL),
+files AS (SELECT instance_id, database_id, lower(logical_name) AS lname, arg_min(growth, file_id) AS growth,
+                 arg_min(is_percent_growth, file_id) AS pct FROM lf GROUP BY ALL)
+SELECT per.instance_id, per.database_id, per.file_name, per.event_label, per.day, per.event_count,
+       CAST(per.total_duration AS BIGINT) AS total_duration, per.first_start, per.last_start,
+       CASE WHEN NOT files.pct THEN {_h2d('((per.event_count * files.growth) * 200 + 128) // 256', 18)} END AS grown_mb
+FROM per LEFT JOIN files ON files.instance_id = per.instance_id AND files.database_id = per.database_id
+     AND files.lname = lower(per.file_name)
+"""
+
+
 # --------------------------------------------------------------------------
 # temp database files
 

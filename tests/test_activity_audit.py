@@ -16,8 +16,10 @@ CASES = [
     (a.operator_profile_job, a.OPERATOR_PROFILE_SQL),
     (a.restore_blockers_job, a.RESTORE_BLOCKERS_SQL),
     (a.blocking_chains_job, a.BLOCKING_CHAINS_SQL),
+    (a.blocking_summary_job, a.BLOCKING_SUMMARY_SQL),
     (x.index_overlap_job, x.INDEX_OVERLAP_SQL),
     (x.index_overlap_report_job, x.INDEX_OVERLAP_REPORT_SQL),
+    (x.unused_indexes_job, x.UNUSED_INDEXES_SQL),
     (x.default_trace_audit_job, x.DEFAULT_TRACE_AUDIT_SQL),
     (x.configuration_audit_job, x.CONFIGURATION_AUDIT_SQL),
     (x.replica_lag_job, x.REPLICA_LAG_SQL),

@@ -16,6 +16,7 @@ CASES = [
     (c.mean_monthly_growth_job, c.MEAN_MONTHLY_GROWTH_SQL),
     (c.autogrowth_events_job, c.AUTOGROWTH_EVENTS_SQL),
     (c.autogrowth_by_job_job, c.AUTOGROWTH_BY_JOB_SQL),
+    (c.autogrowth_daily_job, c.AUTOGROWTH_DAILY_SQL),
     (c.temp_space_usage_job, c.TEMP_SPACE_USAGE_SQL),
     (c.temp_file_config_job, c.TEMP_FILE_CONFIG_SQL),
     (c.misplaced_temp_files_job, c.MISPLACED_TEMP_FILES_SQL),

@@ -327,3 +327,55 @@ def test_function_audit_flags(spark):
         "is_precise BOOLEAN, is_system_verified BOOLEAN, user_data_access BOOLEAN, system_data_access BOOLEAN")
     got = {r.name: r.is_optimizable for r in audit.function_audit(props).collect()}
     assert got == {"f_ok": True, "f_imprecise": False, "f_unknown": False}
+
+
+def test_blocking_summary_counts_per_head_and_keeps_loops(spark):
+    def blocked(s, b):
+        return session_row(s, request=dict(blocking_session_id=b))
+    s = frame(spark, "session_snapshots", [
+        session_row(51, status="sleeping", login_name="app", host_name="web1", program_name="svc"),
+        blocked(52, 51), blocked(53, 52), blocked(55, 51), blocked(60, 61), blocked(61, 60)])
+    rows = {r.head_session_id: r for r in activity.blocking_summary(s).collect()}
+    head = rows[51]
+    assert (head.blocked_count, head.max_depth, head.head_status, head.head_login_name) == (3, 2, "sleeping", "app")
+    assert (rows[None].blocked_count, rows[None].head_status) == (2, None)
+    assert set(rows) == {51, None}
+
+
+def test_unused_indexes_skips_read_keyed_and_constraint_indexes(spark):
+    def col(index_id, name, pos, **kw):
+        row = dict(instance_id=1, database_id=5, schema_name="dbo", object_id=7, table_name="t", index_id=index_id,
+                   index_name=name, type_desc="NONCLUSTERED", index_column_id=pos, column_id=pos,
+                   column_name=f"c{pos}", key_ordinal=pos, is_included_column=False, user_updates=40)
+        row.update(kw)
+        return row
+    ic = frame(spark, "index_catalog", [
+        col(1, "cx", 1, type_desc="CLUSTERED"),
+        col(2, "never_read", 1), col(2, "never_read", 2), col(2, "never_read", 2),
+        col(2, "never_read", 3, key_ordinal=0, is_included_column=True),
+        col(3, "read", 1, user_seeks=1),
+        col(4, "pk", 1, is_primary_key=True),
+        col(5, "uq", 1, is_unique_constraint=True),
+        col(6, "no_stats", 1, user_updates=None),
+        col(7, "sys_ix", 1, schema_name="sys"),
+    ])
+    got = {r.index_name: (r.key_column_count, r.user_updates) for r in audit.unused_indexes(ic).collect()}
+    assert got == {"never_read": (2, 40), "no_stats": (1, 0)}
+
+
+def test_autogrowth_daily_counts_and_grown_mb(spark):
+    def event(start, cls=92, name="data1"):
+        return dict(instance_id=1, trace_file="X:\\t\\log_3.trc", event_class=cls, database_id=5, file_name=name,
+                    start_time=ts(start), duration=1000)
+    ev = frame(spark, "trace_events", [
+        event("2026-06-01 01:00:00"), event("2026-06-01 02:00:00"), event("2026-06-01 02:00:00"),
+        event("2026-06-02 03:00:00"), event("2026-06-01 04:00:00", cls=93, name="log1"),
+        event("2026-06-01 05:00:00", cls=12)])
+    files = frame(spark, "file_snapshots", [file_row(5, 1, logical_name="DATA1", growth=1280),
+                                            file_row(5, 2, logical_name="log1", type_desc="LOG", growth=10,
+                                                     is_percent_growth=True)])
+    got = {(r.file_name, str(r.day)): (r.event_count, r.total_duration, r.grown_mb)
+           for r in capacity.autogrowth_daily(ev, files).collect()}
+    assert got == {("data1", "2026-06-01"): (2, 2000, Decimal("20.00")),
+                   ("data1", "2026-06-02"): (1, 1000, Decimal("10.00")),
+                   ("log1", "2026-06-01"): (1, 1000, None)}
