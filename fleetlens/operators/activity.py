@@ -9,7 +9,7 @@ aggregate with a partial step so duplicates collapse before the shuffle.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import hms_label, job_hex_from_program, name_key, round_div_hundredths, statement_slice
@@ -253,6 +253,54 @@ FROM w GROUP BY ALL
 """
 
 
+def top_waits(wait_samples: DataFrame, top_n: int = 5) -> DataFrame:
+    """Per server and day, the ``top_n`` wait types by total wait time, with
+    the count of waits, the longest wait and the share of the day's wait
+    time (percent).  A wait is counted once, at its longest sampled
+    duration, on the day of its first sample.
+
+    Waits are aggregated (with a partial step) before anything is ranked;
+    the ranking and the day's total are windows over the wait types of one
+    server-day, a group bounded by the number of wait types."""
+    s = first_delivery(wait_samples, WAIT_SAMPLE_KEY)
+    waits = s.groupBy(
+        "instance_id", "session_id", "request_start_time", "exec_context_id", "waiting_task_address", "wait_type"
+    ).agg(F.max("wait_duration_ms").alias("ms"), F.to_date(F.min("captured_at")).alias("day"))
+    per_type = waits.groupBy("instance_id", "day", "wait_type").agg(
+        F.count(F.lit(1)).alias("wait_count"),
+        F.sum("ms").alias("wait_time_ms"),
+        F.max("ms").alias("max_wait_time_ms"),
+    )
+    day = Window.partitionBy("instance_id", "day")
+    ranked = day.orderBy(F.col("wait_time_ms").desc(), "wait_type")
+    return (
+        per_type.withColumn("share_pct", 100.0 * F.col("wait_time_ms") / F.nullif(F.sum("wait_time_ms").over(day),
+                                                                                    F.lit(0)))
+        .withColumn("rank", F.row_number().over(ranked))
+        .filter(F.col("rank") <= top_n)
+        .select("instance_id", "day", "rank", "wait_type", "wait_count", "wait_time_ms", "max_wait_time_ms",
+                "share_pct")
+    )
+
+
+def top_waits_job(spark: SparkSession, root: str) -> DataFrame:
+    return top_waits(Tables(spark, root).wait_samples)
+
+
+TOP_WAITS_SQL = f"""
+WITH {_DEDUP_WAITS},
+w AS (SELECT instance_id, session_id, request_start_time, exec_context_id, waiting_task_address, wait_type,
+             max(wait_duration_ms) AS ms, CAST(min(captured_at) AS DATE) AS day FROM ws GROUP BY ALL),
+t AS (SELECT instance_id, day, wait_type, count(*) AS wait_count, CAST(sum(ms) AS BIGINT) AS wait_time_ms,
+             max(ms) AS max_wait_time_ms FROM w GROUP BY ALL),
+r AS (SELECT *, 100.0 * wait_time_ms / nullif(sum(wait_time_ms) OVER (PARTITION BY instance_id, day), 0) AS share_pct,
+             row_number() OVER (PARTITION BY instance_id, day ORDER BY wait_time_ms DESC, wait_type) AS rank FROM t)
+SELECT instance_id, day, CAST(rank AS INTEGER) AS rank, wait_type, wait_count, wait_time_ms, max_wait_time_ms,
+       CAST(share_pct AS DOUBLE) AS share_pct
+FROM r WHERE rank <= 5
+"""
+
+
 def wait_summary(wait_samples: DataFrame, session_id: int | None = None) -> DataFrame:
     """Per request and wait type: summed sampled wait duration, sample count
     and mean.  A wait seen in several polls adds each time."""

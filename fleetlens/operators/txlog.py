@@ -233,6 +233,40 @@ SELECT instance_id, database_id, name, log_reuse_wait_desc, recovery_model_desc
 """
 
 
+def log_segment_audit(db_snapshots: DataFrame, max_segments: int = 1000) -> DataFrame:
+    """Per database of the latest capture: log size, virtual log file
+    (segment) count and mean segment size, flagged when the count exceeds
+    ``max_segments``.  Many small segments slow recovery, restores and log
+    backups and come from small log growth increments."""
+    count = F.col("log_segment_count")
+    return (
+        latest(db_snapshots)
+        .filter(count.isNotNull())
+        .select(
+            "instance_id",
+            "database_id",
+            "name",
+            "recovery_model_desc",
+            "log_size_mb",
+            count,
+            (F.col("log_size_mb") / F.nullif(count, F.lit(0))).alias("mean_segment_mb"),
+            (count > max_segments).alias("too_many_segments"),
+        )
+    )
+
+
+def log_segment_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return log_segment_audit(Tables(spark, root).db_snapshots)
+
+
+LOG_SEGMENT_AUDIT_SQL = f"""
+WITH {_LATEST}
+SELECT instance_id, database_id, name, recovery_model_desc, log_size_mb, log_segment_count,
+       log_size_mb / nullif(log_segment_count, 0) AS mean_segment_mb, log_segment_count > 1000 AS too_many_segments
+FROM ld WHERE log_segment_count IS NOT NULL
+"""
+
+
 # --------------------------------------------------------------------------
 # open transactions from session captures
 

@@ -12,6 +12,7 @@ CASES = [
     (a.request_progress_job, a.REQUEST_PROGRESS_SQL),
     (a.background_requests_job, a.BACKGROUND_REQUESTS_SQL),
     (a.session_waits_job, a.SESSION_WAITS_SQL),
+    (a.top_waits_job, a.TOP_WAITS_SQL),
     (a.wait_summary_job, a.WAIT_SUMMARY_SQL),
     (a.operator_profile_job, a.OPERATOR_PROFILE_SQL),
     (a.restore_blockers_job, a.RESTORE_BLOCKERS_SQL),

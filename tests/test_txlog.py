@@ -8,6 +8,7 @@ CASES = [
     (x.log_space_report_job, x.LOG_SPACE_REPORT_SQL),
     (x.log_occupancy_job, x.LOG_OCCUPANCY_SQL),
     (x.log_reuse_job, x.LOG_REUSE_SQL),
+    (x.log_segment_audit_job, x.LOG_SEGMENT_AUDIT_SQL),
     (x.log_usage_by_query_job, x.LOG_USAGE_BY_QUERY_SQL),
     (x.log_usage_by_session_job, x.LOG_USAGE_BY_SESSION_SQL),
     (x.checkpoint_records_job, x.CHECKPOINT_RECORDS_SQL),

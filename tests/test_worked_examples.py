@@ -379,3 +379,23 @@ def test_autogrowth_daily_counts_and_grown_mb(spark):
     assert got == {("data1", "2026-06-01"): (2, 2000, Decimal("20.00")),
                    ("data1", "2026-06-02"): (1, 1000, Decimal("10.00")),
                    ("log1", "2026-06-01"): (1, 1000, None)}
+
+
+def test_top_waits_counts_each_wait_once_and_keeps_the_top(spark):
+    base = dict(instance_id=1, session_id=60, request_start_time=ts("2026-01-01 00:00:00"), exec_context_id=0,
+                blocking_task_address=None)
+
+    def sample(second, task, wait_type, ms, late=False):
+        at = ts(f"2026-01-01 00:00:{second:02d}")
+        got = at + datetime.timedelta(hours=1 if late else 0, seconds=1)
+        return dict(base, captured_at=at, received_at=got, waiting_task_address=task, wait_type=wait_type,
+                    wait_duration_ms=ms)
+    w = frame(spark, "wait_samples", [
+        sample(1, "0xA", "LCK_M_X", 1000), sample(2, "0xA", "LCK_M_X", 2000), sample(2, "0xA", "LCK_M_X", 2000, True),
+        sample(1, "0xB", "PAGEIOLATCH_SH", 500), sample(1, "0xC", "PAGEIOLATCH_SH", 700),
+        sample(3, "0xD", "CXPACKET", 300),
+    ])
+    rows = activity.top_waits(w, top_n=2).orderBy("rank").collect()
+    assert [(r.rank, r.wait_type, r.wait_count, r.wait_time_ms, r.max_wait_time_ms) for r in rows] == [
+        (1, "LCK_M_X", 1, 2000, 2000), (2, "PAGEIOLATCH_SH", 2, 1200, 700)]
+    assert rows[0].share_pct == pytest.approx(100.0 * 2000 / 3500)
