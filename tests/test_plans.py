@@ -10,7 +10,8 @@ JOBS = [
     backups.log_chain_gaps_job, capacity.monthly_growth_job, capacity.autogrowth_by_job_job,
     txlog.locate_log_records_job, txlog.log_volume_by_table_job, txlog.long_transactions_job,
     activity.wait_summary_job, activity.operator_profile_job, audit.index_overlap_report_job,
-    audit.counter_rollup_job,
+    audit.counter_rollup_job, audit.unused_indexes_job, activity.top_waits_job, capacity.autogrowth_daily_job,
+    txlog.log_segment_audit_job,
 ]
 
 
