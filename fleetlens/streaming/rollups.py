@@ -36,23 +36,46 @@ from fleetlens.streaming.ingest import (
 
 
 def wait_summary_stream(
-    spark: SparkSession, samples: DataFrame, path: str, checkpoint: str, delay_minutes: int = 10
+    spark: SparkSession,
+    samples: DataFrame,
+    path: str,
+    checkpoint: str,
+    delay_minutes: int = 10,
+    every_minutes: int | None = None,
 ) -> DataFrame:
     """Wait totals per request and wait type kept current from the sample
     stream.  Redeliveries within ``delay_minutes`` are dropped; samples later
-    than that behind the newest capture seen may be dropped too."""
+    than that behind the newest capture seen may be dropped too.
+
+    Without ``every_minutes`` a total covers the request's whole life, so
+    the state holds one row per request and wait type ever seen.  With it,
+    totals are per tumbling window of the capture time (``bucket_start`` is
+    added to the key) and a window's state is dropped once the watermark
+    passes its end, which keeps the state bounded on a stream that never
+    stops."""
     keyed = (
         samples.withColumn("event_time", event_time("captured_at"))
         .withWatermark("event_time", f"{delay_minutes} minutes")
         .dropDuplicatesWithinWatermark(WAIT_IDENTITY)
     )
-    totals = keyed.groupBy(*REQUEST_KEY, "wait_type").agg(
+    group = [*REQUEST_KEY, "wait_type"]
+    if every_minutes is not None:
+        _check_every(every_minutes)
+        keyed = keyed.withColumn("window", F.window("event_time", f"{every_minutes} minutes"))
+        group_cols = [*group, "window"]
+    else:
+        group_cols = group
+    totals = keyed.groupBy(*group_cols).agg(
         F.sum("wait_duration_ms").alias("total_wait_ms"), F.count(F.lit(1)).alias("sample_count")
     )
+    if every_minutes is not None:
+        totals = totals.select(
+            *group, to_ntz(F.col("window.start")).alias("bucket_start"), "total_wait_ms", "sample_count"
+        )
+        group = [*group, "bucket_start"]
     schema = run_state_stream(spark, totals, path, checkpoint, mode="update")
-    return newest_per_key(spark, path, schema, [*REQUEST_KEY, "wait_type"]).select(
-        *REQUEST_KEY,
-        "wait_type",
+    return newest_per_key(spark, path, schema, group).select(
+        *group,
         "total_wait_ms",
         "sample_count",
         hundredths_to_decimal(round_div_hundredths(F.col("total_wait_ms"), F.col("sample_count")), 18).alias(

@@ -40,6 +40,23 @@ def test_wait_summary_stream_matches_batch_on_timely_samples(spark, sf001):
     assert stream == batch
 
 
+def test_wait_summary_stream_windows_match_batch_buckets(spark, sf001, tmp_path):
+    samples = ingest.read_stream(spark, sf001, "wait_samples")
+    got = rollups.wait_summary_stream(spark, samples, str(tmp_path / "t"), str(tmp_path / "c"), every_minutes=15)
+    stream = {tuple(r[:5]): (r.total_wait_ms, r.sample_count) for r in got.collect()}
+    bucket = F.timestamp_seconds(F.floor(F.unix_timestamp("captured_at") / 900) * 900)
+    firsts = activity.first_delivery(Tables(spark, sf001).wait_samples, activity.WAIT_SAMPLE_KEY)
+    batch = {
+        tuple(r[:5]): (r.t, r.n)
+        for r in firsts.groupBy(*activity.REQUEST_KEY, "wait_type", bucket.cast("timestamp_ntz").alias("b"))
+        .agg(F.sum("wait_duration_ms").alias("t"), F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    assert stream and len({k[4] for k in stream}) > 1
+    # The whole table arrives in one micro-batch, so no sample is late here.
+    assert stream == batch
+
+
 def test_counter_rollup_stream_matches_closed_windows(spark, sf001):
     t = Tables(spark, sf001)
     stream = {tuple(r[:4]): r for r in rollups.counter_rollup_stream_job(spark, sf001).collect()}
