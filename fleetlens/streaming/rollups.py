@@ -8,8 +8,10 @@ the batch report's rows (minus samples later than the allowed delay).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetlens.operators.activity import REQUEST_KEY, reduce_profile
 from fleetlens.operators.audit import DEFAULT_WATCH_LIST, _check_every, watch_filter
@@ -143,23 +145,78 @@ def counter_rollup_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def operator_profile_stream(
-    spark: SparkSession, samples: DataFrame, index_catalog: DataFrame, path: str, checkpoint: str
+    spark: SparkSession,
+    samples: DataFrame,
+    index_catalog: DataFrame,
+    path: str,
+    checkpoint: str,
+    idle_minutes: int | None = None,
+    delay_minutes: int = 10,
 ) -> DataFrame:
     """Keyed state of the latest sample per request, plan node and thread;
     an older sample arriving late never replaces a newer one.  Read back and
-    reduced per node as in ``operator_profile``."""
+    reduced per node as in ``operator_profile``.
+
+    Without ``idle_minutes`` the state is an aggregate that keeps a row for
+    every (request, node, thread) ever seen.  With it, a key whose newest
+    capture is ``idle_minutes`` behind the watermark (the newest capture
+    seen less ``delay_minutes``) is dropped from the state, since its request
+    has ended; samples behind the watermark are dropped, so an ended
+    request is never reopened by a late sample."""
     key = [*REQUEST_KEY, "node_id", "thread_id"]
-    others = [c for c in samples.columns if c not in key]
-    earlier_first = F.timestamp_diff("MICROSECOND", F.col("received_at"), F.lit(_EPOCH).cast("timestamp_ntz"))
-    state = (
-        samples.groupBy(*key)
-        .agg(F.max_by(F.struct(*others), F.struct("captured_at", earlier_first)).alias("_s"))
-        .select(*key, "_s.*")
-    )
+    if idle_minutes is not None:
+        state = _latest_sample_with_timeout(samples, key, idle_minutes, delay_minutes)
+    else:
+        others = [c for c in samples.columns if c not in key]
+        earlier_first = F.timestamp_diff("MICROSECOND", F.col("received_at"), F.lit(_EPOCH).cast("timestamp_ntz"))
+        state = (
+            samples.groupBy(*key)
+            .agg(F.max_by(F.struct(*others), F.struct("captured_at", earlier_first)).alias("_s"))
+            .select(*key, "_s.*")
+        )
     schema = run_state_stream(spark, state, path, checkpoint, mode="update")
     return reduce_profile(newest_per_key(spark, path, schema, key), index_catalog)
 
 
+def _micros(c: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(c))
+
+
+def _latest_sample_with_timeout(samples: DataFrame, key: list[str], idle_minutes: int, delay_minutes: int) -> DataFrame:
+    """Rows that become the newest sample of their key, from a per-key state
+    of (capture, delivery) instants that expires ``idle_minutes`` after the
+    key's newest capture, in event time."""
+    columns = samples.columns
+    out_schema = samples.select(*columns).schema
+    idle_ms = idle_minutes * 60 * 1000
+
+    def newest(group_key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(frames), ignore_index=True)
+        top = pdf.sort_values(["_cap", "_rcv"], ascending=[False, True]).iloc[[0]]
+        cap, rcv = int(top["_cap"].iloc[0]), int(top["_rcv"].iloc[0])
+        if state.exists:
+            kept_cap, kept_rcv = state.get
+            if (cap, -rcv) <= (kept_cap, -kept_rcv):
+                state.setTimeoutTimestamp(kept_cap // 1000 + idle_ms)
+                return
+        state.update((cap, rcv))
+        state.setTimeoutTimestamp(cap // 1000 + idle_ms)
+        yield top[columns]
+
+    timed = (
+        samples.withColumn("event_time", event_time("captured_at"))
+        .withWatermark("event_time", f"{delay_minutes} minutes")
+        .withColumn("_cap", _micros("captured_at"))
+        .withColumn("_rcv", _micros("received_at"))
+    )
+    return timed.groupBy(*key).applyInPandasWithState(
+        newest, out_schema, "cap LONG, rcv LONG", "update", GroupStateTimeout.EventTimeTimeout
+    )
+
+
 def operator_profile_stream_job(spark: SparkSession, root: str) -> DataFrame:
     path, ckpt = stream_paths(spark, "operator_profile_stream", root)
     return operator_profile_stream(

@@ -129,3 +129,45 @@ def test_counter_windows_emitted_once_across_restart_with_late_rows(spark, sf001
     for k, row in out.items():
         assert (row.sample_count, row.min_value, row.max_value) == (
             batch[k].sample_count, batch[k].min_value, batch[k].max_value)
+
+
+def test_operator_profile_stream_with_idle_timeout_equals_batch(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    samples = ingest.read_stream(spark, sf001, "profile_samples")
+    stream = rollups.operator_profile_stream(spark, samples, t.index_catalog, str(tmp_path / "t"),
+                                             str(tmp_path / "c"), idle_minutes=60)
+    # The whole table arrives in one micro-batch, so no sample is late here.
+    assert spark_rows(stream) == spark_rows(activity.operator_profile(t.profile_samples, t.index_catalog))
+
+
+def test_operator_profile_stream_expired_request_is_not_reopened_by_a_late_sample(spark, tmp_path):
+    """Three exports: a request's samples, then a sample of another request
+    hours later (the first request's state expires), then a late, older
+    sample of the first request, which must not replace its newest one."""
+    from fleetlens.sources.schemas import schema_of
+    from tests.builders import frame, ts
+
+    def sample(session_id, captured, received, rows):
+        return dict(instance_id=1, captured_at=ts(captured), received_at=ts(received), session_id=session_id,
+                    request_start_time=ts("2026-01-01 00:00:00"), database_id=5, node_id=0, thread_id=0,
+                    physical_operator_name="Table Scan", row_count=rows, elapsed_time_ms=rows,
+                    first_active_time=0, last_active_time=rows)
+    exports = tmp_path / "profile_samples.parquet"
+    parts = [
+        [sample(60, "2026-01-01 00:01:00", "2026-01-01 00:01:01", 10),
+         sample(60, "2026-01-01 00:02:00", "2026-01-01 00:02:01", 20)],
+        [sample(61, "2026-01-01 05:00:00", "2026-01-01 05:00:01", 5)],
+        # A made-up late delivery of an older poll of session 60.
+        [sample(60, "2026-01-01 00:01:30", "2026-01-01 05:10:00", 15)],
+    ]
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+    index_catalog = frame(spark, "index_catalog", [])
+    for i, rows in enumerate(parts):
+        frame(spark, "profile_samples", rows).write.parquet(str(exports / f"part{i}"))
+        stream = spark.readStream.schema(schema_of("profile_samples")).option("recursiveFileLookup", "true") \
+            .parquet(str(exports))
+        out = rollups.operator_profile_stream(spark, stream, index_catalog, table, ckpt, idle_minutes=30)
+    got = {r.session_id: r.row_count for r in out.collect()}
+    assert got == {60: 20, 61: 5}
+    state = spark.read.format("statestore").load(ckpt)
+    assert {r.key.session_id for r in state.collect()} == {61}
