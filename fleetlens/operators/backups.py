@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import hundredths_to_decimal, idiv, name_key
 from fleetlens.plans.ranking import ordered_row_number, with_previous
-from fleetlens.plans.snapshots import distinct_backups, latest, server_now
+from fleetlens.plans.snapshots import distinct_backups, latest, server_now, per_server
 from fleetlens.sources import Tables
 
 # Backup type codes and their labels; any other code has no label.
@@ -179,7 +179,7 @@ def backup_history_report(
     )
     return (
         backups.join(existing, ["instance_id", "db_key"], "left_semi")
-        .join(F.broadcast(now), "instance_id")
+        .join(per_server(now), "instance_id")
         .select(
             "instance_id",
             "backup_set_id",
@@ -687,7 +687,7 @@ def backup_target(db_snapshots: DataFrame, file_snapshots: DataFrame) -> DataFra
     )
     return (
         dbs.join(data, ["instance_id", "captured_at", "database_id"])
-        .join(F.broadcast(best), "instance_id", "left")
+        .join(per_server(best), "instance_id", "left")
         .select(
             "instance_id",
             "database_id",
@@ -743,7 +743,7 @@ def backup_compliance(
     last = (
         _keyed(backup_history)
         .filter(~F.col("is_copy_only"))
-        .join(F.broadcast(now), "instance_id")
+        .join(per_server(now), "instance_id")
         .filter(F.col("backup_finish_date") <= F.col("as_of"))
         .groupBy("instance_id", "db_key")
         .agg(
@@ -755,7 +755,7 @@ def backup_compliance(
     dbs = (
         _catalog(db_snapshots, as_of)
         .filter((F.col("database_id") != 2) & F.col("source_database_id").isNull())
-        .join(F.broadcast(now), "instance_id")
+        .join(per_server(now), "instance_id")
     )
     full_limit = F.col("as_of") - F.make_dt_interval(hours=F.lit(full_hours))
     log_limit = F.col("as_of") - F.make_dt_interval(hours=F.lit(log_hours))

@@ -19,7 +19,7 @@ from fleetlens.functions import (
     ratio_hundredths,
     round_div_hundredths,
 )
-from fleetlens.plans.snapshots import latest
+from fleetlens.plans.snapshots import latest, per_server
 from fleetlens.sources import Tables
 
 MB = 1048576
@@ -694,7 +694,7 @@ def temp_file_config(file_snapshots: DataFrame, fleet_servers: DataFrame) -> Dat
     return (
         latest(file_snapshots)
         .filter((F.col("database_id") == 2) & (F.col("type_desc") == "ROWS"))
-        .join(F.broadcast(cpus), "instance_id", "left")
+        .join(per_server(cpus), "instance_id", "left")
         .select(
             "instance_id",
             "file_id",

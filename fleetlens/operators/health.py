@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators.backups import BACKUP_COMPLIANCE_SQL, backup_compliance
-from fleetlens.plans.snapshots import latest, server_now
+from fleetlens.plans.snapshots import latest, server_now, per_server
 from fleetlens.sources import Tables
 from fleetlens.sources.sinks import overwrite_partitions, read_stored, table_location
 
@@ -59,7 +59,7 @@ def database_health_scorecard(
 def write_scorecard(spark: SparkSession, scorecard: DataFrame, now: DataFrame, path: str) -> DataFrame:
     """Store the scorecard partitioned by report date (the date of each
     server's ``as_of``); a rerun replaces that day's report."""
-    dated = scorecard.join(F.broadcast(now.select("instance_id", F.to_date("as_of").alias("report_date"))),
+    dated = scorecard.join(per_server(now.select("instance_id", F.to_date("as_of").alias("report_date"))),
                            "instance_id")
     overwrite_partitions(dated, path, ["report_date"])
     return read_stored(spark, path, dated.schema).drop("report_date").select(*scorecard.columns)

@@ -12,6 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def per_server(side: DataFrame) -> DataFrame:
+    """Mark a side of at most one row per server for broadcast.  Its size is
+    bounded by the number of servers in the fleet, not by the data."""
+    return F.broadcast(side)
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``side`` when it has at most ``max_rows`` rows (counted
+    first); otherwise leave the join strategy to the planner (a shuffle join,
+    with adaptive skew splitting)."""
+    return F.broadcast(side) if side.count() <= max_rows else side
+
+
 def capture_list(snapshots: DataFrame) -> DataFrame:
     """Distinct (instance_id, captured_at) of a snapshot table."""
     return snapshots.select("instance_id", "captured_at").distinct()
@@ -31,7 +44,7 @@ def latest(snapshots: DataFrame, as_of=None, captures: DataFrame | None = None)
     ``snapshots``), so an empty capture does not bring back older rows.
     """
     chosen = chosen_captures(captures if captures is not None else snapshots, as_of)
-    return snapshots.join(F.broadcast(chosen), ["instance_id", "captured_at"], "left_semi")
+    return snapshots.join(per_server(chosen), ["instance_id", "captured_at"], "left_semi")
 
 
 def server_now(snapshots: DataFrame, as_of=None) -> DataFrame:
