@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import hundredths_to_decimal, idiv, name_key
 from fleetlens.plans.ranking import ordered_row_number, with_previous
-from fleetlens.plans.snapshots import distinct_backups, latest, server_now, per_server
+from fleetlens.plans.snapshots import broadcast_if_small, distinct_backups, latest, per_server, server_now
 from fleetlens.sources import Tables
 
 # Backup type codes and their labels; any other code has no label.
@@ -906,3 +906,58 @@ SELECT instance_id, finish_date, type, backup_count,
               AS DECIMAL(18,2)) END AS mb_per_second
 FROM p
 """
+
+
+# --------------------------------------------------------------------------
+# slow_backups
+
+
+def slow_backups(backup_history: DataFrame, factor: float = 3.0, min_seconds: int = 60,
+                 max_stats_rows: int = 1_000_000) -> DataFrame:
+    """Backups that ran at least ``min_seconds`` and more than ``factor``
+    times the mean duration of the same database's backups of the same type,
+    with that mean and the ratio: the outliers of the backup duration trend
+    (a slow device, a blocked log backup, a database that grew).
+
+    The means are a partial aggregate per (server, database, type), one row
+    each; that table is broadcast when it has at most ``max_stats_rows`` rows,
+    so a database holding most backups is not one join task."""
+    secs = F.timestamp_diff("SECOND", F.col("backup_start_date"), F.col("backup_finish_date"))
+    b = _keyed(backup_history).withColumn("duration_seconds", secs)
+    group = ["instance_id", "db_key", "type"]
+    stats = b.groupBy(*group).agg(F.avg("duration_seconds").alias("mean_seconds"))
+    return (
+        b.join(broadcast_if_small(stats, max_stats_rows), group)
+        .filter((F.col("duration_seconds") >= min_seconds)
+                & (F.col("duration_seconds") > F.lit(factor) * F.col("mean_seconds")))
+        .select(
+            "instance_id",
+            "database_name",
+            backup_type_label("type").alias("backup_type"),
+            "backup_set_id",
+            "backup_start_date",
+            "duration_seconds",
+            "mean_seconds",
+            (F.col("duration_seconds") / F.col("mean_seconds")).alias("ratio"),
+        )
+    )
+
+
+def slow_backups_job(spark: SparkSession, root: str) -> DataFrame:
+    return slow_backups(Tables(spark, root).backup_history)
+
+
+SLOW_BACKUPS_SQL = """
+WITH b AS (SELECT DISTINCT ON (instance_id, backup_set_id) *, lower(rtrim(database_name)) AS k,
+                  date_sub('second', backup_start_date, backup_finish_date) AS duration_seconds FROM backup_history),
+m AS (SELECT instance_id, k, type, avg(duration_seconds) AS mean_seconds FROM b GROUP BY ALL)
+SELECT b.instance_id, b.database_name,
+       CASE b.type WHEN 'D' THEN 'Full Database' WHEN 'I' THEN 'Differential database'
+                   WHEN 'L' THEN 'Transaction Log' WHEN 'F' THEN 'File or filegroup'
+                   WHEN 'G' THEN 'Differential file' WHEN 'P' THEN 'Partial'
+                   WHEN 'Q' THEN 'Differential partial' END AS backup_type,
+       b.backup_set_id, b.backup_start_date, b.duration_seconds, m.mean_seconds,
+       b.duration_seconds / m.mean_seconds AS ratio
+FROM b JOIN m ON b.instance_id = m.instance_id AND b.k = m.k AND b.type = m.type
+WHERE b.duration_seconds >= 60 AND b.duration_seconds > 3.0 * m.mean_seconds
+"""

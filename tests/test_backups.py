@@ -17,6 +17,7 @@ CASES = [
     (b.backup_compliance_job, b.BACKUP_COMPLIANCE_SQL),
     (b.log_chain_gaps_job, b.LOG_CHAIN_GAPS_SQL),
     (b.backup_throughput_job, b.BACKUP_THROUGHPUT_SQL),
+    (b.slow_backups_job, b.SLOW_BACKUPS_SQL),
 ]
 
 # Valid chains in the exported history have no breaks, so an empty result is right there.

@@ -399,3 +399,17 @@ def test_top_waits_counts_each_wait_once_and_keeps_the_top(spark):
     assert [(r.rank, r.wait_type, r.wait_count, r.wait_time_ms, r.max_wait_time_ms) for r in rows] == [
         (1, "LCK_M_X", 1, 2000, 2000), (2, "PAGEIOLATCH_SH", 2, 1200, 700)]
     assert rows[0].share_pct == pytest.approx(100.0 * 2000 / 3500)
+
+
+def test_slow_backups_flags_outliers_per_database_and_type(spark):
+    def log(set_id, name, start, seconds, type_="L"):
+        return backup(set_id, name, type_, start,
+                      backup_finish_date=ts(start) + datetime.timedelta(seconds=seconds))
+    rows = [log(1, "Sales", "2026-03-01 00:00:00", 60), log(2, "sales ", "2026-03-01 01:00:00", 60),
+            log(3, "SALES", "2026-03-01 02:00:00", 60), log(4, "sales", "2026-03-01 03:00:00", 600),
+            log(4, "sales", "2026-03-01 03:00:00", 600),
+            log(5, "sales", "2026-03-01 04:00:00", 3000, type_="D"),
+            log(6, "hr", "2026-03-01 00:00:00", 10), log(7, "hr", "2026-03-01 01:00:00", 50)]
+    got = [(r.backup_set_id, r.backup_type, r.duration_seconds, r.mean_seconds)
+           for r in backups.slow_backups(frame(spark, "backup_history", rows)).collect()]
+    assert got == [(4, "Transaction Log", 600, 195.0)]
