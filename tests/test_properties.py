@@ -4,7 +4,7 @@ into each other, and sizes add up."""
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import activity, backups, capacity, txlog
+from fleetlens.operators import activity, audit, backups, capacity, txlog
 from fleetlens.sources import Tables
 from tests.oracle import spark_rows
 
@@ -24,8 +24,14 @@ CASES = [
     (lambda t: txlog.locate_log_records(t["log_records"], t["backup_history"], t["db_snapshots"])),
     (lambda t: activity.wait_summary(t["wait_samples"])),
     (lambda t: activity.blocking_chains(t["session_snapshots"])),
+    (lambda t: activity.blocking_summary(t["session_snapshots"])),
+    (lambda t: activity.top_waits(t["wait_samples"])),
+    (lambda t: backups.slow_backups(t["backup_history"])),
+    (lambda t: audit.unused_indexes(t["index_catalog"])),
+    (lambda t: capacity.autogrowth_daily(t["trace_events"], t["file_snapshots"])),
 ]
-TABLES = ["db_snapshots", "backup_history", "size_audit", "log_records", "wait_samples", "session_snapshots"]
+TABLES = ["db_snapshots", "backup_history", "size_audit", "log_records", "wait_samples", "session_snapshots",
+          "index_catalog", "trace_events", "file_snapshots"]
 
 
 @pytest.fixture(scope="module")
