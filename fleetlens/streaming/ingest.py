@@ -6,17 +6,18 @@ so a stopped stream resumes without loss or repeats.
 
 Sinks written with ``foreachBatch`` are idempotent per batch: sample tables
 skip rows whose identity is already stored (so a replayed batch adds
-nothing), and state tables write each batch into its own ``batch_id``
-partition, overwritten on replay; readers take the newest row per key.
+nothing), and state tables are upserted by key into date partitions (a
+replayed batch rewrites the same rows), so they hold one row per key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetlens.sources.schemas import schema_of
-from fleetlens.sources.sinks import exists, read_stored, table_location
+from fleetlens.sources.sinks import exists, merge_by_key, read_stored, table_location
 from fleetlens.sources.tables import table_path
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -163,39 +164,42 @@ COUNTER_SAMPLE_INGEST_SQL = _first_delivery_sql("counter_samples", COUNTER_IDENT
 
 
 # --------------------------------------------------------------------------
-# state tables written per batch
+# state tables upserted by key
 
 
-def write_batch_partition(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows into partition ``batch_id`` (replaced on replay)."""
-    (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+STATE_PARTITION = "part_date"
 
 
-def newest_per_key(spark: SparkSession, path: str, schema, keys: list[str]) -> DataFrame:
-    """Rows of a per-batch state table, the newest batch's row per key."""
-    stored = read_stored(spark, path, schema)
-    others = [c for c in stored.columns if c not in keys and c != "batch_id"]
-    return (
-        stored.groupBy(*keys)
-        .agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_s"))
-        .select(*keys, "_s.*")
-    )
+def upsert_batch(batch: DataFrame, path: str, keys: list[str], date_col: str) -> None:
+    """Replace the stored rows of the keys in ``batch`` with the batch's rows.
 
+    Rows are partitioned by the date of ``date_col`` (part of the key, so a
+    key never moves); only the touched dates are read and rewritten, and a
+    replayed batch writes the same rows again."""
+    staged = batch.withColumn(STATE_PARTITION, F.to_date(date_col))
+    merge_by_key(batch.sparkSession, staged, path, keys, [STATE_PARTITION])
 
-def run_state_stream(spark: SparkSession, updates: DataFrame, path: str, checkpoint: str, mode: str = "update"):
+
+def run_keyed_stream(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    checkpoint: str,
+    keys: list[str],
+    date_col: str,
+    mode: str = "update",
+) -> DataFrame:
+    """Run a stateful stream to its end (``availableNow``) and return its
+    table: one row per key, each the key's newest emitted row."""
     query = (
         updates.writeStream.outputMode(mode)
-        .foreachBatch(lambda df, batch_id: write_batch_partition(df, batch_id, path))
+        .foreachBatch(lambda df, _batch_id: upsert_batch(df, path, keys, date_col))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(query)
-    schema = updates.schema.add("batch_id", "long")
-    return schema
+    if not exists(spark, path):
+        return spark.createDataFrame([], updates.schema)
+    schema = StructType([*updates.schema.fields, StructField(STATE_PARTITION, DateType())])
+    return read_stored(spark, path, schema).drop(STATE_PARTITION)

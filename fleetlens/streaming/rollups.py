@@ -24,9 +24,8 @@ from fleetlens.streaming.ingest import (
     WAIT_IDENTITY,
     _EPOCH,
     event_time,
-    newest_per_key,
     read_stream,
-    run_state_stream,
+    run_keyed_stream,
     run_to_end,
     stream_paths,
     to_ntz,
@@ -75,8 +74,8 @@ def wait_summary_stream(
             *group, to_ntz(F.col("window.start")).alias("bucket_start"), "total_wait_ms", "sample_count"
         )
         group = [*group, "bucket_start"]
-    schema = run_state_stream(spark, totals, path, checkpoint, mode="update")
-    return newest_per_key(spark, path, schema, group).select(
+    table = run_keyed_stream(spark, totals, path, checkpoint, group, "request_start_time", mode="update")
+    return table.select(
         *group,
         "total_wait_ms",
         "sample_count",
@@ -131,8 +130,8 @@ def counter_rollup_stream(
         "max_value",
         "sample_count",
     )
-    schema = run_state_stream(spark, windows, path, checkpoint, mode="append")
-    return newest_per_key(spark, path, schema, ["instance_id", "counter_name", "instance_name", "bucket_start"])
+    keys = ["instance_id", "counter_name", "instance_name", "bucket_start"]
+    return run_keyed_stream(spark, windows, path, checkpoint, keys, "bucket_start", mode="append")
 
 
 def counter_rollup_stream_job(spark: SparkSession, root: str) -> DataFrame:
@@ -174,8 +173,8 @@ def operator_profile_stream(
             .agg(F.max_by(F.struct(*others), F.struct("captured_at", earlier_first)).alias("_s"))
             .select(*key, "_s.*")
         )
-    schema = run_state_stream(spark, state, path, checkpoint, mode="update")
-    return reduce_profile(newest_per_key(spark, path, schema, key), index_catalog)
+    table = run_keyed_stream(spark, state, path, checkpoint, key, "request_start_time", mode="update")
+    return reduce_profile(table, index_catalog)
 
 
 def _micros(c: str) -> Column:

@@ -171,3 +171,29 @@ def test_operator_profile_stream_expired_request_is_not_reopened_by_a_late_sampl
     assert got == {60: 20, 61: 5}
     state = spark.read.format("statestore").load(ckpt)
     assert {r.key.session_id for r in state.collect()} == {61}
+
+
+def test_state_table_keeps_one_row_per_key_across_runs(spark, sf001, tmp_path):
+    """Two exports and two runs: keys updated by the second run are replaced
+    in place, so the stored table never holds a key twice."""
+    from fleetlens.sources.schemas import schema_of
+
+    samples = Tables(spark, sf001).wait_samples
+    cut = samples.selectExpr("percentile_approx(received_at, 0.5) AS t").collect()[0].t
+    export = tmp_path / "wait_samples.parquet"
+    samples.filter(F.col("received_at") <= cut).write.parquet(str(export / "part1"))
+    table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(schema_of("wait_samples")).option("recursiveFileLookup", "true") \
+            .parquet(str(export))
+        return rollups.wait_summary_stream(spark, stream, table, ckpt)
+
+    first_count = run().count()
+    samples.filter(F.col("received_at") > cut).write.parquet(str(export / "part2"))
+    second = run()
+    key = [*activity.REQUEST_KEY, "wait_type"]
+    stored = spark.read.parquet(table)
+    assert stored.count() == stored.select(*key).distinct().count() == second.count() > first_count
+    batch = activity.wait_summary(samples)
+    assert second.join(batch, key, "left_anti").count() == 0
