@@ -32,17 +32,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str], mode: str = "append") -> None:
-    """Append to, or overwrite, a partitioned Parquet table."""
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str], mode: str = "append", rebalance: bool = True
+) -> None:
+    """Append to, or overwrite, a partitioned Parquet table.
+
+    With ``rebalance`` the rows are first grouped by the partition columns
+    with Spark's rebalance hint: adaptive execution splits a large table
+    partition over several tasks and merges small ones, so each partition
+    gets a few files of reasonable size instead of one per task."""
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True) -> None:
     """Replace the partitions present in ``df``; leave the others alone."""
-    write_table(df, path, partition_by, mode="overwrite")
+    write_table(df, path, partition_by, mode="overwrite", rebalance=rebalance)
 
 
 def merge_by_key(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetlens.sources.schemas import schema_of
-from fleetlens.sources.sinks import exists, merge_by_key, read_stored, table_location
+from fleetlens.sources.sinks import exists, merge_by_key, read_stored, table_location, write_table
 from fleetlens.sources.tables import table_path
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -85,7 +85,7 @@ def _append_new_samples(batch: DataFrame, path: str, identity: list[str], partit
         touched = first.select(partition_col).distinct()
         stored = read_stored(spark, path, first.schema).join(touched, partition_col, "left_semi")
         first = first.join(stored.select(*identity), [first[k].eqNullSafe(stored[k]) for k in identity], "left_anti")
-    first.write.mode("append").partitionBy(partition_col).parquet(path)
+    write_table(first, path, [partition_col])
 
 
 def ingest_samples(
