@@ -538,13 +538,18 @@ def blocking_chains(session_snapshots: DataFrame) -> DataFrame:
 
     Each capture of a server is one group (its session ids are bounded by
     the server), walked by a small pandas function."""
+    edges = _blocking_edges(session_snapshots)
+    return edges.groupBy("instance_id", "captured_at").applyInPandas(_walk_chains, _CHAIN_SCHEMA)
+
+
+def _blocking_edges(session_snapshots: DataFrame) -> DataFrame:
+    """(instance_id, captured_at, session_id, blocker) of blocked sessions."""
     blocker = F.col("request.blocking_session_id")
-    edges = (
+    return (
         session_snapshots.filter(blocker.isNotNull() & (blocker != 0) & (blocker != F.col("session_id")))
         .select("instance_id", "captured_at", "session_id", blocker.alias("blocker"))
         .distinct()
     )
-    return edges.groupBy("instance_id", "captured_at").applyInPandas(_walk_chains, _CHAIN_SCHEMA)
 
 
 def blocking_chains_job(spark: SparkSession, root: str) -> DataFrame:
@@ -580,16 +585,27 @@ def blocking_summary(session_snapshots: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("blocked_count"),
         F.max("depth").alias("max_depth"),
     )
-    heads = session_snapshots.dropDuplicates(["instance_id", "captured_at", "session_id"]).select(
-        "instance_id",
-        "captured_at",
-        F.col("session_id").alias("head_session_id"),
-        F.col("login_name").alias("head_login_name"),
-        F.col("host_name").alias("head_host_name"),
-        F.col("program_name").alias("head_program_name"),
-        F.col("status").alias("head_status"),
+    key = ["instance_id", "captured_at", "head_session_id"]
+    # Only rows of sessions that block another session are looked up (a
+    # semi-join on the blocker ids, a superset of the heads), and only those
+    # are deduplicated.
+    blockers = _blocking_edges(session_snapshots).select(
+        "instance_id", "captured_at", F.col("blocker").alias("head_session_id")
+    )
+    heads = (
+        session_snapshots.select(
+            "instance_id",
+            "captured_at",
+            F.col("session_id").alias("head_session_id"),
+            F.col("login_name").alias("head_login_name"),
+            F.col("host_name").alias("head_host_name"),
+            F.col("program_name").alias("head_program_name"),
+            F.col("status").alias("head_status"),
+        )
+        .join(blockers, key, "left_semi")
+        .dropDuplicates(key)
     )
-    return per_head.join(heads, ["instance_id", "captured_at", "head_session_id"], "left").select(
+    return per_head.join(heads, key, "left").select(
         "instance_id",
         "captured_at",
         "head_session_id",
