@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import drive_letter, lsn_to_numeric, name_key, statement_slice
 from fleetlens.operators.capacity import growth_label
-from fleetlens.plans.snapshots import broadcast_if_small, distinct_backups, latest
+from fleetlens.plans.snapshots import distinct_backups, latest
 from fleetlens.sources import Tables
 
 MB = 1048576
@@ -549,7 +549,8 @@ def locate_log_records(
     """Numeric LSN of each record in ``[start_lsn, end_lsn]`` and the log
     backup holding it (``first_lsn <= lsn < last_lsn``; the smallest id if
     several do).  The table of bucket widths (one row per database with log
-    backups) is broadcast when it has at most ``max_width_rows`` rows."""
+    backups) is broadcast when the latest catalog, which bounds it, has at
+    most ``max_width_rows`` rows."""
     recs = log_records.select(
         "instance_id", "database_id", "current_lsn", lsn_to_numeric("current_lsn").alias("lsn_numeric")
     )
@@ -585,8 +586,11 @@ def locate_log_records(
     # Malformed LSNs, and databases without log backups, match nothing; they
     # get negative buckets spread by hash so that they do not meet in one task.
     spread = -(F.pmod(F.hash("current_lsn"), F.lit(4096)) + 1).cast("long")
+    # The widths have at most one row per database of the latest catalog, so
+    # the catalog's (cheaper) row count bounds them.
+    small = catalog.count() <= max_width_rows
     keyed = recs.join(
-        broadcast_if_small(widths, max_width_rows), ["instance_id", "database_id"], "left"
+        F.broadcast(widths) if small else widths, ["instance_id", "database_id"], "left"
     ).withColumn(
         "bucket", F.coalesce(_bucket(_vlf(F.col("lsn_numeric")), F.col("width")), spread)
     )
