@@ -37,3 +37,11 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
 def test_latest_capture_side_is_broadcast(spark, sf001):
     text = plan(capacity.file_space_job(spark, sf001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_log_record_load_shuffles_the_records_once(spark, sf001):
+    from fleetlens.plans.loads import log_rows_by_file
+    from fleetlens.sources import Tables
+
+    text = plan(log_rows_by_file(Tables(spark, sf001).log_records))
+    assert text.count("Exchange") == 1
