@@ -18,6 +18,7 @@ not the pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -30,9 +31,7 @@ from fleetlens.llm.shingles import mix, shingle_sets
 from fleetlens.llm.storage import documents, stored
 
 COORDINATES = 32
-# Texts with similarity 0.85 agree on fewer coordinates once in 100,000 pairs.
-MIN_MATCHES = 17
-PREFIX = COORDINATES - MIN_MATCHES + 1
+MAX_LOSS = 2e-5
 BLOCK = 512
 _CROWD_BUCKETS = 1 << 18
 
@@ -41,6 +40,16 @@ _FACTORS = _random.integers(1, 2**64, COORDINATES, dtype=np.uint64) | np.uint64(
 _TERMS = _random.integers(0, 2**64, COORDINATES, dtype=np.uint64)
 
 
+def min_matches(percent: int) -> int:
+    """Coordinates that two texts of ``percent`` similarity agree on in all but ``MAX_LOSS`` of the pairs."""
+    p, lost = percent / 100, 0.0
+    for matches in range(COORDINATES + 1):
+        lost += comb(COORDINATES, matches) * p**matches * (1 - p) ** (COORDINATES - matches)
+        if lost > MAX_LOSS:
+            return matches
+    return COORDINATES
+
+
 def _signature(shingles: np.ndarray) -> np.ndarray:
     least = np.full(COORDINATES, 2**32 - 1, dtype=np.uint64)
     for i in range(0, len(shingles), 4096):
@@ -85,14 +94,14 @@ def sign(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words:
     return source.mapInArrow(batches, f"id {id_type}, row_key bigint, node bigint, n_shingles bigint, signature array<int>")
 
 
-def _post(nodes: DataFrame, crowd: np.ndarray) -> DataFrame:
+def _post(nodes: DataFrame, crowd: np.ndarray, prefix: int) -> DataFrame:
     """``token`` and ``node``: each node under its rarest coordinate-value pairs."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             tokens = np.stack(part.column("tokens").to_numpy(zero_copy_only=False)) if len(part) else np.empty((0, 1), np.int64)
             held = crowd[tokens & (_CROWD_BUCKETS - 1)]
-            first = np.lexsort((tokens, held), axis=1)[:, :PREFIX]
+            first = np.lexsort((tokens, held), axis=1)[:, :prefix]
             posted = np.take_along_axis(tokens, first, axis=1)
             node = np.repeat(part.column("node").to_numpy(), posted.shape[1])
             yield pa.RecordBatch.from_arrays([pa.array(posted.ravel()), pa.array(node)], names=["token", "node"])
@@ -127,27 +136,30 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _matches(rows: pd.DataFrame) -> pd.DataFrame:
-    """Nodes of one share of the posting lists whose signatures agree, as links to one node per family."""
-    rows = rows.sort_values(["token", "low", "high"], kind="stable")
-    group = (rows[["token", "low", "high"]].diff() != 0).any(axis=1).cumsum().to_numpy()
-    codes, node = np.unique(rows["node"].to_numpy(), return_inverse=True)[:2]
-    signature = np.stack(rows["signature"].to_numpy())
-    left, right = [], []
-    for step in range(1, len(rows)):
-        at = np.flatnonzero(group[:-step] == group[step:])
-        if not len(at):
-            break
-        at = at[node[at] != node[at + step]]
-        for i in range(0, len(at), 65536):
-            part = at[i : i + 65536]
-            part = part[(signature[part] == signature[part + step]).sum(axis=1) >= MIN_MATCHES]
-            left.append(node[part])
-            right.append(node[part + step])
-    a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (left, right))
-    root = _roots(len(codes), a, b)
-    found = np.flatnonzero(root != np.arange(len(codes)))
-    return pd.DataFrame({"a": codes[found], "b": codes[root[found]]})
+def _matches(least: int):
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        """Nodes of one share of the posting lists whose signatures agree, as links to one node per family."""
+        rows = rows.sort_values(["token", "low", "high"], kind="stable")
+        group = (rows[["token", "low", "high"]].diff() != 0).any(axis=1).cumsum().to_numpy()
+        codes, node = np.unique(rows["node"].to_numpy(), return_inverse=True)[:2]
+        signature = np.stack(rows["signature"].to_numpy())
+        left, right = [], []
+        for step in range(1, len(rows)):
+            at = np.flatnonzero(group[:-step] == group[step:])
+            if not len(at):
+                break
+            at = at[node[at] != node[at + step]]
+            for i in range(0, len(at), 65536):
+                part = at[i : i + 65536]
+                part = part[(signature[part] == signature[part + step]).sum(axis=1) >= least]
+                left.append(node[part])
+                right.append(node[part + step])
+        a, b = (np.concatenate([np.empty(0, np.int64), *x]) for x in (left, right))
+        root = _roots(len(codes), a, b)
+        found = np.flatnonzero(root != np.arange(len(codes)))
+        return pd.DataFrame({"a": codes[found], "b": codes[root[found]]})
+
+    return links
 
 
 def _confirm(percent: int, words: int):
@@ -198,13 +210,15 @@ def _confirm(percent: int, words: int):
 def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85, words: int = 3
 ) -> DataFrame:
-    """One row per document: ``id``, ``n_shingles`` and ``component_id``, the
-    smallest id reachable over links of at least ``percent`` similarity.
+    """One row per document: ``id``, ``row_key``, ``n_shingles``,
+    ``component_id`` (the smallest id reachable over links of at least
+    ``percent`` similarity) and ``kept``, true for one text of each component.
 
-    Null and blank texts have no shingles and are linked with nothing; their
-    component is their own id, as is that of rows without any link.
-    ``percent`` must be 85 or more for the chosen signature length.
+    Null and blank texts have no shingles and are linked with nothing; they
+    are kept, with their own id as component.  Rows that repeat both id and
+    text count as one document.
     """
+    matches = min_matches(percent)
     signed = stored(sign(docs, id_col, text_col, words), "signatures")
     nodes = (
         signed.filter("n_shingles > 0")
@@ -218,7 +232,7 @@ def near_copies(
     )
     for bucket, n in buckets.count().toPandas().itertuples(index=False):
         crowd[bucket] = n
-    posted = stored(_post(nodes, crowd), "postings")
+    posted = stored(_post(nodes, crowd, COORDINATES - matches + 1), "postings")
     lists = posted.groupBy("token").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     together = _in_blocks(posted.join(lists, "token"), "size", "posting")
     together = stored(together.select("token", "low", "high", "node"), "shared-postings")
@@ -227,7 +241,7 @@ def near_copies(
     matched = (
         together.join(nodes.select("node", "signature"), "node")
         .groupBy(share.alias("share"))
-        .applyInPandas(_matches, "a bigint, b bigint")
+        .applyInPandas(_matches(matches), "a bigint, b bigint")
     )
     families = components(matched)
     members = families.union(families.select("component", "component")).distinct()
@@ -243,15 +257,28 @@ def near_copies(
     )
     linked = components(confirmed)
     group = F.coalesce("component", "node")
-    placed = signed.select("id", "node", "n_shingles").join(linked, "node", "left").withColumn("group", group)
-    least = placed.filter("n_shingles > 0").groupBy("group").agg(F.min("id").alias("least"))
-    return placed.join(least, "group", "left").select(
-        "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")
+    placed = signed.drop("signature").join(linked, "node", "left").withColumn("group", group)
+    first = F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row_key")).alias("first")
+    firsts = placed.filter("n_shingles > 0").groupBy("group").agg(first)
+    alone = F.col("n_shingles") == 0
+    return placed.join(firsts, "group", "left").select(
+        "id",
+        "row_key",
+        "n_shingles",
+        F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
+        (alone | (F.col("row_key") == F.col("first.row_key"))).alias("kept"),
     )
 
 
+def drop_near_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, words: int = 5
+) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, with one document of each component."""
+    kept = near_copies(docs, id_col, text_col, percent, words).filter("kept").select("row_key")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+
+
 def near_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its near-copy component; one document of each stays."""
-    return near_copies(documents(spark, root)).select(
-        F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
-    )
+    return near_copies(documents(spark, root)).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
