@@ -23,7 +23,7 @@ from fleetlens.llm.tokens import tokenizer_json, word_encoder
 
 CAPACITY = 2048
 _END = np.array([0], dtype="<u4").tobytes()
-_SLICE_CHARS = 1 << 21
+_SLICE_CHARS = 1 << 20
 
 
 def token_pieces(

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,9 +210,14 @@ def scanner(spark: SparkSession, redact: bool = True) -> Callable[[Column], Colu
             clean = "".join([*parts, text[after:]])
         return [f"{k}:{a}:{b}" for k, a, b in found], [f"{k}:{a}:{b}" for k, a, b in added], clean
 
-    @F.pandas_udf("base array<string>, added array<string>, redacted string")
-    def scan_all(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([scan(t) for t in texts], columns=["base", "added", "redacted"])
+    found = pa.struct({"base": pa.list_(pa.string()), "added": pa.list_(pa.string()), "redacted": pa.string()})
+
+    @F.arrow_udf("base array<string>, added array<string>, redacted string")
+    def scan_all(texts: pa.Array) -> pa.Array:
+        # In small parts, so that few texts are Python strings at any time.
+        parts = [texts.slice(i, 256) for i in range(0, len(texts), 256)]
+        rows = ([dict(zip(("base", "added", "redacted"), scan(t.as_py()))) for t in part] for part in parts)
+        return pa.concat_arrays([pa.array([], found), *(pa.array(r, found) for r in rows)])
 
     return scan_all
 

@@ -56,26 +56,27 @@ def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def shingle_sets(texts: pa.Array, words: int = 3) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, words: int = 3, separator: np.ndarray = _SEPARATOR) -> Iterator[np.ndarray]:
     """Per text, the sorted distinct hashes of its ``words``-word shingles.
 
     A text with fewer words has one shingle, its whole word sequence; a null
-    text or one without words has none.
+    text or one without words has none.  ``separator`` tells for each byte
+    whether it stands between words.
     """
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     for first, last in _chunks(offsets):
         bounds = offsets[first : last + 1] - offsets[first]
-        yield from _chunk_sets(data[offsets[first] : offsets[last]], bounds, words)
+        yield from _chunk_sets(data[offsets[first] : offsets[last]], bounds, words, separator)
 
 
-def _chunk_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> Iterator[np.ndarray]:
+def _chunk_sets(data: np.ndarray, bounds: np.ndarray, words: int, separator: np.ndarray) -> Iterator[np.ndarray]:
     empty = np.empty(0, dtype=np.uint64)
     if not len(data):
         yield from (empty for _ in bounds[1:])
         return
-    inside = ~_SEPARATOR[data]
+    inside = ~separator[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
