@@ -38,7 +38,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _PROPOSALS = {
     "secret": re.compile(
-        r"""(?i:key|secret|token|password|passwd|pwd)[ ]?[:=][ ]?["']?([^\s"']{6,200})|(?<![\w-])([\w-]{16,200})(?![\w-])"""
+        r"""(?i:key|secret|token|password|passwd|pwd)[ ]?[:=][ ]?["']?([^\s"',;]{5,199}[^\s"',;.])|(?<![\w-])([\w-]{16,200})(?![\w-])"""
     ),
     "account": re.compile(r"(?<!\w)([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
     "number": re.compile(r"(?<![\w.+-])(\(?[0-9][0-9 ().-]{5,18}[0-9])(?![\w-])"),

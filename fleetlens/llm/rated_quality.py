@@ -65,9 +65,14 @@ class GradeModel:
 
 
 def fit_grades(
-    rows: list[np.ndarray], grades: np.ndarray, penalty: float = 1.0, rounds: int = 150, rate: float = 0.3
+    rows: list[np.ndarray], grades: np.ndarray, penalty: float | None = None, rounds: int = 150, rate: float = 0.3
 ) -> GradeModel:
-    """Maximum likelihood with an absolute-value penalty, by adaptive gradient steps."""
+    """Maximum likelihood with an absolute-value penalty, by adaptive gradient steps.
+
+    The default penalty grows with the number of rated documents, from 1 to 3,
+    so that rare features can still be learnt from few."""
+    if penalty is None:
+        penalty = min(3.0, 1 + len(rows) / 4000)
     hashes, column = np.unique(np.concatenate([np.empty(0, np.uint64), *rows]), return_inverse=True)
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     common = np.bincount(column, minlength=len(hashes)) >= MIN_DOCUMENTS

@@ -87,7 +87,7 @@ class Lattice:
 
     def __init__(self, pieces: Pieces, words: list[str]):
         chars = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-        lengths = np.array([len(w) for w in words])
+        lengths = np.array([len(w) for w in words], dtype=np.int64)
         self.ends = np.cumsum(lengths)
         self.starts = self.ends - lengths
         left = np.repeat(self.ends, lengths) - np.arange(len(chars))
@@ -169,10 +169,11 @@ def sample_texts(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: int) ->
     split = [_UNITS.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
     word = np.array([known.setdefault(w, len(known)) for ws in split for w in ws], dtype=np.int64)
     lattice = Lattice(pieces, list(known))
-    ends = np.cumsum([len(ws) for ws in split])
-    starts = ends - [len(ws) for ws in split]
-    place = np.arange(len(word)) - np.repeat(starts, ends - starts)
-    seed = np.repeat(seeds, ends - starts)
+    lengths = np.array([len(ws) for ws in split], dtype=np.int64)
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    place = np.arange(len(word)) - np.repeat(starts, lengths)
+    seed = np.repeat(seeds, lengths)
 
     turns = [lattice.draw(word, seed, place, turn) for turn in range(k)]
     ordered = []
