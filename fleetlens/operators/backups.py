@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import hundredths_to_decimal, idiv, name_key
 from fleetlens.plans.ranking import ordered_row_number, with_previous
-from fleetlens.plans.snapshots import broadcast_if_small, distinct_backups, latest, per_server, server_now
+from fleetlens.plans.snapshots import distinct_backups, latest, per_server, server_now
 from fleetlens.sources import Tables
 
 # Backup type codes and their labels; any other code has no label.
@@ -686,7 +686,7 @@ def backup_target(db_snapshots: DataFrame, file_snapshots: DataFrame) -> DataFra
         )
     )
     return (
-        dbs.join(data, ["instance_id", "captured_at", "database_id"])
+        dbs.join(data, ["instance_id", "database_id"])
         .join(per_server(best), "instance_id", "left")
         .select(
             "instance_id",
@@ -912,22 +912,17 @@ FROM p
 # slow_backups
 
 
-def slow_backups(backup_history: DataFrame, factor: float = 3.0, min_seconds: int = 60,
-                 max_stats_rows: int = 1_000_000) -> DataFrame:
+def slow_backups(backup_history: DataFrame, factor: float = 3.0, min_seconds: int = 60) -> DataFrame:
     """Backups that ran at least ``min_seconds`` and more than ``factor``
     times the mean duration of the same database's backups of the same type,
     with that mean and the ratio: the outliers of the backup duration trend
-    (a slow device, a blocked log backup, a database that grew).
-
-    The means are a partial aggregate per (server, database, type), one row
-    each; that table is broadcast when it has at most ``max_stats_rows`` rows,
-    so a database holding most backups is not one join task."""
+    (a slow device, a blocked log backup, a database that grew)."""
     secs = F.timestamp_diff("SECOND", F.col("backup_start_date"), F.col("backup_finish_date"))
     b = _keyed(backup_history).withColumn("duration_seconds", secs)
     group = ["instance_id", "db_key", "type"]
     stats = b.groupBy(*group).agg(F.avg("duration_seconds").alias("mean_seconds"))
     return (
-        b.join(broadcast_if_small(stats, max_stats_rows), group)
+        b.join(stats, group)
         .filter((F.col("duration_seconds") >= min_seconds)
                 & (F.col("duration_seconds") > F.lit(factor) * F.col("mean_seconds")))
         .select(

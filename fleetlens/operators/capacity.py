@@ -221,7 +221,7 @@ def file_health(
     return (
         files.select("instance_id", "captured_at", "database_id", "file_id", "physical_name")
         .join(dbs.select("instance_id", "captured_at", "database_id", F.col("name").alias("database_name"),
-                         "recovery_model_desc"), ["instance_id", "captured_at", "database_id"])
+                         "recovery_model_desc"), ["instance_id", "database_id"])
         .join(space, keys)
         .join(io, keys, "left")
         .select("instance_id", "database_id", "file_id", "database_name", "recovery_model_desc", "physical_name",
@@ -320,7 +320,7 @@ def database_free_space(db_snapshots: DataFrame, file_snapshots: DataFrame) -> D
             F.sum(F.coalesce(_div(F.col("used_pages"), F.lit(128)), F.lit(0))).alias("used_mb"),
         )
     )
-    return dbs.join(sizes, ["instance_id", "captured_at", "database_id"]).select(
+    return dbs.join(sizes, ["instance_id", "database_id"]).select(
         "instance_id",
         "database_id",
         F.col("name").alias("database_name"),

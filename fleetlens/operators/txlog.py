@@ -23,7 +23,6 @@ MB = 1048576
 NO_TRANSACTION = "0000:00000000"
 
 # Text form of transaction times in log records.
-LOG_TIME_FORMAT = "yyyy/MM/dd HH:mm:ss:SSS"
 
 # Codes of open transactions and their labels.
 TRANSACTION_TYPE_LABELS = {1: "Read/Write", 2: "Read-Only", 3: "System", 4: "Distributed"}
@@ -60,7 +59,10 @@ def _eligible(db: DataFrame) -> DataFrame:
 
 
 def _log_time(c) -> Column:
-    return F.to_timestamp_ntz(F.col(c) if isinstance(c, str) else c, F.lit(LOG_TIME_FORMAT))
+    """Time of a log record's ``YYYY/MM/DD hh:mm:ss:mmm`` text; NULL when it cannot be read."""
+    text = F.col(c) if isinstance(c, str) else c
+    iso = F.regexp_replace(text, r"^(\d{4})/(\d\d)/(\d\d) (\d\d:\d\d:\d\d):(\d+)$", "$1-$2-$3 $4.$5")
+    return iso.try_cast("timestamp_ntz")
 
 
 # --------------------------------------------------------------------------
@@ -84,7 +86,7 @@ def log_health(
     used = F.round(F.col("log_size_mb").cast("decimal(20,6)") * F.col("log_used_pct") * F.lit(0.01).cast("decimal(3,2)"), 2)
     label = F.when(F.col("growth") == 0, F.lit("0 MB")).otherwise(growth_label(zero_disabled=False))
     return (
-        files.join(dbs.withColumn("db_key", name_key("name")), ["instance_id", "captured_at", "database_id"])
+        files.join(dbs.withColumn("db_key", name_key("name")), ["instance_id", "database_id"])
         .join(last_log, ["instance_id", "db_key"], "left")
         .select(
             "instance_id",
@@ -125,7 +127,7 @@ SELECT f.instance_id, f.database_id, d.name AS database_name, f.file_id, upper(s
             ELSE CAST(CAST(CAST((CASE WHEN f.growth < 0 THEN -((-f.growth * 200 + 128) // 256) ELSE (f.growth * 200 + 128) // 256 END)
                        AS DECIMAL(38,0)) / 100 AS DECIMAL(14,2)) AS VARCHAR) || ' MB' END AS growth_label,
        d.log_reuse_wait_desc, ll.last_log_backup, d.log_segment_count
-FROM lf f JOIN ld d ON d.instance_id = f.instance_id AND d.captured_at = f.captured_at AND d.database_id = f.database_id
+FROM lf f JOIN ld d ON d.instance_id = f.instance_id AND d.database_id = f.database_id
 LEFT JOIN ll ON ll.instance_id = d.instance_id AND ll.k = lower(rtrim(d.name))
 WHERE f.type_desc = 'LOG' AND d.state_desc = 'ONLINE' AND d.user_access_desc = 'MULTI_USER' AND d.source_database_id IS NULL
 """
@@ -143,7 +145,7 @@ def log_space_report(db_snapshots: DataFrame, file_snapshots: DataFrame, databas
     return (
         latest(file_snapshots)
         .filter(F.col("type_desc") == "LOG")
-        .join(dbs, ["instance_id", "captured_at", "database_id"])
+        .join(dbs, ["instance_id", "database_id"])
         .select(
             "instance_id",
             "database_id",
@@ -167,7 +169,7 @@ LOG_SPACE_REPORT_SQL = f"""
 WITH {_LATEST}
 SELECT f.instance_id, f.database_id, f.file_id, d.name AS database_name, d.log_size_mb, d.log_used_pct,
        d.log_reuse_wait_desc, d.recovery_model_desc, f.physical_name
-FROM lf f JOIN ld d ON d.instance_id = f.instance_id AND d.captured_at = f.captured_at AND d.database_id = f.database_id
+FROM lf f JOIN ld d ON d.instance_id = f.instance_id AND d.database_id = f.database_id
 WHERE f.type_desc = 'LOG'
 """
 
@@ -179,13 +181,13 @@ def log_occupancy(db_snapshots: DataFrame, file_snapshots: DataFrame) -> DataFra
     free_mb = F.col("volume_available_bytes") / F.lit(float(MB))
     active = F.when(
         F.col("log_size_mb").isNotNull() & (F.col("log_size_mb") != 0),
-        (F.lit(100.0) * F.col("active_log_mb") / F.col("log_size_mb")).cast("int"),
+        (F.lit(100.0) * F.col("active_log_mb") / F.col("log_size_mb")).try_cast("int"),
     )
-    drive = F.when(F.col("volume_available_bytes") != 0, (F.lit(100.0) * F.col("log_size_mb") / free_mb).cast("int"))
+    drive = F.when(F.col("volume_available_bytes") != 0, (F.lit(100.0) * F.col("log_size_mb") / free_mb).try_cast("int"))
     return (
         latest(file_snapshots)
         .filter((F.col("type_desc") == "LOG") & F.col("volume_available_bytes").isNotNull())
-        .join(dbs, ["instance_id", "captured_at", "database_id"])
+        .join(dbs, ["instance_id", "database_id"])
         .select(
             "instance_id",
             "database_id",
@@ -211,7 +213,7 @@ SELECT f.instance_id, f.database_id, f.file_id, d.name AS database_name, d.recov
             THEN CAST(trunc(100.0 * d.active_log_mb / d.log_size_mb) AS INTEGER) END AS active_pct,
        CASE WHEN f.volume_available_bytes <> 0
             THEN CAST(trunc(100.0 * d.log_size_mb / (f.volume_available_bytes / 1048576.0)) AS INTEGER) END AS drive_pct
-FROM lf f JOIN ld d ON d.instance_id = f.instance_id AND d.captured_at = f.captured_at AND d.database_id = f.database_id
+FROM lf f JOIN ld d ON d.instance_id = f.instance_id AND d.database_id = f.database_id
 WHERE f.type_desc = 'LOG' AND f.volume_available_bytes IS NOT NULL AND (d.database_id = 2 OR d.database_id > 4)
 """
 
@@ -544,13 +546,10 @@ def locate_log_records(
     db_snapshots: DataFrame,
     start_lsn=None,
     end_lsn=None,
-    max_width_rows: int = 1_000_000,
 ) -> DataFrame:
     """Numeric LSN of each record in ``[start_lsn, end_lsn]`` and the log
     backup holding it (``first_lsn <= lsn < last_lsn``; the smallest id if
-    several do).  The table of bucket widths (one row per database with log
-    backups) is broadcast when the latest catalog, which bounds it, has at
-    most ``max_width_rows`` rows."""
+    several do)."""
     recs = log_records.select(
         "instance_id", "database_id", "current_lsn", lsn_to_numeric("current_lsn").alias("lsn_numeric")
     )
@@ -586,12 +585,7 @@ def locate_log_records(
     # Malformed LSNs, and databases without log backups, match nothing; they
     # get negative buckets spread by hash so that they do not meet in one task.
     spread = -(F.pmod(F.hash("current_lsn"), F.lit(4096)) + 1).cast("long")
-    # The widths have at most one row per database of the latest catalog, so
-    # the catalog's (cheaper) row count bounds them.
-    small = catalog.count() <= max_width_rows
-    keyed = recs.join(
-        F.broadcast(widths) if small else widths, ["instance_id", "database_id"], "left"
-    ).withColumn(
+    keyed = recs.join(widths, ["instance_id", "database_id"], "left").withColumn(
         "bucket", F.coalesce(_bucket(_vlf(F.col("lsn_numeric")), F.col("width")), spread)
     )
     keys = ["instance_id", "database_id", "bucket"]

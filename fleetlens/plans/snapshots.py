@@ -18,13 +18,6 @@ def per_server(side: DataFrame) -> DataFrame:
     return F.broadcast(side)
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``side`` when it has at most ``max_rows`` rows (counted
-    first); otherwise leave the join strategy to the planner (a shuffle join,
-    with adaptive skew splitting)."""
-    return F.broadcast(side) if side.count() <= max_rows else side
-
-
 def capture_list(snapshots: DataFrame) -> DataFrame:
     """Distinct (instance_id, captured_at) of a snapshot table."""
     return snapshots.select("instance_id", "captured_at").distinct()

@@ -11,30 +11,44 @@ from pyspark.sql.types import StructType
 
 from fleetlens.plans.snapshots import latest
 from fleetlens.sources.schemas import schema_of
-from fleetlens.sources.tables import Tables
+from fleetlens.sources.tables import Tables, table_path
 
 
 def combine_captures(frames: list[DataFrame], table: str) -> DataFrame:
     """Stack captures whose layouts differ by server version.
 
-    Columns bind by name; a column an older layout lacks is NULL; every
-    column is cast to the table's declared type, and the result has the
-    declared column order."""
+    Columns bind by name; a column a layout lacks is NULL.  The result has the
+    table's declared columns, in their order and types, followed by columns
+    that only some layout has."""
     if not frames:
         raise ValueError("no captures to combine")
     schema = StructType.fromDDL(schema_of(table))
-    unknown = {c for f in frames for c in f.columns} - set(schema.fieldNames())
-    if unknown:
-        raise ValueError(f"columns not in {table}: {sorted(unknown)}")
+    others = sorted({c for f in frames for c in f.columns} - set(schema.fieldNames()))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return stacked.select(
         *[
             (F.col(f.name) if f.name in stacked.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
-        ]
+        ],
+        *others,
     )
 
 
+def combine_captures_job(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog captures of the older and of the current layout as one table."""
+    older = spark.read.parquet(table_path(root, "db_snapshots_v1"))
+    return combine_captures([older, Tables(spark, root).db_snapshots], "db_snapshots")
+
+
+COMBINE_CAPTURES_SQL = """
+SELECT instance_id, captured_at, database_id, name, source_database_id, recovery_model, recovery_model_desc,
+       state_desc, user_access_desc, log_reuse_wait_desc, page_verify_option_desc, compatibility_level, owner_sid,
+       owner_name, is_distributor, log_size_mb, log_used_pct, log_segment_count, active_log_mb, replica,
+       is_auto_shrink_on
+FROM (SELECT * FROM db_snapshots UNION ALL BY NAME SELECT * FROM db_snapshots_v1)
+"""
+
+
 SNAPSHOT_COLUMNS = [
     "instance_id", "captured_at", "database_id", "name", "state_desc", "recovery_model", "user_access_desc",
     "source_database_id",

@@ -3,7 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import health
+from fleetlens.operators import backups, capacity, health, txlog
 from fleetlens.sources import Tables, captures
 from tests.oracle import assert_same, duck, spark_rows
 
@@ -42,5 +42,18 @@ def test_combine_captures_fills_missing_columns(spark, sf001):
     assert both.count() == db.count()
     assert both.filter("instance_id = 1 AND log_segment_count IS NOT NULL").count() == 0
     assert spark_rows(both.filter("instance_id <> 1")) == spark_rows(new)
-    with pytest.raises(ValueError):
-        captures.combine_captures([db.withColumn("extra", F.lit(1))], "db_snapshots")
+    other = captures.combine_captures([old, new.withColumn("extra", F.lit(1))], "db_snapshots")
+    assert other.columns == [*db.columns, "extra"]
+    assert other.filter("extra = 1").count() == new.count()
+
+
+def test_combined_captures_match_sql(spark, sf001):
+    assert_same(captures.combine_captures_job(spark, sf001), duck(sf001), captures.COMBINE_CAPTURES_SQL)
+
+
+@pytest.mark.parametrize("report", [txlog.log_occupancy, capacity.database_free_space, backups.backup_target])
+def test_server_without_its_last_file_capture_stays(spark, sf001, report):
+    t = Tables(spark, sf001)
+    last = t.file_snapshots.filter("instance_id = 1").agg(F.max("captured_at")).first()[0]
+    files = t.file_snapshots.filter((F.col("instance_id") != 1) | (F.col("captured_at") < F.lit(last)))
+    assert report(t.db_snapshots, files).filter("instance_id = 1").count() > 0

@@ -27,13 +27,3 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck(root), sql)
-
-
-def test_locate_log_records_same_without_broadcast_widths(spark, sf001):
-    from fleetlens.sources import Tables
-    from tests.oracle import spark_rows
-
-    t = Tables(spark, sf001)
-    broadcast = x.locate_log_records(t.log_records, t.backup_history, t.db_snapshots)
-    shuffled = x.locate_log_records(t.log_records, t.backup_history, t.db_snapshots, max_width_rows=0)
-    assert spark_rows(shuffled) == spark_rows(broadcast)
