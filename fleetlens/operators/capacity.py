@@ -829,6 +829,12 @@ def suspect_page_report(suspect_pages: DataFrame, db_snapshots: DataFrame, file_
     )
 
 
+def suspect_page_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Damaged pages of every server, including those of dropped databases."""
+    t = Tables(spark, root)
+    return suspect_page_report(t.suspect_pages, t.db_snapshots, t.file_snapshots)
+
+
 # --------------------------------------------------------------------------
 # capacity_runway
 

@@ -114,6 +114,14 @@ SCHEMAS = {
         "database_transaction_type: INT, database_transaction_state: INT, "
         "log_record_count: BIGINT, log_bytes_used: BIGINT, log_bytes_reserved: BIGINT>>"
     ),
+    "suspect_pages": (
+        "instance_id BIGINT, database_id INT, file_id INT, page_id BIGINT, event_type INT, "
+        "error_count INT, last_update_date TIMESTAMP_NTZ"
+    ),
+    "function_properties": (
+        "instance_id BIGINT, database_id INT, object_id INT, name STRING, is_deterministic BOOLEAN, "
+        "is_precise BOOLEAN, is_system_verified BOOLEAN, user_data_access BOOLEAN, system_data_access BOOLEAN"
+    ),
 }
 
 

@@ -3,7 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import backups, capacity, health, txlog
+from fleetlens.operators import audit, backups, capacity, health, txlog
 from fleetlens.sources import Tables, captures
 from tests.oracle import assert_same, duck, spark_rows
 
@@ -51,6 +51,14 @@ def test_combined_captures_match_sql(spark, sf001):
     assert_same(captures.combine_captures_job(spark, sf001), duck(sf001), captures.COMBINE_CAPTURES_SQL)
 
 
+@pytest.mark.parametrize(
+    "job,table", [(capacity.suspect_page_report_job, "suspect_pages"), (audit.function_audit_job, "function_properties")]
+)
+def test_every_listed_page_and_function_is_reported(spark, sf001, job, table):
+    rows = getattr(Tables(spark, sf001), table).count()
+    assert rows > 0 and job(spark, sf001).count() == rows
+
+
 @pytest.mark.parametrize("report", [txlog.log_occupancy, capacity.database_free_space, backups.backup_target])
 def test_server_without_its_last_file_capture_stays(spark, sf001, report):
     t = Tables(spark, sf001)
