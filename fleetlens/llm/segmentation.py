@@ -73,7 +73,7 @@ class Pieces:
         edges = sorted((node << 21 | c, child) for (node, c), child in children.items())
         self.edges, self.child = (np.array(x) for x in zip(*edges))
         rank = np.arange(1, size + 1)
-        self.weight = -SMOOTHING * np.log(rank)
+        self.weight = (-SMOOTHING * np.log(rank)).astype(np.float32)
 
     def step(self, node: np.ndarray, char: np.ndarray) -> np.ndarray:
         """The child of each node, -1 where there is none."""
@@ -101,22 +101,22 @@ class Lattice:
             found.append((active[done], depth, pieces.ids[node[done]]))
             on = left[active] > depth
             active, node = active[on], node[on]
-        self.ids = np.full((len(chars), max(depth, 1)), -1)
+        self.ids = np.full((len(chars), max(depth, 1)), -1, dtype=np.int32)
         for at, length, ids in found:
             self.ids[at, length - 1] = ids
-        weight = np.where(self.ids >= 0, pieces.weight[self.ids], -np.inf)
+        weight = np.where(self.ids >= 0, pieces.weight[self.ids], np.float32(-np.inf))
         # A character that is no piece is spelled in bytes, marked by -2 minus the character.
         spelled = self.ids[:, 0] < 0
         self.ids[spelled, 0] = -2 - chars[spelled]
         weight[spelled, 0] = pieces.weight[-1]
         # Total weight from each place to the end of its word, last places first.
-        total = np.zeros(len(chars) + 1)
+        total = np.zeros(len(chars) + 1, dtype=np.float32)
         order = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
         for a, b in zip(bounds[:-1], bounds[1:]):
             at = order[a:b]
             reach = min(weight.shape[1], int(left[at[0]]))
-            after = np.stack([total[at + d] if d < left[at[0]] else np.zeros(len(at)) for d in range(1, reach + 1)], 1)
+            after = np.stack([total[at + d] if d < left[at[0]] else np.zeros(len(at), np.float32) for d in range(1, reach + 1)], 1)
             weight[at, :reach] += after
             top = weight[at, :reach].max(axis=1)
             total[at] = top + np.log(np.exp(weight[at, :reach] - top[:, None]).sum(axis=1))
