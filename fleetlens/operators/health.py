@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.backups import BACKUP_COMPLIANCE_SQL, backup_compliance
 from fleetlens.plans.snapshots import latest, server_now, per_server
 from fleetlens.sources import Tables
-from fleetlens.sources.sinks import overwrite_partitions, read_stored, table_location
+from fleetlens.sources.sinks import in_partitions_of, read_stored, replace_rows, table_location
 
 # A log fuller than this (percent) needs attention.
 LOG_USED_LIMIT = 80
@@ -57,12 +57,16 @@ def database_health_scorecard(
 
 
 def write_scorecard(spark: SparkSession, scorecard: DataFrame, now: DataFrame, path: str) -> DataFrame:
-    """Store the scorecard partitioned by report date (the date of each
-    server's ``as_of``); a rerun replaces that day's report."""
-    dated = scorecard.join(per_server(now.select("instance_id", F.to_date("as_of").alias("report_date"))),
-                           "instance_id")
-    overwrite_partitions(dated, path, ["report_date"])
-    return read_stored(spark, path, dated.schema).drop("report_date").select(*scorecard.columns)
+    """Store the scorecard by report date (the date of each server's
+    ``as_of``) and return it as stored.
+
+    A rerun replaces the report of each server it covers on that server's
+    date; other servers' and other days' reports stay."""
+    dates = per_server(now.select("instance_id", F.to_date("as_of").alias("report_date")))
+    dated = scorecard.join(dates, "instance_id")
+    replace_rows(spark, dated, path, ["instance_id", "report_date"], ["report_date"])
+    stored = read_stored(spark, path, dated.schema).filter(in_partitions_of(dates, ["report_date"]))
+    return stored.join(dates, ["instance_id", "report_date"], "left_semi").select(*scorecard.columns)
 
 
 def database_health_scorecard_job(spark: SparkSession, root: str) -> DataFrame:

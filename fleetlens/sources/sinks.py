@@ -1,10 +1,11 @@
 """Durable tables: partitioned Parquet written so that reruns are safe.
 
-A load either replaces whole partitions (``overwrite_partitions``) or merges
-rows by key into the partitions it touches (``merge_by_key``).  A merge reads
-only the touched partitions, cuts lineage with ``checkpoint()`` (to the
-folder named by ``spark.checkpoint.dir``) and then overwrites exactly those
-partitions, so loading the same rows again leaves the table unchanged.
+A load replaces rows by key in the partitions it touches and leaves all
+others alone, so loading the same rows again leaves the table unchanged.
+Only the touched partitions are read: their values are looked up first and
+reach the scan of the stored table as literals.  Spark writes the new files
+of a dynamic overwrite aside and swaps them in when the job has ended, so a
+load may read the partitions that it replaces.
 """
 
 from __future__ import annotations
@@ -12,17 +13,23 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from fleetlens.session import shared_dir
 
+_TABLES_CONF = "spark.fleetlens.tables.dir"
+
 
 def table_location(spark: SparkSession, name: str, source: str) -> str:
     """Folder of a durable table built from the tables under ``source``.
 
-    Tables live below the shared folder; the source is part of the name, so
-    loads from different sources never mix."""
+    Tables live in the folder named by ``spark.fleetlens.tables.dir``, or in
+    ``tables`` below the shared folder where it is unset; the source is part
+    of the name, so loads from different sources never mix."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tables/{name}-{tag}"
+    folder = spark.conf.get(_TABLES_CONF, None) or f"{shared_dir(spark)}/tables"
+    return f"{folder.rstrip('/')}/{name}-{tag}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -54,29 +61,43 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], reba
     write_table(df, path, partition_by, mode="overwrite", rebalance=rebalance)
 
 
-def merge_by_key(
+def in_partitions_of(rows: DataFrame, partition_by: list[str]) -> Column:
+    """Filter that keeps the table partitions to which ``rows`` belong.
+
+    The partitions' values (a few for each load) become literals, so the scan
+    of a stored table lists and reads no other partition."""
+    value = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in partition_by])
+    return value.isin([r[0] for r in rows.select(value).distinct().collect()])
+
+
+def replace_rows(
     spark: SparkSession,
     incoming: DataFrame,
     path: str,
     keys: list[str],
     partition_by: list[str],
+    rebalance: bool = True,
+    once: bool = False,
 ) -> None:
-    """Upsert ``incoming`` into the table at ``path`` by ``keys``.
+    """Put ``incoming`` in place of the stored rows that share its ``keys``
+    (NULLs equal); stored rows with other keys stay.
 
-    Incoming rows replace stored rows with the same key; stored rows of the
-    touched partitions whose key is not incoming stay.  Each key is written
-    once.  Keys must not move between partitions."""
-    incoming = incoming.dropDuplicates(keys)
+    With ``once`` each key is written once, else with all of its incoming
+    rows.  Keys must not move between partitions."""
+    new = incoming.dropDuplicates(keys) if once else incoming
     if exists(spark, path):
-        stored = spark.read.schema(incoming.schema).parquet(path).select(*incoming.columns)
-        touched = incoming.select(*partition_by).distinct()
-        kept = stored.join(touched, partition_by, "left_semi").join(incoming.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    shared_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    overwrite_partitions(merged, path, partition_by)
+        stored = read_stored(spark, path, incoming.schema).filter(in_partitions_of(incoming, partition_by))
+        replaced = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+        new = stored.join(replaced, same, "left_anti").unionByName(new)
+    overwrite_partitions(new, path, partition_by, rebalance)
+
+
+def merge_by_key(
+    spark: SparkSession, incoming: DataFrame, path: str, keys: list[str], partition_by: list[str]
+) -> None:
+    """Upsert ``incoming`` into the table at ``path``: one row per key."""
+    replace_rows(spark, incoming, path, keys, partition_by, once=True)
 
 
 def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:

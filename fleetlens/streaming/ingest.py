@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetlens.sources.schemas import schema_of
-from fleetlens.sources.sinks import exists, merge_by_key, read_stored, table_location, write_table
+from fleetlens.sources.sinks import exists, in_partitions_of, merge_by_key, read_stored, table_location, write_table
 from fleetlens.sources.tables import table_path
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -82,8 +82,7 @@ def _append_new_samples(batch: DataFrame, path: str, identity: list[str], partit
         .select(*batch.columns)
     )
     if exists(spark, path):
-        touched = first.select(partition_col).distinct()
-        stored = read_stored(spark, path, first.schema).join(touched, partition_col, "left_semi")
+        stored = read_stored(spark, path, first.schema).filter(in_partitions_of(batch, [partition_col]))
         first = first.join(stored.select(*identity), [first[k].eqNullSafe(stored[k]) for k in identity], "left_anti")
     write_table(first, path, [partition_col])
 
@@ -176,8 +175,9 @@ def upsert_batch(batch: DataFrame, path: str, keys: list[str], date_col: str) ->
     Rows are partitioned by the date of ``date_col`` (part of the key, so a
     key never moves); only the touched dates are read and rewritten, and a
     replayed batch writes the same rows again."""
-    staged = batch.withColumn(STATE_PARTITION, F.to_date(date_col))
+    staged = batch.withColumn(STATE_PARTITION, F.to_date(date_col)).persist()
     merge_by_key(batch.sparkSession, staged, path, keys, [STATE_PARTITION])
+    staged.unpersist()
 
 
 def run_keyed_stream(

@@ -8,13 +8,15 @@ the batch report's rows (minus samples later than the allowed delay).
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetlens.operators.activity import REQUEST_KEY, reduce_profile
-from fleetlens.operators.audit import DEFAULT_WATCH_LIST, _check_every, watch_filter
+from fleetlens.operators.audit import DEFAULT_WATCH_LIST, _check_every, counter_rollup, watch_filter
 from fleetlens.operators.capacity import autogrowth_events
 from fleetlens.functions import hundredths_to_decimal, round_div_hundredths
 from fleetlens.plans.snapshots import latest
@@ -94,6 +96,18 @@ def wait_summary_stream_job(spark: SparkSession, root: str) -> DataFrame:
 # counter_rollup_stream
 
 
+def with_open_windows(
+    closed: DataFrame, samples: DataFrame, watch_list=DEFAULT_WATCH_LIST, every_minutes: int = 5
+) -> DataFrame:
+    """The closed windows and those that started later, rolled up from their
+    samples only.  Windows close in order of time, so each comes from one side."""
+    last = closed.agg(F.max("bucket_start")).first()[0]
+    if last is not None:
+        start = (last + timedelta(minutes=every_minutes)).isoformat()
+        samples = samples.filter(F.col("captured_at") >= F.lit(start).cast("timestamp_ntz"))
+    return closed.unionByName(counter_rollup(samples, watch_list, every_minutes))
+
+
 def counter_rollup_stream(
     spark: SparkSession,
     samples: DataFrame,
@@ -104,7 +118,8 @@ def counter_rollup_stream(
     delay_minutes: int = 10,
 ) -> DataFrame:
     """Counter rollup emitted once per closed window (append mode); windows
-    still open when the stream stops are emitted by a later run."""
+    still open when the stream stops are emitted by a later run, and
+    ``with_open_windows`` adds them to the result until then."""
     _check_every(every_minutes)
     s = (
         watch_filter(samples, watch_list)
@@ -136,7 +151,8 @@ def counter_rollup_stream(
 
 def counter_rollup_stream_job(spark: SparkSession, root: str) -> DataFrame:
     path, ckpt = stream_paths(spark, "counter_rollup_stream", root)
-    return counter_rollup_stream(spark, read_stream(spark, root, "counter_samples"), path, ckpt)
+    closed = counter_rollup_stream(spark, read_stream(spark, root, "counter_samples"), path, ckpt)
+    return with_open_windows(closed, Tables(spark, root).counter_samples)
 
 
 # --------------------------------------------------------------------------

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audit, backups, capacity, health, txlog
+from fleetlens.plans.snapshots import server_now
 from fleetlens.sources import Tables, captures
 from tests.oracle import assert_same, duck, spark_rows
 
@@ -65,3 +66,24 @@ def test_server_without_its_last_file_capture_stays(spark, sf001, report):
     last = t.file_snapshots.filter("instance_id = 1").agg(F.max("captured_at")).first()[0]
     files = t.file_snapshots.filter((F.col("instance_id") != 1) | (F.col("captured_at") < F.lit(last)))
     assert report(t.db_snapshots, files).filter("instance_id = 1").count() > 0
+
+
+def test_scorecards_of_two_days_stay_apart(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    path = str(tmp_path / "scorecard")
+
+    def report(dbs):
+        card = health.database_health_scorecard(dbs, t.file_snapshots, t.backup_history)
+        return card, spark_rows(health.write_scorecard(spark, card, server_now(dbs), path))
+
+    last = t.db_snapshots.agg(F.max("captured_at")).first()[0]
+    today = F.lit(last.date().isoformat()).cast("date")
+    earlier = t.db_snapshots.filter(F.to_date("captured_at") < today)
+    # On the second day server 1 is still on its earlier capture.
+    later = t.db_snapshots.filter((F.col("instance_id") != 1) | (F.to_date("captured_at") < today))
+    for dbs in (earlier, later, later):
+        card, stored = report(dbs)
+        assert stored == spark_rows(card)
+    days = spark.read.parquet(path).groupBy("instance_id").agg(F.countDistinct("report_date").alias("n"))
+    assert {r.instance_id: r.n for r in days.collect()}[1] == 1
+    assert max(r.n for r in days.collect()) == 2
