@@ -22,17 +22,23 @@ WAIT_SAMPLE_KEY = ["instance_id", "captured_at", "waiting_task_address", "blocki
 PROFILE_SAMPLE_KEY = ["instance_id", "session_id", "request_start_time", "node_id", "thread_id", "captured_at"]
 REQUEST_KEY = ["instance_id", "session_id", "request_start_time"]
 
+# What the wait reports use of a sample besides its identity, and the profile report besides its thread.
+WAIT_COLUMNS = ["session_id", "request_start_time", "wait_type", "wait_duration_ms"]
+PROFILE_COLUMNS = [
+    "database_id", "physical_operator_name", "object_id", "index_id", "row_count", "elapsed_time_ms", "cpu_time_ms",
+    "logical_read_count", "first_active_time", "last_active_time",
+]
+
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def first_delivery(samples: DataFrame, identity: list[str]) -> DataFrame:
-    """One row per sample identity (NULLs equal): the earliest delivery."""
-    others = [c for c in samples.columns if c not in identity]
+def first_delivery(samples: DataFrame, identity: list[str], columns: list[str]) -> DataFrame:
+    """One row per sample identity (NULLs equal), the earliest delivery, with
+    the further ``columns`` only: others are neither read nor shuffled."""
     return (
         samples.groupBy(*identity)
-        .agg(F.min_by(F.struct(*others), F.col("received_at")).alias("_s"))
+        .agg(F.min_by(F.struct(*columns), F.col("received_at")).alias("_s"))
         .select(*identity, "_s.*")
-        .select(*samples.columns)
     )
 
 
@@ -208,6 +214,57 @@ WHERE upper(request.command) IN ('LAZY WRITER', 'CHECKPOINT') OR upper(request.c
 """
 
 
+# --------------------------------------------------------------------------
+# query_workload
+
+
+def query_workload(session_snapshots: DataFrame) -> DataFrame:
+    """Per server and query text: how many user requests ran it and what they
+    used, to find what loads the server.
+
+    A request seen in several captures counts once, with its latest counters.
+    Requests without text in that capture are left out."""
+    r = F.col("request")
+    requests = (
+        session_snapshots.filter(F.col("is_user_process") & r.isNotNull())
+        .groupBy("instance_id", "session_id", r["start_time"].alias("start_time"), r["request_id"].alias("request_id"))
+        .agg(
+            F.max(
+                F.struct("captured_at", r["total_elapsed_time"].alias("elapsed"), r["cpu_time"].alias("cpu"),
+                         r["logical_reads"].alias("logical_reads"), r["writes"].alias("writes"),
+                         r["sql_text"].alias("sql_text"))
+            ).alias("q")
+        )
+        .select("instance_id", "q.*")
+    )
+    return requests.filter(F.col("sql_text").isNotNull()).groupBy("instance_id", "sql_text").agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.sum("cpu").alias("cpu_ms"),
+        F.sum("elapsed").alias("elapsed_ms"),
+        F.max("elapsed").alias("max_elapsed_ms"),
+        F.sum("logical_reads").alias("logical_reads"),
+        F.sum("writes").alias("writes"),
+        F.max("captured_at").alias("last_seen"),
+    )
+
+
+def query_workload_job(spark: SparkSession, root: str) -> DataFrame:
+    return query_workload(Tables(spark, root).session_snapshots)
+
+
+QUERY_WORKLOAD_SQL = """
+WITH r AS (SELECT instance_id, session_id, captured_at, request AS q FROM session_snapshots
+           WHERE is_user_process AND request IS NOT NULL),
+l AS (SELECT DISTINCT ON (instance_id, session_id, q.start_time, q.request_id) * FROM r
+      ORDER BY instance_id, session_id, q.start_time, q.request_id, captured_at DESC, q.total_elapsed_time DESC NULLS LAST)
+SELECT instance_id, q.sql_text AS sql_text, count(*) AS request_count, CAST(sum(q.cpu_time) AS BIGINT) AS cpu_ms,
+       CAST(sum(q.total_elapsed_time) AS BIGINT) AS elapsed_ms, max(q.total_elapsed_time) AS max_elapsed_ms,
+       CAST(sum(q.logical_reads) AS BIGINT) AS logical_reads, CAST(sum(q.writes) AS BIGINT) AS writes,
+       max(captured_at) AS last_seen
+FROM l WHERE q.sql_text IS NOT NULL GROUP BY ALL
+"""
+
+
 # --------------------------------------------------------------------------
 # waits
 
@@ -219,7 +276,7 @@ def session_waits(wait_samples: DataFrame, session_id: int | None = None) -> Dat
     (request, execution context, waiting task, wait type), and its length is
     the longest duration sampled for it.  ``wait_time_ms`` sums the waits,
     ``waiting_tasks_count`` counts them."""
-    s = first_delivery(wait_samples, WAIT_SAMPLE_KEY)
+    s = first_delivery(wait_samples, WAIT_SAMPLE_KEY, [*WAIT_COLUMNS, "exec_context_id"])
     if session_id is not None:
         s = s.filter(F.col("session_id") == session_id)
     waits = s.groupBy(
@@ -262,7 +319,7 @@ def top_waits(wait_samples: DataFrame, top_n: int = 5) -> DataFrame:
     Waits are aggregated (with a partial step) before anything is ranked;
     the ranking and the day's total are windows over the wait types of one
     server-day, a group bounded by the number of wait types."""
-    s = first_delivery(wait_samples, WAIT_SAMPLE_KEY)
+    s = first_delivery(wait_samples, WAIT_SAMPLE_KEY, [*WAIT_COLUMNS, "exec_context_id"])
     waits = s.groupBy(
         "instance_id", "session_id", "request_start_time", "exec_context_id", "waiting_task_address", "wait_type"
     ).agg(F.max("wait_duration_ms").alias("ms"), F.to_date(F.min("captured_at")).alias("day"))
@@ -304,7 +361,7 @@ FROM r WHERE rank <= 5
 def wait_summary(wait_samples: DataFrame, session_id: int | None = None) -> DataFrame:
     """Per request and wait type: summed sampled wait duration, sample count
     and mean.  A wait seen in several polls adds each time."""
-    s = first_delivery(wait_samples, WAIT_SAMPLE_KEY)
+    s = first_delivery(wait_samples, WAIT_SAMPLE_KEY, WAIT_COLUMNS)
     if session_id is not None:
         s = s.filter(F.col("session_id") == session_id)
     return summarize_waits(s)
@@ -339,7 +396,7 @@ FROM ws GROUP BY ALL
 def wait_type_percentiles(wait_samples: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of sampled wait durations per
     server, wait type and day (rank error at most 1/``accuracy`` of a group)."""
-    s = first_delivery(wait_samples, WAIT_SAMPLE_KEY)
+    s = first_delivery(wait_samples, WAIT_SAMPLE_KEY, ["wait_type", "wait_duration_ms"])
     q = F.percentile_approx("wait_duration_ms", [0.5, 0.95], accuracy)
     return (
         s.groupBy("instance_id", "wait_type", F.to_date("captured_at").alias("day"))
@@ -405,11 +462,10 @@ def latest_per_thread(profile_samples: DataFrame) -> DataFrame:
     """The sample with the latest capture per request, plan node and thread;
     of several deliveries of that sample, the first."""
     key = [*REQUEST_KEY, "node_id", "thread_id"]
-    others = [c for c in profile_samples.columns if c not in key]
     earlier_first = F.timestamp_diff("MICROSECOND", F.col("received_at"), F.lit(_EPOCH).cast("timestamp_ntz"))
     return (
         profile_samples.groupBy(*key)
-        .agg(F.max_by(F.struct(*others), F.struct("captured_at", earlier_first)).alias("_s"))
+        .agg(F.max_by(F.struct(*PROFILE_COLUMNS), F.struct("captured_at", earlier_first)).alias("_s"))
         .select(*key, "_s.*")
     )
 

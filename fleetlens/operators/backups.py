@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import hundredths_to_decimal, idiv, name_key
-from fleetlens.plans.ranking import ordered_row_number, with_previous
+from fleetlens.plans.ranking import ordered_row_number, running_count, with_previous
 from fleetlens.plans.snapshots import distinct_backups, latest, per_server, server_now
 from fleetlens.sources import Tables
 
@@ -282,10 +282,13 @@ def backup_coverage(db_snapshots: DataFrame, backup_history: DataFrame, since=No
     backups = backups.select(
         "instance_id", "db_key", "backup_set_id", "type", "backup_start_date", "backup_finish_date"
     )
-    dbs = _catalog(db_snapshots).filter(F.col("database_id") != 2)
-    return dbs.select("instance_id", "database_id", F.col("name").alias("database_name"), "db_key").join(
-        backups, ["instance_id", "db_key"], "left"
-    ).select(
+    dbs = _catalog(db_snapshots).filter(F.col("database_id") != 2).select(
+        "instance_id", "database_id", F.col("name").alias("database_name"), "db_key"
+    )
+    # As an inner join, so that a database with very many backups can be split over tasks.
+    key = ["instance_id", "db_key"]
+    without = dbs.join(backups.select(*key), key, "left_anti")
+    return backups.join(dbs, key).unionByName(without, allowMissingColumns=True).select(
         "instance_id",
         "database_id",
         "database_name",
@@ -807,28 +810,35 @@ FROM db LEFT JOIN last ON last.instance_id = db.instance_id AND last.k = lower(r
 CHAIN_RANGE_ROWS = 4096
 
 
-def log_chain_gaps(backup_history: DataFrame) -> DataFrame:
-    """Log backups that do not start where the previous log backup of the same
-    database (by first LSN, then id) ended.
+_DATABASE = ["instance_id", "db_key"]
+_CHAIN_ORDER = ["first_lsn", "backup_set_id"]
 
-    A database's chain is split into LSN ranges of about ``CHAIN_RANGE_ROWS``
-    backups, so that one busy database is not one task."""
-    keys = ["instance_id", "db_key"]
-    logs = _keyed(backup_history).filter(F.col("type") == "L").select(
-        *keys, "backup_set_id", "first_lsn", "last_lsn", "backup_start_date"
+
+def _linked_logs(backups: DataFrame) -> DataFrame:
+    """Log backups, each beside the id and last LSN of the one before it in its database.
+
+    A database's chain is split into LSN ranges (``_range``) of about
+    ``CHAIN_RANGE_ROWS`` backups, so that one busy database is not one task."""
+    logs = backups.filter(F.col("type") == "L").select(
+        *_DATABASE, "backup_set_id", "first_lsn", "last_lsn", "backup_start_date"
     )
-    spans = logs.groupBy(*keys).agg(
+    spans = logs.groupBy(*_DATABASE).agg(
         F.min("first_lsn").alias("_lo"),
         (
             (F.max("first_lsn") - F.min("first_lsn") + 1)
             / F.ceil(F.count(F.lit(1)) / F.lit(CHAIN_RANGE_ROWS))
         ).cast("decimal(25,0)").alias("_width"),
     )
-    ranged = logs.join(spans, keys).withColumn(
+    ranged = logs.join(spans, _DATABASE).withColumn(
         "_range", F.call_function("div", F.col("first_lsn") - F.col("_lo"), F.greatest(F.col("_width"), F.lit(1)))
     )
-    linked = with_previous(ranged, keys, ["first_lsn", "backup_set_id"], ["backup_set_id", "last_lsn"], "_range")
-    return linked.filter(
+    return with_previous(ranged, _DATABASE, _CHAIN_ORDER, ["backup_set_id", "last_lsn"], "_range")
+
+
+def log_chain_gaps(backup_history: DataFrame) -> DataFrame:
+    """Log backups that do not start where the previous log backup of the same
+    database (by first LSN, then id) ended."""
+    return _linked_logs(_keyed(backup_history)).filter(
         F.col("prev_backup_set_id").isNotNull() & (F.col("first_lsn") != F.col("prev_last_lsn"))
     ).select(
         "instance_id",
@@ -856,6 +866,80 @@ FROM l WHERE prev_backup_set_id IS NOT NULL AND first_lsn <> prev_last_lsn
 """
 
 
+# --------------------------------------------------------------------------
+# recovery_windows
+
+
+def recovery_windows(backup_history: DataFrame, backup_files: DataFrame) -> DataFrame:
+    """Spans of time within which a database can be restored to any instant.
+
+    Log backups that each start where the previous one ended form a chain.  A
+    full backup fits a chain that still covers the end of the backup; the
+    window opens when the earliest such backup finished and closes at the
+    start of the chain's latest log backup.  Backups whose files are lost
+    count for neither, so they break a chain.  Chains without a fitting full
+    backup give no row."""
+    lost = backup_files.filter("is_lost").select("instance_id", "backup_set_id")
+    backups = _keyed(backup_history).join(lost, ["instance_id", "backup_set_id"], "left_anti")
+    starts = F.col("prev_backup_set_id").isNull() | (F.col("first_lsn") != F.col("prev_last_lsn"))
+    end = F.struct("first_lsn", "backup_set_id", "last_lsn")
+    chains = (
+        running_count(_linked_logs(backups), _DATABASE, _CHAIN_ORDER, starts, "_range", "chain_no")
+        .groupBy(*_DATABASE, "chain_no")
+        .agg(
+            F.min(end).alias("first"),
+            F.max(end).alias("last"),
+            F.max("backup_start_date").alias("window_end"),
+            F.count(F.lit(1)).alias("log_backup_count"),
+        )
+    )
+    fulls = backups.filter(F.col("type") == "D").select(
+        *_DATABASE, F.col("last_lsn").alias("full_lsn"), F.struct("backup_finish_date", "backup_set_id").alias("full")
+    )
+    return (
+        chains.join(fulls, _DATABASE)
+        .filter((F.col("full_lsn") >= F.col("first.first_lsn")) & (F.col("full_lsn") < F.col("last.last_lsn")))
+        .groupBy(*_DATABASE, "first", "last", "window_end", "log_backup_count")
+        .agg(F.min("full").alias("full"))
+        .filter(F.col("full.backup_finish_date") <= F.col("window_end"))
+        .select(
+            "instance_id",
+            F.col("db_key").alias("database_key"),
+            F.col("full.backup_finish_date").alias("window_start"),
+            "window_end",
+            F.col("full.backup_set_id").alias("full_backup_set_id"),
+            F.col("first.backup_set_id").alias("first_log_backup_set_id"),
+            F.col("last.backup_set_id").alias("last_log_backup_set_id"),
+            "log_backup_count",
+        )
+    )
+
+
+def recovery_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return recovery_windows(t.backup_history, t.backup_files)
+
+
+RECOVERY_WINDOWS_SQL = """
+WITH b AS (SELECT DISTINCT ON (instance_id, backup_set_id) *, lower(rtrim(database_name)) AS k FROM backup_history
+           WHERE NOT EXISTS (SELECT 1 FROM backup_files f WHERE f.is_lost AND f.instance_id = backup_history.instance_id
+                             AND f.backup_set_id = backup_history.backup_set_id)),
+l AS (SELECT *, coalesce(first_lsn <> lag(last_lsn) OVER w, true) AS starts FROM b WHERE type = 'L'
+      WINDOW w AS (PARTITION BY instance_id, k ORDER BY first_lsn, backup_set_id)),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY instance_id, k ORDER BY first_lsn, backup_set_id) AS chain_no,
+             row_number() OVER (PARTITION BY instance_id, k ORDER BY first_lsn, backup_set_id) AS pos FROM l),
+c AS (SELECT instance_id, k, chain_no, min(first_lsn) AS lo, arg_max(last_lsn, pos) AS hi,
+             max(backup_start_date) AS window_end, arg_min(backup_set_id, pos) AS first_id,
+             arg_max(backup_set_id, pos) AS last_id, count(*) AS n FROM n GROUP BY ALL)
+SELECT DISTINCT ON (c.instance_id, c.k, c.chain_no) c.instance_id, c.k AS database_key,
+       d.backup_finish_date AS window_start, c.window_end, d.backup_set_id AS full_backup_set_id,
+       c.first_id AS first_log_backup_set_id, c.last_id AS last_log_backup_set_id, c.n AS log_backup_count
+FROM c JOIN b d ON d.type = 'D' AND d.instance_id = c.instance_id AND d.k = c.k AND d.last_lsn >= c.lo AND d.last_lsn < c.hi
+WHERE d.backup_finish_date <= c.window_end
+ORDER BY c.instance_id, c.k, c.chain_no, d.backup_finish_date, d.backup_set_id
+"""
+
+
 # --------------------------------------------------------------------------
 # backup_throughput
 

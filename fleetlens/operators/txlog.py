@@ -9,13 +9,16 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import drive_letter, lsn_to_numeric, name_key, statement_slice
 from fleetlens.operators.capacity import growth_label
-from fleetlens.plans.snapshots import distinct_backups, latest
+from fleetlens.plans.snapshots import distinct_backups, latest, per_server
 from fleetlens.sources import Tables
+from fleetlens.sources.tables import table_path
 
 MB = 1048576
 
@@ -235,6 +238,135 @@ SELECT instance_id, database_id, name, log_reuse_wait_desc, recovery_model_desc
 """
 
 
+def log_reuse_history(captures: list[DataFrame]) -> DataFrame:
+    """How long each database's log has been held by the same reuse wait.
+
+    ``captures`` are catalog captures, the preferred table first: where two
+    hold the same database of the same capture, the earlier table's row
+    counts.  One row per run of consecutive captures with the same wait; a
+    capture without the database neither ends a run nor counts in it.
+    ``is_current`` marks runs that last until the server's latest capture."""
+    key = ["instance_id", "database_id"]
+    rows = reduce(DataFrame.unionByName, [
+        c.select(*key, "captured_at", F.struct(F.lit(-i).alias("rank"), "log_reuse_wait_desc").alias("s"))
+        for i, c in enumerate(captures)
+    ])
+    seen = rows.groupBy(*key, "captured_at").agg(F.max("s").alias("s"))
+    in_time = Window.partitionBy(*key).orderBy("captured_at")
+    wait = F.col("s.log_reuse_wait_desc")
+    starts = F.lag("captured_at").over(in_time).isNull() | ~wait.eqNullSafe(F.lag(wait).over(in_time))
+    runs = (
+        seen.select(*key, "captured_at", wait.alias("log_reuse_wait_desc"), starts.cast("int").alias("starts"))
+        .withColumn("run", F.sum("starts").over(in_time))
+        .groupBy(*key, "run", "log_reuse_wait_desc")
+        .agg(
+            F.min("captured_at").alias("first_seen"),
+            F.max("captured_at").alias("last_seen"),
+            F.count(F.lit(1)).alias("capture_count"),
+        )
+    )
+    last = rows.groupBy("instance_id").agg(F.max("captured_at").alias("last_capture"))
+    return runs.join(per_server(last), "instance_id").select(
+        *key,
+        "log_reuse_wait_desc",
+        "first_seen",
+        "last_seen",
+        "capture_count",
+        F.timestamp_diff("SECOND", F.col("first_seen"), F.col("last_seen")).alias("held_seconds"),
+        (F.col("last_seen") == F.col("last_capture")).alias("is_current"),
+    )
+
+
+def log_reuse_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Over the catalog captures of the current and of the older layout."""
+    return log_reuse_history([Tables(spark, root).db_snapshots, spark.read.parquet(table_path(root, "db_snapshots_v1"))])
+
+
+LOG_REUSE_HISTORY_SQL = """
+WITH a AS (SELECT instance_id, database_id, captured_at, log_reuse_wait_desc AS w, 1 AS p FROM db_snapshots
+           UNION ALL SELECT instance_id, database_id, captured_at, log_reuse_wait_desc, 0 FROM db_snapshots_v1),
+s AS (SELECT DISTINCT ON (instance_id, database_id, captured_at) * FROM a
+      ORDER BY instance_id, database_id, captured_at, p DESC, w DESC NULLS LAST),
+f AS (SELECT *, row_number() OVER o = 1 OR w IS DISTINCT FROM lag(w) OVER o AS starts FROM s
+      WINDOW o AS (PARTITION BY instance_id, database_id ORDER BY captured_at)),
+r AS (SELECT *, sum(starts::INT) OVER (PARTITION BY instance_id, database_id ORDER BY captured_at) AS run FROM f),
+g AS (SELECT instance_id, database_id, run, w, min(captured_at) AS first_seen, max(captured_at) AS last_seen,
+             count(*) AS n FROM r GROUP BY ALL),
+c AS (SELECT instance_id, max(captured_at) AS t FROM a GROUP BY ALL)
+SELECT instance_id, database_id, w AS log_reuse_wait_desc, first_seen, last_seen, n AS capture_count,
+       date_sub('second', first_seen, last_seen) AS held_seconds, last_seen = c.t AS is_current
+FROM g JOIN c USING (instance_id)
+"""
+
+
+def log_reuse_blockers(db_snapshots: DataFrame, session_snapshots: DataFrame, backup_history: DataFrame) -> DataFrame:
+    """Databases of the latest capture whose log cannot be reused, with what
+    may hold it: the oldest open transaction and its session, the last log
+    backup, and the replica's queues.  A database without any of these stays."""
+    key = ["instance_id", "database_id"]
+    begin = F.col("t.transaction_begin_time")
+    oldest = (
+        latest(session_snapshots)
+        .select("instance_id", "session_id", "login_name", "program_name", F.explode("transactions").alias("t"))
+        .filter(begin.isNotNull())
+        .groupBy("instance_id", F.col("t.database_id").alias("database_id"))
+        .agg(F.min(F.struct(begin, "t.transaction_id", "session_id", "login_name", "program_name")).alias("o"))
+        .select(*key, "o.transaction_id", "o.transaction_begin_time", "o.session_id", "o.login_name", "o.program_name")
+    )
+    backups = (
+        backup_history.filter(F.col("type") == "L")
+        .groupBy("instance_id", name_key("database_name").alias("db_key"))
+        .agg(F.max("backup_finish_date").alias("last_log_backup"))
+    )
+    return (
+        latest(db_snapshots)
+        .filter(F.col("log_reuse_wait_desc") != "NOTHING")
+        .withColumn("db_key", name_key("name"))
+        .join(oldest, key, "left")
+        .join(backups, ["instance_id", "db_key"], "left")
+        .select(
+            *key,
+            "name",
+            "log_reuse_wait_desc",
+            "log_used_pct",
+            "transaction_id",
+            "transaction_begin_time",
+            "session_id",
+            "login_name",
+            "program_name",
+            "last_log_backup",
+            "replica.synchronization_state_desc",
+            "replica.log_send_queue_size",
+            "replica.redo_queue_size",
+        )
+    )
+
+
+def log_reuse_blockers_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return log_reuse_blockers(t.db_snapshots, t.session_snapshots, t.backup_history)
+
+
+LOG_REUSE_BLOCKERS_SQL = f"""
+WITH {_LATEST},
+sc AS (SELECT instance_id, max(captured_at) AS captured_at FROM session_snapshots GROUP BY ALL),
+x AS (SELECT s.instance_id, session_id, login_name, program_name, unnest(transactions) AS t
+      FROM session_snapshots s JOIN sc USING (instance_id, captured_at)),
+o AS (SELECT DISTINCT ON (instance_id, t.database_id) *, t.database_id AS database_id FROM x
+      WHERE t.transaction_begin_time IS NOT NULL
+      ORDER BY instance_id, t.database_id, t.transaction_begin_time, t.transaction_id, session_id),
+b AS (SELECT instance_id, lower(rtrim(database_name)) AS k, max(backup_finish_date) AS last_log_backup
+      FROM backup_history WHERE type = 'L' GROUP BY ALL)
+SELECT d.instance_id, d.database_id, d.name, d.log_reuse_wait_desc, d.log_used_pct, o.t.transaction_id AS transaction_id,
+       o.t.transaction_begin_time AS transaction_begin_time, o.session_id, o.login_name, o.program_name, b.last_log_backup,
+       d.replica.synchronization_state_desc AS synchronization_state_desc,
+       d.replica.log_send_queue_size AS log_send_queue_size, d.replica.redo_queue_size AS redo_queue_size
+FROM ld d LEFT JOIN o ON o.instance_id = d.instance_id AND o.database_id = d.database_id
+          LEFT JOIN b ON b.instance_id = d.instance_id AND b.k = lower(rtrim(d.name))
+WHERE d.log_reuse_wait_desc <> 'NOTHING'
+"""
+
+
 def log_segment_audit(db_snapshots: DataFrame, max_segments: int = 1000) -> DataFrame:
     """Per database of the latest capture: log size, virtual log file
     (segment) count and mean segment size, flagged when the count exceeds

@@ -10,7 +10,7 @@ its offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -73,3 +73,27 @@ def with_previous(
             "prev_" + c, F.when(F.col("_pos") == 1, F.col("_before")[c]).otherwise(F.col("_lag_" + c))
         )
     return out.drop("_pos", "_before", *["_lag_" + c for c in carry])
+
+
+def running_count(
+    df: DataFrame, keys: list[str], order: list[str], flag: Column, bucket_col: str, out: str
+) -> DataFrame:
+    """Add ``out``: how many rows up to this one, in ``order`` within ``keys``, have ``flag`` set.
+
+    ``bucket_col`` must not decrease along ``order``.  Rows are counted within
+    each bucket; earlier buckets add their totals from a table of one row per
+    bucket."""
+    flagged = df.withColumn("_flag", flag.cast("int"))
+    earlier = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        flagged.groupBy(*keys, bucket_col)
+        .agg(F.sum("_flag").alias("_n"))
+        .select(*keys, bucket_col, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    inside = Window.partitionBy(*keys, bucket_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        flagged.withColumn("_local", F.sum("_flag").over(inside))
+        .join(offsets, [*keys, bucket_col])
+        .withColumn(out, F.col("_offset") + F.col("_local"))
+        .drop("_flag", "_local", "_offset")
+    )

@@ -114,6 +114,10 @@ SCHEMAS = {
         "database_transaction_type: INT, database_transaction_state: INT, "
         "log_record_count: BIGINT, log_bytes_used: BIGINT, log_bytes_reserved: BIGINT>>"
     ),
+    "backup_files": (
+        "backup_set_id BIGINT, instance_id BIGINT, file_id INT, logical_name STRING, physical_name STRING, "
+        "file_type STRING, file_group_name STRING, file_size BIGINT, is_lost BOOLEAN"
+    ),
     "suspect_pages": (
         "instance_id BIGINT, database_id INT, file_id INT, page_id BIGINT, event_type INT, "
         "error_count INT, last_update_date TIMESTAMP_NTZ"

@@ -45,3 +45,8 @@ def test_log_record_load_shuffles_the_records_once(spark, sf001):
 
     text = plan(log_rows_by_file(Tables(spark, sf001).log_records))
     assert text.count("Exchange") == 1
+
+
+def test_wait_reports_read_only_what_they_use(spark, sf001):
+    for job in (activity.wait_summary_job, activity.session_waits_job, activity.wait_type_percentiles_job):
+        assert "resource_description" not in plan(job(spark, sf001))

@@ -57,17 +57,9 @@ def test_wait_summary_stream_windows_match_batch_buckets(spark, sf001, tmp_path)
     assert stream == batch
 
 
-def test_counter_rollup_stream_matches_closed_windows(spark, sf001):
-    t = Tables(spark, sf001)
-    stream = {tuple(r[:4]): r for r in rollups.counter_rollup_stream_job(spark, sf001).collect()}
-    batch = {tuple(r[:4]): r for r in audit.counter_rollup(t.counter_samples).collect()}
-    assert stream
-    for k, row in stream.items():
-        assert row.sample_count == batch[k].sample_count
-        assert row.min_value == batch[k].min_value and row.max_value == batch[k].max_value
-    last = max(k[3] for k in batch)
-    open_windows = {k for k in batch if k not in stream}
-    assert all((last - k[3]).total_seconds() <= 15 * 60 for k in open_windows)
+def test_counter_rollup_stream_equals_batch(spark, sf001):
+    """Closed windows come from the stream, the last open ones from their samples."""
+    assert_same(rollups.counter_rollup_stream_job(spark, sf001), duck(sf001), audit.COUNTER_ROLLUP_SQL)
 
 
 def test_ingest_resumes_after_stop_without_gaps_or_repeats(spark, sf001, tmp_path):

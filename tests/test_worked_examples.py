@@ -413,3 +413,82 @@ def test_slow_backups_flags_outliers_per_database_and_type(spark):
     got = [(r.backup_set_id, r.backup_type, r.duration_seconds, r.mean_seconds)
            for r in backups.slow_backups(frame(spark, "backup_history", rows)).collect()]
     assert got == [(4, "Transaction Log", 600, 195.0)]
+
+
+def test_log_reuse_history_runs(spark):
+    def captures(*rows):
+        return frame(spark, "db_snapshots", [
+            db_row(d, "x", captured_at=ts(f"2026-01-0{day} 00:00:00"), log_reuse_wait_desc=w) for day, d, w in rows
+        ])
+
+    older = captures((1, 5, "NOTHING"), (2, 5, "LOG_BACKUP"), (3, 5, "NOTHING"))
+    # The third day is in both tables, the fourth lacks database 5; database 6 is gone after the first day.
+    newer = captures((1, 6, None), (3, 5, "LOG_BACKUP"), (4, 7, "NOTHING"), (5, 5, "LOG_BACKUP"))
+    got = sorted(tuple(r)[1:] for r in txlog.log_reuse_history([newer, older]).collect())
+    day = {n: ts(f"2026-01-0{n} 00:00:00") for n in range(1, 6)}
+    assert got == [
+        (5, "LOG_BACKUP", day[2], day[5], 3, 3 * 86400, True),
+        (5, "NOTHING", day[1], day[1], 1, 0, False),
+        (6, None, day[1], day[1], 1, 0, False),
+        (7, "NOTHING", day[4], day[4], 1, 0, False),
+    ]
+
+
+def test_recovery_windows_break_at_gaps_and_lost_backups(spark):
+    def log(n, start, end, name="db"):
+        return backup(n, name, "L", f"2026-01-0{n} 00:00:00", first_lsn=Decimal(start), last_lsn=Decimal(end))
+
+    bh = frame(spark, "backup_history", [
+        backup(1, "db", "D", "2026-01-01 00:00:00", last_lsn=Decimal(15)),
+        log(2, 10, 20), log(3, 20, 30, "DB "), log(3, 20, 30, "DB "),
+        # Backup 4 is lost, so a chain without a full backup starts at 5; backup 8 fits the chain of 7 but ends after it.
+        log(4, 30, 40), log(5, 40, 50), log(7, 70, 80), backup(8, "db", "D", "2026-01-08 00:00:00", last_lsn=Decimal(75)),
+    ])
+    lost = frame(spark, "backup_files", [{"instance_id": 1, "backup_set_id": 4, "file_id": 0, "is_lost": True}])
+    assert [tuple(r) for r in backups.recovery_windows(bh, lost).collect()] == [
+        (1, "db", ts("2026-01-01 00:05:00"), ts("2026-01-03 00:00:00"), 1, 2, 3, 2)
+    ]
+
+
+def test_query_workload_counts_a_request_once(spark):
+    def seen(hour, session, cpu, text="SELECT 1", user=True):
+        request = dict(request_id=0, start_time=CAP, cpu_time=cpu, total_elapsed_time=2 * (cpu or 0), sql_text=text)
+        return dict(instance_id=1, captured_at=ts(f"2026-06-30 0{hour}:00:00"), session_id=session,
+                    is_user_process=user, request=request)
+
+    rows = frame(spark, "session_snapshots", [
+        seen(7, 60, 10), seen(8, 60, 30), seen(7, 61, None), seen(7, 62, 5, None), seen(7, 9, 5, user=False),
+    ])
+    got = activity.query_workload(rows).collect()
+    assert [tuple(r) for r in got] == [(1, "SELECT 1", 2, 30, 60, 60, None, None, ts("2026-06-30 08:00:00"))]
+
+
+def test_log_reuse_blockers_names_the_oldest_transaction(spark):
+    dbs = frame(spark, "db_snapshots", [
+        db_row(5, "Sales ", log_reuse_wait_desc="ACTIVE_TRANSACTION"), db_row(6, "idle", log_reuse_wait_desc="NOTHING"),
+        db_row(7, "alone", log_reuse_wait_desc="LOG_BACKUP"), db_row(8, "unknown"),
+    ])
+
+    def session(number, *begun):
+        open_ = [dict(transaction_id=t, database_id=5, transaction_begin_time=b and ts(b)) for t, b in begun]
+        return dict(instance_id=1, captured_at=CAP, session_id=number, login_name=f"user{number}", transactions=open_)
+
+    sessions = frame(spark, "session_snapshots", [
+        session(60, (3, "2026-06-30 05:00:00"), (1, None)), session(61, (2, "2026-06-30 05:00:00")), session(62),
+    ])
+    bh = frame(spark, "backup_history", [backup(1, "SALES", "L", "2026-06-01 00:00:00")])
+    rows = {r.database_id: r for r in txlog.log_reuse_blockers(dbs, sessions, bh).collect()}
+    assert set(rows) == {5, 7}
+    assert (rows[5].transaction_id, rows[5].session_id, rows[5].login_name) == (2, 61, "user61")
+    assert rows[5].last_log_backup == ts("2026-06-01 00:05:00")
+    assert rows[7].transaction_id is None and rows[7].last_log_backup is None
+
+
+def test_replica_lag_copies_the_replica_state(spark):
+    replica = dict(group_name="ag1", replica_server_name="host2", is_local=False, is_primary_replica=False,
+                   availability_mode_desc="ASYNCHRONOUS_COMMIT", synchronization_state_desc="SYNCHRONIZING",
+                   synchronization_health_desc="HEALTHY", secondary_lag_seconds=42, log_send_queue_size=7, redo_queue_size=8)
+    dbs = frame(spark, "db_snapshots", [db_row(5, "sales", replica=replica), db_row(6, "plain")])
+    (row,) = audit.replica_lag(dbs).collect()
+    assert (row.secondary_lag_seconds, row.log_send_queue_size, row.redo_queue_size) == (42, 7, 8)
+    assert row.synchronization_health_desc == "HEALTHY"
