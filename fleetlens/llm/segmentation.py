@@ -41,12 +41,17 @@ def model_bytes(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _uniform(*parts) -> np.ndarray:
-    """Numbers in (0, 1) that depend on the given integers only."""
-    h = np.zeros(1, dtype=np.uint64)
+def _state(*parts, before: np.ndarray | None = None) -> np.ndarray:
+    """64 random bits that depend on the given integers only; more parts may follow later."""
+    h = np.zeros(1, dtype=np.uint64) if before is None else before
     for part in parts:
         h = mix((np.asarray(part).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)) ^ h)
-    return ((h >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
+    return h
+
+
+def _uniform(*parts, before: np.ndarray | None = None) -> np.ndarray:
+    """Numbers in (0, 1) that depend on the given integers only."""
+    return ((_state(*parts, before=before) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53
 
 
 class Pieces:
@@ -129,9 +134,10 @@ class Lattice:
         at, end = self.starts[word], self.ends[word]
         score, mark = np.zeros(len(word)), np.zeros(len(word), dtype=np.uint64)
         on, steps, step = np.arange(len(word)), [], 0
+        state = _state(seed, place, turn)
         while len(on):
             here = at[on]
-            u = _uniform(seed[on], place[on], turn, step) * self.upto[here, -1]
+            u = _uniform(step, before=state[on]) * self.upto[here, -1]
             pick = (self.upto[here] < u[:, None]).sum(axis=1)
             score[on] += np.log(self.chance[here, pick])
             steps.append((on, np.full(len(on), step), self.ids[here, pick]))
@@ -178,8 +184,10 @@ def sample_texts(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: int) ->
     turns = [lattice.draw(word, seed, place, turn) for turn in range(k)]
     ordered = []
     for _, _, (index, step, ids) in turns:
-        order = np.lexsort((step, index))
-        ordered.append((ids[order], np.searchsorted(index[order], np.arange(len(word) + 1))))
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(index, minlength=len(word)))])
+        in_order = np.empty_like(ids)
+        in_order[offsets[index] + step] = ids
+        ordered.append((in_order, offsets))
 
     for text, (a, b) in enumerate(zip(starts, ends)):
         top = float(-np.log(-np.log(_uniform(seeds[text], 1 << 40)[0])))
