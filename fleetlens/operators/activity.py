@@ -32,13 +32,16 @@ PROFILE_COLUMNS = [
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def first_delivery(samples: DataFrame, identity: list[str], columns: list[str]) -> DataFrame:
-    """One row per sample identity (NULLs equal), the earliest delivery, with
-    the further ``columns`` only: others are neither read nor shuffled."""
+def first_delivery(samples: DataFrame, identity: list[str], columns: list[str] | None = None) -> DataFrame:
+    """One row per sample identity (NULLs equal), the earliest delivery.
+
+    With ``columns`` only the identity and these are read and shuffled."""
+    others = [c for c in (columns or samples.columns) if c not in identity]
     return (
         samples.groupBy(*identity)
-        .agg(F.min_by(F.struct(*columns), F.col("received_at")).alias("_s"))
+        .agg(F.min_by(F.struct(*others), F.col("received_at")).alias("_s"))
         .select(*identity, "_s.*")
+        .select(*[c for c in samples.columns if c in (*identity, *others)])
     )
 
 
