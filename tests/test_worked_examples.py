@@ -492,3 +492,17 @@ def test_replica_lag_copies_the_replica_state(spark):
     (row,) = audit.replica_lag(dbs).collect()
     assert (row.secondary_lag_seconds, row.log_send_queue_size, row.redo_queue_size) == (42, 7, 8)
     assert row.synchronization_health_desc == "HEALTHY"
+
+
+def test_io_latency_delta_after_a_restart_and_a_missing_measurement(spark):
+    counters = ["num_of_reads", "num_of_writes", "io_stall_read_ms", "io_stall_write_ms"]
+    captures = [(100, 10, 1000, 50), (150, 10, 1100, 50), (20, 5, 40, 15), (None,) * 4, (30, 6, 50, 20)]
+    files = frame(spark, "file_snapshots", [
+        dict(zip(counters, values), instance_id=1, database_id=5, file_id=1, captured_at=ts(f"2026-06-0{day} 00:00:00"))
+        for day, values in enumerate(captures, 1)
+    ])
+    rows = sorted(capacity.io_latency_delta(files).collect(), key=lambda r: r.to_capture)
+    assert [tuple(r)[5:] for r in rows] == [
+        (50, 0, 100, 0, 2.0, None, False),
+        (20, 5, 40, 15, 2.0, 3.0, True),
+    ]
