@@ -36,9 +36,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_KEYWORD = r"(?i:key|secret|token|password|passwd|pwd)[ ]?[:=]"
 _PROPOSALS = {
     "secret": re.compile(
-        r"""(?i:key|secret|token|password|passwd|pwd)[ ]?[:=][ ]?["']?([^\s"',;]{5,199}[^\s"',;.])|(?<![\w-])([\w-]{16,200})(?![\w-])"""
+        _KEYWORD + r"""[ ]?["']?([^\s"',;]{5,199}[^\s"',;.])|(?<![\w-])([\w-]{16,200})(?![\w-])"""
     ),
     "account": re.compile(r"(?<!\w)([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
     "number": re.compile(r"(?<![\w.+-])(\(?[0-9][0-9 ().-]{5,18}[0-9])(?![\w-])"),
@@ -48,6 +49,7 @@ _CONTEXT = [
     for p in (
         r"phone|tel|call|mobile|fax|contact",
         r"key|secret|token|passw|pwd|credential",
+        r"passw|pwd",
         r"iban|account|bank|transfer",
         r"\bssn\b|social|passport|\bid\b|licen[cs]e no|insurance",
         r"order|invoice|ticket|item|page|isbn|version|part no|total|price",
@@ -89,17 +91,18 @@ def base_spans(text: str) -> dict[str, list[tuple[int, int]]]:
 
 
 def proposals(text: str) -> list[tuple[str, int, int]]:
-    """Spans that may be other personal data; they may overlap."""
+    """Spans that may be other personal data; they may overlap.  Without a
+    keyword before it, a span must hold a digit."""
     return [
         (kind, *m.span(m.lastindex)) for kind, pattern in _PROPOSALS.items() for m in pattern.finditer(text)
-        if any(c.isdigit() for c in m[m.lastindex])
+        if (kind == "secret" and m.lastindex == 1) or any(c.isdigit() for c in m[m.lastindex])
     ]
 
 
 def _features(text: str, kind: str, start: int, end: int) -> list[float]:
     span, before = text[start:end], text[max(0, start - 40) : start]
     digits = sum(c.isdigit() for c in span)
-    groups = re.findall("[0-9]+", span)
+    groups = re.findall("[0-9]+", span) or [""]
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(span, span[1:]))
     return [
         *(float(kind == k) for k in ADDED_KINDS),
@@ -113,6 +116,8 @@ def _features(text: str, kind: str, start: int, end: int) -> list[float]:
         len(groups[0]),
         len(groups[-1]),
         *(span.count(c) for c in " -.()"),
+        sum(not c.isalnum() for c in span),
+        sum(a.islower() and b.isupper() for a, b in zip(span, span[1:])),
         float(before.rstrip(" \"'")[-1:] in ("=", ":")),
         *(float(bool(p.search(before))) for p in _CONTEXT),
     ]
@@ -125,6 +130,8 @@ def _examples(n: int) -> list[tuple[str, str, str, int]]:
     mixed = lambda k, of="abcdef0123456789": "".join(draw.choices(of, k=k))
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     alphabet = letters + letters.lower() + "0123456789"
+    word = lambda: draw.choice("correct horse battery staple river window orange silent summer market yellow garden simple".split())
+    phrase = lambda: draw.choice("-_.!").join(word() for _ in range(draw.randint(2, 5)))
     personal = [
         lambda: (draw.choice(["call ", "phone: ", "tel. ", "mobile "]), f"({digits(3)}) {digits(3)}-{digits(4)}"),
         lambda: (draw.choice(["call ", "contact ", "fax "]), f"0{digits(2)} {digits(4)} {digits(4)}"),
@@ -133,6 +140,9 @@ def _examples(n: int) -> list[tuple[str, str, str, int]]:
         lambda: (draw.choice(["api_key = \"", "token: ", "secret=", "key="]), mixed(draw.randint(20, 40))),
         lambda: (draw.choice(["password=", "pwd: ", "password = "]), mixed(draw.randint(8, 20), alphabet) + digits(1)),
         lambda: (draw.choice(["", "the ", "key "]), "AKIA" + mixed(16, letters + "0123456789")),
+        lambda: (draw.choice(["password: ", "password=", "pwd=", "passwd: ", "secret: "]), phrase()),
+        lambda: (draw.choice(["password: ", "password=", "pwd: "]), draw.choice([word() + word(), mixed(draw.randint(8, 20), alphabet[:52])])),
+        lambda: (draw.choice(["api_key = \"", "token: ", "secret=", "key="]), mixed(draw.randint(16, 40), draw.choice([alphabet[:52], letters, letters.lower()]))),
     ]
     harmless = [
         lambda: (draw.choice(["on ", "since ", "date "]), f"20{digits(2)}-0{draw.randint(1, 9)}-{draw.randint(10, 28)}"),
@@ -143,6 +153,8 @@ def _examples(n: int) -> list[tuple[str, str, str, int]]:
         lambda: (draw.choice(["commit ", "sha ", "file "]), mixed(40)),
         lambda: (draw.choice(["", "the ", "see file "]), f"chapter-{digits(2)}-section-{digits(2)}"),
         lambda: (draw.choice(["", "the ", "and "]), f"{digits(4)} {digits(4)}"),
+        lambda: (draw.choice(["the key: ", "key: ", "token: ", "secret: "]), draw.choice("practice patience understanding everything consistency listen always".split())),
+        lambda: (draw.choice(["key=", "key = ", "token="]), draw.choice("lambda itemgetter str.lower column_name default_value sorted_items".split())),
     ]
     made = []
     for i in range(n):
@@ -182,7 +194,7 @@ def scanner(spark: SparkSession, redact: bool = True) -> Callable[[Column], Colu
     ``kind:start:end`` in code points (end exclusive), and the ``redacted``
     text with every span replaced by its kind in brackets.  Null is empty."""
     trees, limits = trained(spark)
-    may_hold = re.compile("[0-9@]")
+    may_hold = re.compile("[0-9@]|" + _KEYWORD)
 
     def scan(text: str | None) -> tuple[list[str], list[str], str | None]:
         text = text or ""

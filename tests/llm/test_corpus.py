@@ -133,6 +133,14 @@ def test_personal_data(spark):
     assert clean[1].startswith("Mail to [email] or [phone], from [ip] or 10.0.0.999. Card [card]") and "[secret]" in clean[1]
 
 
+def test_secrets_without_digits(spark):
+    # Made-up secrets for the test.
+    secrets = ["password: correct-horse-battery", "pwd=QwmZrTxuLpo", "api_key = \"kdUwqPzmXcnRbtYeoLsa"]
+    table = spark.createDataFrame([(s,) for s in [*secrets, "The key: understanding"]], "text string")
+    clean = [r.text for r in personal_data.redact_documents(table).collect()]
+    assert clean == ["password: [secret]", "pwd=[secret]", "api_key = \"[secret]", "The key: understanding"]
+
+
 def test_licenses(docs, spark):
     table = spark.createDataFrame(
         [("Licensed under the Apache License, Version 2.0.\nText. All rights reserved.",), ("licensed taxi",), (None,)], "text string"
