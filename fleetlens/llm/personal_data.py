@@ -39,7 +39,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _KEYWORD = r"(?i:key|secret|token|password|passwd|pwd)[ ]?[:=]"
 _PROPOSALS = {
     "secret": re.compile(
-        _KEYWORD + r"""[ ]?["']?([^\s"',;]{5,199}[^\s"',;.])|(?<![\w-])([\w-]{16,200})(?![\w-])"""
+        _KEYWORD + r"""[ ]?["']?([^\s"',;]{5,}[^\s"',;.])|(?<![\w-])([\w-]{16,}+)"""
     ),
     "account": re.compile(r"(?<!\w)([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
     "number": re.compile(r"(?<![\w.+-])(\(?[0-9][0-9 ().-]{5,18}[0-9])(?![\w-])"),
@@ -140,6 +140,7 @@ def _examples(n: int) -> list[tuple[str, str, str, int]]:
         lambda: (draw.choice(["api_key = \"", "token: ", "secret=", "key="]), mixed(draw.randint(20, 40))),
         lambda: (draw.choice(["password=", "pwd: ", "password = "]), mixed(draw.randint(8, 20), alphabet) + digits(1)),
         lambda: (draw.choice(["", "the ", "key "]), "AKIA" + mixed(16, letters + "0123456789")),
+        lambda: (draw.choice(["token: ", "secret=", "api_key = \"", "", "the "]), mixed(draw.randint(200, 2000), alphabet + "-_")),
         lambda: (draw.choice(["password: ", "password=", "pwd=", "passwd: ", "secret: "]), phrase()),
         lambda: (draw.choice(["password: ", "password=", "pwd: "]), draw.choice([word() + word(), mixed(draw.randint(8, 20), alphabet[:52])])),
         lambda: (draw.choice(["api_key = \"", "token: ", "secret=", "key="]), mixed(draw.randint(16, 40), draw.choice([alphabet[:52], letters, letters.lower()]))),
@@ -150,7 +151,7 @@ def _examples(n: int) -> list[tuple[str, str, str, int]]:
         lambda: (draw.choice(["isbn ", "page "]), f"978-{digits(1)}-{digits(4)}-{digits(4)}-{digits(1)}"),
         lambda: (draw.choice(["version ", "build "]), f"{digits(2)}.{digits(2)}.{digits(4)}"),
         lambda: (draw.choice(["total ", "price ", "in the year "]), f"{digits(4)} {digits(3)}.{digits(2)}"),
-        lambda: (draw.choice(["commit ", "sha ", "file "]), mixed(40)),
+        lambda: (draw.choice(["commit ", "sha ", "file "]), mixed(draw.choice([40, 40, 64, 128]))),
         lambda: (draw.choice(["", "the ", "see file "]), f"chapter-{digits(2)}-section-{digits(2)}"),
         lambda: (draw.choice(["", "the ", "and "]), f"{digits(4)} {digits(4)}"),
         lambda: (draw.choice(["the key: ", "key: ", "token: ", "secret: "]), draw.choice("practice patience understanding everything consistency listen always".split())),

@@ -141,6 +141,13 @@ def test_secrets_without_digits(spark):
     assert clean == ["password: [secret]", "pwd=[secret]", "api_key = \"[secret]", "The key: understanding"]
 
 
+def test_long_secrets(spark):
+    # Made-up tokens for the test.
+    token = "".join(np.random.default_rng(5).choice(list("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"), 3000))
+    table = spark.createDataFrame([(f"token: {token[:600]} end",), (f"see {token} there",)], "text string")
+    assert [r.text for r in personal_data.redact_documents(table).collect()] == ["token: [secret] end", "see [secret] there"]
+
+
 def test_licenses(docs, spark):
     table = spark.createDataFrame(
         [("Licensed under the Apache License, Version 2.0.\nText. All rights reserved.",), ("licensed taxi",), (None,)], "text string"
