@@ -1,7 +1,8 @@
 """Licence statements in texts, recognised sentence by sentence.
 
-Each sentence, freed of case, punctuation and spacing, is looked up among known
-licence sentences.  The order of the sentences found is then compared with
+Texts are freed of case, punctuation and spacing and searched for known licence
+sentences.  These start and end where a sentence or a line does, and may wrap
+over lines.  The order of the sentences found is then compared with
 ordered rules: the first rule of a licence family that fits names the licence.
 """
 
@@ -54,9 +55,13 @@ RULES = [
     ("All rights reserved", "reserved", ["reserved"]),
 ]
 
-# Every known sentence has one of these words in it.
+# Every licence text has one of these words in it.
 _MARKERS = ("licens", "permission", "redistribut", "copyright", "warrant", "rights reserved")
 
+_END = "\x01"
+_WRAPPED = "|".join(SENTENCES.values()).replace(" ", r"[ \n]+")
+_KNOWN = rf"(?:^|[\n{_END}]) ?({_WRAPPED})(?= ?(?:[\n{_END}]|$))"
+
 
 def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``row`` (all columns of ``docs``), ``sentences`` (ids of the licence
@@ -67,15 +72,12 @@ def find_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for marker in _MARKERS:
         marked = marked | F.contains(F.col("body"), F.lit(marker))
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    sentences = F.filter(
-        F.transform(
-            F.filter(
-                F.split("body", r"(?<=[.!?:;])\s+|\n\s*\n"),
-                lambda s: F.rlike(s, F.lit("|".join(_MARKERS))),
-            ),
-            lambda s: F.try_element_at(known, F.trim(F.regexp_replace(s, "[^a-z0-9]+", " "))),
-        ),
-        lambda s: s.isNotNull(),
+    # Only words, single spaces, line ends and sentence ends are left.
+    plain = F.regexp_replace("body", r"(?<=[.!?:;])\s+|\n\s*\n", _END)
+    plain = F.regexp_replace(plain, f"[^a-z0-9\n{_END}]+", " ")
+    sentences = F.transform(
+        F.regexp_extract_all(plain, F.lit(_KNOWN), F.lit(1)),
+        lambda s: F.element_at(known, F.regexp_replace(s, "[^a-z0-9]+", " ")),
     )
     found = docs.select(F.struct("*").alias("row"), text.alias("body")).select(
         "row", F.when(marked, sentences).otherwise(F.array().cast("array<string>")).alias("sentences")

@@ -155,6 +155,17 @@ def test_licenses(docs, spark):
     assert [r.licenses for r in licenses.find_licenses(table).collect()] == [["Apache-2.0", "All rights reserved"], [], []]
 
 
+def test_licenses_beside_unfinished_lines(spark):
+    texts = [
+        "name | size\nReleased under the MIT License.\nmore",
+        "# Tool\n# Licensed under the Apache License,\n# Version 2.0\nimport x",
+        "A heading\nAll rights reserved\nLicensed under CC BY 4.0\nand so on",
+        "not all rights reserved",
+    ]
+    found = licenses.find_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [r.licenses for r in found] == [["MIT"], ["Apache-2.0"], ["CC-BY-4.0", "All rights reserved"], []]
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = spark.range(4000).select("id", F.pmod(F.col("id"), F.lit(3)).alias("h"), (F.col("id") % 97 + 16).alias("size"))
     rows = rows.withColumn("h", F.when(F.col("h") == 0, 5).otherwise(F.xxhash64("id")))
