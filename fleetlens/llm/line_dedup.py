@@ -1,62 +1,141 @@
-"""Passages that repeat across documents, found by three-line windows.
+"""Passages that repeat across documents, found by windows of lines and of words.
 
-Every run of three consecutive lines is hashed.  Where a window occurs more
-than once in the corpus, its first occurrence stays and the lines that the
-later ones cover are removed; overlapping windows add up, so that a repeated
-passage of any length goes as a whole.
+Every run of three consecutive lines is hashed, and so are runs of 30 words that
+start at places chosen by the words around them, at least one in every 20.  Any
+passage of over 50 words thus shares a window with its copies, however it is cut
+into lines.  Where a window occurs more than once in the corpus, its first
+occurrence stays and what the later ones cover is removed; overlapping windows
+add up, so that repeated lines of any length go as a whole.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.shingles import mix
 from fleetlens.llm.storage import documents
 
 WINDOW = 3
+WORDS = 30
+EVERY = 20
+
+_FACTORS = np.random.default_rng(7).integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PART = 256
+
+
+def _hashes(items: list[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array(items, dtype=object)) if items else np.empty(0, np.uint64)
+
+
+def _runs(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the runs of ``length`` items at ``starts``."""
+    return mix((hashes[starts[:, None] + np.arange(length)] * _FACTORS[:length]).sum(axis=1, dtype=np.uint64))
+
+
+def windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per text, the hashes of its windows and the first word and the word after the last of each."""
+    split = [[(line.strip(), line.split()) for line in text.split("\n") if line.strip()] for text in texts]
+    all_lines = _hashes([line for lines in split for line, _ in lines])
+    all_words = _hashes([word for lines in split for _, words in lines for word in words])
+    line_at = word_at = 0
+    for lines in split:
+        ends = np.cumsum([len(words) for _, words in lines], dtype=np.int64)
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
+        n = int(ends[-1]) if len(ends) else 0
+        line, word = all_lines[line_at : line_at + len(lines)], all_words[word_at : word_at + n]
+        line_at, word_at = line_at + len(lines), word_at + n
+        first = np.arange(max(len(lines) - WINDOW + 1, 0))
+        places = n - WORDS + 1
+        chosen = [starts[starts < places], ends[ends >= WORDS] - WORDS]
+        if places >= EVERY:
+            # The smallest hash of every EVERY neighbours: copies choose the same places.
+            near = np.lib.stride_tricks.sliding_window_view(word[:places], EVERY)
+            chosen.append(near.argmin(axis=1) + np.arange(len(near)))
+        at = np.unique(np.concatenate(chosen))
+        yield (
+            np.concatenate([_runs(line, first, WINDOW), _runs(word, at, WORDS)]).view(np.int64),
+            np.concatenate([starts[first], at]),
+            np.concatenate([ends[first + WINDOW - 1], at + WORDS]),
+        )
+
+
+def without(text: str, spans: list[dict]) -> tuple[list[int], str]:
+    """The places of lines that ``spans`` of words cover, and the text without these words."""
+    gone = np.zeros(len(text.split()) + 1, dtype=bool)
+    for span in spans:
+        gone[span["start"] : span["end"]] = True
+    removed, kept, at = [], [], 0
+    for place, line in enumerate(text.split("\n")):
+        words = re.findall(r"\s*\S+", line)
+        drop = gone[at : at + len(words)]
+        at += len(words)
+        if len(words) and drop.all():
+            removed.append(place)
+        else:
+            kept.append("".join(w for w, d in zip(words, drop) if not d).lstrip() if drop.any() else line)
+    return removed, "\n".join(kept)
+
+
+_FOUND = pa.list_(pa.struct({"hash": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
+_CLEAN = pa.struct({"removed": pa.list_(pa.int32()), "clean": pa.string()})
+
+
+def _find(texts: pa.Array) -> pa.Array:
+    parts = [pa.array([], _FOUND)]
+    for i in range(0, len(texts), _PART):
+        hashes, starts, ends = zip(*windows(texts.slice(i, _PART).to_pylist()))
+        offsets = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
+        columns = [np.concatenate(hashes), np.concatenate(starts).astype(np.int32), np.concatenate(ends).astype(np.int32)]
+        found = pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(_FOUND.value_type))
+        parts.append(pa.ListArray.from_arrays(pa.array(offsets), found, type=_FOUND))
+    return pa.concat_arrays(parts)
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    rows = (without(t.as_py(), s.as_py()) if s.is_valid else None for t, s in zip(texts, spans))
+    return pa.array([r and dict(zip(("removed", "clean"), r)) for r in rows], _CLEAN)
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``row`` (all its columns), ``n_lines``,
-    ``removed`` (places of the removed lines, from 0) and ``clean`` (the text
-    without them).
+    ``removed`` (places of the lines removed as a whole, from 0) and ``clean``
+    (the text without the repeated passages).
 
     The first occurrence is that with the smallest id, then place.  Blank
-    lines are not part of windows and stay.  Texts with fewer than three
-    lines and null texts stay as they are.  Rows that repeat both id and text
-    are one document to this operator and are treated alike.
+    lines are not part of windows and stay.  Repeats of under three lines and
+    under 30 words stay; of a repeat that starts or ends within a line, up to
+    19 words may stay at that end.  Rows that repeat both id and text are one
+    document to this operator and are treated alike.
     """
-    lines = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")
-    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), lines.alias("lines")).withColumn(
-        "row_key", F.xxhash64("id", "lines")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    find = F.arrow_udf(_find, "array<struct<hash: long, start: int, end: int>>")
+    cut = F.arrow_udf(_cut, "removed array<int>, clean string")
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text.alias("body")).withColumn(
+        "row_key", F.xxhash64("id", "body")
     )
-    written = "filter(transform(lines, (l, i) -> struct(trim(l) AS line, i AS place)), l -> l.line != '')"
-    windows = (
-        keyed.select("id", "row_key", F.expr(written).alias("w"))
-        .select(
-            "id",
-            "row_key",
-            F.explode(
-                F.expr(f"""transform(slice(w, 1, greatest(size(w) - {WINDOW - 1}, 0)), (l, i) -> struct(
-                    xxhash64(l.line, w[i + 1].line, w[i + 2].line) AS hash,
-                    array(l.place, w[i + 1].place, w[i + 2].place) AS places))""")
-            ).alias("window"),
-        )
-        .select("id", "row_key", "window.hash", "window.places")
-    )
-    place = F.struct(F.isnull("id").alias("no_id"), "id", "row_key", F.col("places")[0].alias("place"))
+    found = keyed.select("id", "row_key", F.explode(find("body")).alias("window")).select("id", "row_key", "window.*")
+    place = F.struct(F.isnull("id").alias("no_id"), "id", "row_key", F.col("start").alias("place"))
     repeated = (
-        windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n")
+        found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n")
     )
-    later = windows.join(repeated, "hash").filter(place != F.col("first"))
-    covered = later.select("row_key", F.explode("places").alias("place")).distinct()
-    covered = covered.groupBy("row_key").agg(F.sort_array(F.collect_list("place")).alias("removed"))
-    removed = F.coalesce("removed", F.array().cast("array<int>"))
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])")
+    later = found.join(repeated, "hash").filter(place != F.col("first"))
+    covered = later.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return (
         keyed.join(covered, "row_key", "left")
-        .withColumn("removed", removed)
-        .select("row", F.size("lines").alias("n_lines"), "removed", F.array_join(kept, "\n").alias("clean"))
+        .withColumn("cut", cut("body", "spans"))
+        .select(
+            "row",
+            F.size(F.split("body", "\n")).alias("n_lines"),
+            F.coalesce("cut.removed", F.array().cast("array<int>")).alias("removed"),
+            F.coalesce("cut.clean", "body").alias("clean"),
+        )
     )
 
 

@@ -186,6 +186,22 @@ def test_repeated_passages(spark):
     assert clean == {1: rows[0][1], 2: "n\n\nm", 3: "", 4: "a\nb"}
 
 
+def test_long_passages_within_few_lines(spark):
+    passage, short = " ".join(WORDS[:62]), " ".join(WORDS[100:110])
+    rows = [
+        (1, f"one\n{passage}"),
+        (2, f"{passage}\ntwo"),
+        (3, f"{short}\nthree"),
+        (4, f"{short}\nfour"),
+        (5, f"before {' '.join(WORDS[5:56])} after"),
+        (6, passage),
+    ]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    clean = {r.row.doc_id: r.clean for r in found}
+    assert clean[5].startswith("before ") and clean[5].endswith(" after") and len(clean.pop(5).split()) <= 23
+    assert clean == {1: rows[0][1], 2: "two", 3: rows[2][1], 4: rows[3][1], 6: ""}
+
+
 def test_grades_on_held_out_documents():
     # Made-up ratings: one word marks toxic texts, shouting marks poor ones.
     draw = np.random.default_rng(3)
