@@ -1,8 +1,8 @@
 """Licence statements in texts, recognised sentence by sentence.
 
 Texts are freed of case, punctuation and spacing and searched for known licence
-sentences.  These start and end where a sentence or a line does, and may wrap
-over lines.  The order of the sentences found is then compared with
+sentences.  These start and end where a sentence or a line does; within, they may
+wrap over lines and hold any punctuation.  The order of the sentences found is then compared with
 ordered rules: the first rule of a licence family that fits names the licence.
 """
 
@@ -59,7 +59,7 @@ RULES = [
 _MARKERS = ("licens", "permission", "redistribut", "copyright", "warrant", "rights reserved")
 
 _END = "\x01"
-_WRAPPED = "|".join(SENTENCES.values()).replace(" ", r"[ \n]+")
+_WRAPPED = "|".join(SENTENCES.values()).replace(" ", rf"[ \n{_END}]+")
 _KNOWN = rf"(?:^|[\n{_END}]) ?({_WRAPPED})(?= ?(?:[\n{_END}]|$))"
 
 

@@ -166,6 +166,73 @@ def test_licenses_beside_unfinished_lines(spark):
     assert [r.licenses for r in found] == [["MIT"], ["Apache-2.0"], ["CC-BY-4.0", "All rights reserved"], []]
 
 
+# The licences' own wording; one entry per rule, in the order of the rules.
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+MIT_CONDITION = """
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+APACHE = 'Licensed under the Apache License, Version 2.0 (the "License");\n'
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+BSD_BINARY = """
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_3 = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL_FREE = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+GPL_WARRANTY = """#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+"""
+WORDINGS = [
+    MIT_GRANT + MIT_CONDITION,
+    MIT_GRANT,
+    "Released under the MIT License.",
+    "Licensed under the MIT license.",
+    APACHE + "you may not use this file except in compliance with the License.",
+    APACHE,
+    "Licensed under the Apache License, Version 2.0.",
+    BSD_2 + BSD_BINARY + BSD_3,
+    BSD_2 + BSD_BINARY,
+    GPL_FREE + GPL_WARRANTY,
+    GPL_FREE,
+    "This work is licensed under the GNU General Public License, version 3.",
+    "Licensed under CC BY-NC 4.0.",
+    "Licensed under CC BY-SA 4.0.",
+    "Licensed under CC BY 4.0.",
+    "Copyright (c) 2020 Example. All rights reserved.",
+]
+
+
+def test_every_license_rule_fits_its_original_wording(spark):
+    table = spark.createDataFrame(list(enumerate(WORDINGS)), "rule int, text string")
+    found = {r.row.rule: r for r in licenses.find_licenses(table).collect()}
+    for i, (name, _, order) in enumerate(licenses.RULES):
+        assert (found[i].licenses, found[i].sentences) == ([name], order)
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = spark.range(4000).select("id", F.pmod(F.col("id"), F.lit(3)).alias("h"), (F.col("id") % 97 + 16).alias("size"))
     rows = rows.withColumn("h", F.when(F.col("h") == 0, 5).otherwise(F.xxhash64("id")))
