@@ -5,8 +5,8 @@ vocabulary, as in a smoothed Zipf's law.  For every text the ``k`` segmentations
 highest Gumbel-perturbed log-probabilities are found, which is sampling
 without replacement.  The search starts from the best one and then always
 opens the node with the highest bound: "the same pieces up to some word, then
-another segmentation of that word, then anything".  Words do not share pieces,
-so all words of a batch are drawn together.  All randomness comes from the
+another segmentation of that word, then anything".  Words, each with all spaces
+before it, do not share pieces, so all words of a batch are drawn together.  All randomness comes from the
 row's key, so results do not depend on how rows are batched.
 """
 
@@ -32,7 +32,8 @@ SAMPLES = 2
 SMOOTHING = 0.2
 # Other segmentations of a word count as impossible when they are less likely than this together.
 RAREST = 1e-6
-_UNITS = re.compile("▁?[^▁\n]+|▁|\n")
+# No piece spans two of these: marks stand only at the start of pieces or fill them.
+_UNITS = re.compile("▁*[^▁\n]+|▁+|\n")
 _SLICE_CHARS = 1 << 19
 
 

@@ -306,6 +306,15 @@ def test_segmentation_frequencies():
         assert abs(times / n - chance[ids]) < 0.03
 
 
+def test_segmentations_use_pieces_of_several_spaces():
+    pieces = segmentation.Pieces(segmentation.model_bytes())
+    text, n = "a\n        b  c   ", 300
+    rows = list(segmentation.sample_texts(pieces, [text] * n, np.arange(n).astype(np.uint64), 2))
+    lattice = segmentation.Lattice(pieces, ["▁" * 8 + "b"])
+    assert (lattice.ids[0, :8] >= 0).all()
+    assert any(i in ids for *_, ids in rows for i in lattice.ids[0, 1:8])
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.label_copies, near_dedup.near_copies, packing.pack_documents])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).count() == 0
