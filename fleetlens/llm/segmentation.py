@@ -251,13 +251,13 @@ def sample_segmentations(
     """``k`` distinct sampled segmentations of every text.
 
     Columns: ``id``, ``sample``, ``log_probability``, ``log_inclusion`` (log of
-    the chance to be among the ``k``) and ``ids`` (little-endian 32-bit).  A
-    null text is empty.  Rows with equal ids draw the same numbers.
+    the chance to be among the ``k``), ``ids`` (little-endian 32-bit) and
+    ``text_hash`` (Spark's ``xxhash64`` of the text).  A null text is empty.  Rows with equal ids draw the same numbers.
     """
     definition = model_bytes(model)
     source = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(id_col).alias("seed"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    )
+    ).withColumn("text_hash", F.xxhash64("text"))
     id_type = source.schema["id"].dataType.simpleString()
 
     def sampled(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -271,8 +271,9 @@ def sample_segmentations(
                 pa.array(total, pa.float64()),
                 pa.array(inclusion, pa.float64()),
                 pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),
+                part.column("text_hash").take(pa.array(text)),
             ],
-            names=["id", "sample", "log_probability", "log_inclusion", "ids"],
+            names=["id", "sample", "log_probability", "log_inclusion", "ids", "text_hash"],
         )
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,7 +287,7 @@ def sample_segmentations(
                 start = end
 
     return source.mapInArrow(
-        batches, f"id {id_type}, sample int, log_probability double, log_inclusion double, ids binary"
+        batches, f"id {id_type}, sample int, log_probability double, log_inclusion double, ids binary, text_hash long"
     )
 
 
@@ -305,12 +306,14 @@ def decoder(model: str | None = None):
 
 
 def segmentation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Two sampled segmentations of every document, as checksum and scores."""
+    """Two sampled segmentations of every document with their scores, and
+    whether decoding them gives back the text."""
     return sample_segmentations(documents(spark, root)).select(
         F.col("id").alias("doc_id"),
         "sample",
         (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
         "log_probability",
         "log_inclusion",
-        F.crc32("ids").alias("ids_crc32"),
+        "ids",
+        (F.xxhash64(decoder()("ids")) == F.col("text_hash")).alias("restored"),
     )

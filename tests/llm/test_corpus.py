@@ -296,6 +296,13 @@ def test_sampled_segmentations(docs):
     assert len(ids[11]) == 2 and len(ids[3]) == 1
 
 
+def test_segmentation_job_returns_pieces_that_restore_the_text(docs, spark, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = segmentation.segmentation_job(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == {i for i, _, _ in ODD}
+    assert all(r.restored and len(r.ids) == 4 * r.n_pieces for r in rows)
+
+
 def test_segmentation_frequencies():
     pieces, n = segmentation.Pieces(segmentation.model_bytes()), 4000
     first, chance = collections.Counter(), {}
