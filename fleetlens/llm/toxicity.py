@@ -150,10 +150,10 @@ def labelled_texts(
 
     Learning uses only texts of up to ``max_characters``; scoring takes all."""
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["doc_id"])
-    table = (
-        docs.select("doc_id", "text").filter(F.length("text") <= max_characters).join(marked, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "text").limit(max_labelled).select("text", "toxic").toArrow()
-    )
+    # At most max_labelled ids and marks, whatever the size of the tables.
+    chosen = F.broadcast(marked.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
+    texts = docs.select("doc_id", "text").filter(F.length("text") <= max_characters).join(chosen, "doc_id")
+    table = texts.select("text", "toxic").toArrow().sort_by([("text", "ascending"), ("toxic", "ascending")])
     return table["text"].to_pylist(), table["toxic"].to_numpy()
 
 
