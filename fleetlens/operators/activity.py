@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions import hms_label, job_hex_from_program, name_key, round_div_hundredths, statement_slice
 from fleetlens.functions import hundredths_to_decimal
 from fleetlens.operators.capacity import agent_jobs
-from fleetlens.plans.snapshots import latest
+from fleetlens.plans.ranking import running_max
+from fleetlens.plans.snapshots import capture_list, latest
 from fleetlens.sources import Tables
 
 WAIT_SAMPLE_KEY = ["instance_id", "captured_at", "waiting_task_address", "blocking_task_address"]
@@ -691,3 +692,75 @@ SELECT h.instance_id, h.captured_at, h.head_session_id, s.login_name AS head_log
        s.program_name AS head_program_name, s.status AS head_status, h.blocked_count, h.max_depth
 FROM h LEFT JOIN s ON s.instance_id = h.instance_id AND s.captured_at = h.captured_at AND s.session_id = h.head_session_id
 """
+
+
+# --------------------------------------------------------------------------
+# wait_context
+
+
+def wait_context(wait_samples: DataFrame, session_snapshots: DataFrame) -> DataFrame:
+    """Each wait sample with the login, host and program of the waiting session
+    and of its blocker, to see who waits for whom.
+
+    Both come from the server's latest session capture at or before the sample
+    (``context_at``).  A session missing there stays null: its id may have
+    belonged to someone else in older captures."""
+    samples = first_delivery(
+        wait_samples, WAIT_SAMPLE_KEY, ["session_id", "wait_type", "wait_duration_ms", "blocking_session_id"]
+    )
+    # The capture in force is looked up once per poll, day by day, not per sample.
+    captures = capture_list(session_snapshots).withColumn("taken", F.col("captured_at"))
+    times = capture_list(wait_samples).unionByName(captures, allowMissingColumns=True)
+    times = times.groupBy("instance_id", "captured_at").agg(F.max("taken").alias("taken"))
+    times = times.withColumn("day", F.to_date("captured_at"))
+    context = running_max(times, ["instance_id"], "captured_at", "taken", "day", "context_at")
+    sessions = session_snapshots.select(
+        "instance_id", F.col("captured_at").alias("context_at"), "session_id", "login_name", "host_name", "program_name"
+    ).dropDuplicates(["instance_id", "context_at", "session_id"])
+    blockers = sessions.select(
+        "instance_id",
+        "context_at",
+        F.col("session_id").alias("blocking_session_id"),
+        F.col("login_name").alias("blocking_login_name"),
+        F.col("program_name").alias("blocking_program_name"),
+    )
+    return (
+        samples.join(context.select("instance_id", "captured_at", "context_at"), ["instance_id", "captured_at"])
+        .join(sessions, ["instance_id", "context_at", "session_id"], "left")
+        .join(blockers, ["instance_id", "context_at", "blocking_session_id"], "left")
+        .select(
+            "instance_id",
+            "captured_at",
+            "waiting_task_address",
+            "blocking_task_address",
+            "session_id",
+            "wait_type",
+            "wait_duration_ms",
+            "context_at",
+            "login_name",
+            "host_name",
+            "program_name",
+            "blocking_session_id",
+            "blocking_login_name",
+            "blocking_program_name",
+        )
+    )
+
+
+def wait_context_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return wait_context(t.wait_samples, t.session_snapshots)
+
+
+WAIT_CONTEXT_SQL = """
+WITH w AS (SELECT DISTINCT ON (instance_id, captured_at, waiting_task_address, blocking_task_address) * FROM wait_samples
+           ORDER BY instance_id, captured_at, waiting_task_address, blocking_task_address, received_at),
+c AS (SELECT DISTINCT instance_id, captured_at AS context_at FROM session_snapshots),
+s AS (SELECT DISTINCT ON (instance_id, captured_at, session_id) * FROM session_snapshots),
+x AS (SELECT w.*, c.context_at FROM w ASOF LEFT JOIN c ON w.instance_id = c.instance_id AND w.captured_at >= c.context_at)
+SELECT x.instance_id, x.captured_at, x.waiting_task_address, x.blocking_task_address, x.session_id, x.wait_type,
+       x.wait_duration_ms, x.context_at, s.login_name, s.host_name, s.program_name, x.blocking_session_id,
+       b.login_name AS blocking_login_name, b.program_name AS blocking_program_name
+FROM x LEFT JOIN s ON s.instance_id = x.instance_id AND s.captured_at = x.context_at AND s.session_id = x.session_id
+LEFT JOIN s b ON b.instance_id = x.instance_id AND b.captured_at = x.context_at AND b.session_id = x.blocking_session_id
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import hundredths_to_decimal, idiv, name_key
-from fleetlens.plans.ranking import ordered_row_number, running_count, with_previous
+from fleetlens.plans.ranking import ordered_row_number, running_counts, with_previous
 from fleetlens.plans.snapshots import distinct_backups, latest, per_server, server_now
 from fleetlens.sources import Tables
 
@@ -56,10 +56,22 @@ def _catalog(db_snapshots: DataFrame, as_of=None) -> DataFrame:
     return latest(db_snapshots, as_of).withColumn("db_key", name_key("name"))
 
 
+_DATABASE = ["instance_id", "db_key"]
+
+
 def _keyed(backups: DataFrame) -> DataFrame:
     return distinct_backups(backups).withColumn("db_key", name_key("database_name"))
 
 
+def _lost(backup_files: DataFrame) -> DataFrame:
+    return backup_files.filter("is_lost").select("instance_id", "backup_set_id")
+
+
+def usable_backups(backup_history: DataFrame, backup_files: DataFrame) -> DataFrame:
+    """Each backup set once, with its database's ``db_key``, without those whose files are lost."""
+    return _keyed(backup_history).join(_lost(backup_files), ["instance_id", "backup_set_id"], "left_anti")
+
+
 # --------------------------------------------------------------------------
 # backup_summary
 
@@ -573,44 +585,51 @@ FROM r
 # restore_file_map
 
 
-def restore_file_map_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return restore_file_map(t.backup_history, t.file_snapshots, t.db_snapshots)
-
-
-def restore_file_map(backup_history: DataFrame, file_snapshots: DataFrame, db_snapshots: DataFrame) -> DataFrame:
-    """For each restore of a backup set, the source database's files matched
-    to the destination database's files by logical name (case-insensitive),
-    folded into one move list in the source's file id order.  Files without a
-    counterpart drop out.
-
-    The files inside a backup are taken as the source database's files in
-    each server's latest capture, and the destination's paths from the same
-    capture; names resolve to database ids through the catalog capture.
-    """
-    cat = latest(db_snapshots).select("instance_id", "captured_at", "database_id", name_key("name").alias("db_key"))
-    files = (
-        latest(file_snapshots)
-        .join(cat, ["instance_id", "captured_at", "database_id"])
-        .select("instance_id", "db_key", "file_id", "logical_name", "physical_name",
-                F.lower("logical_name").alias("lname"))
+def restore_file_map(
+    backup_history: DataFrame, backup_files: DataFrame, file_snapshots: DataFrame, db_snapshots: DataFrame
+) -> DataFrame:
+    """For each restore of a backup set, the files inside the backup matched to
+    the destination database's files by logical name (case-insensitive) and
+    folded into one move list in file id order.
+
+    File lists exist for full backups; a differential or log backup holds the
+    files of the full backup it builds on.  Files without a counterpart in the
+    destination's latest capture drop out, and so do lost backups."""
+    kept = usable_backups(backup_history, backup_files)
+    full = F.col("type") == "D"
+    bases = kept.filter(full).groupBy(*_DATABASE, F.col("first_lsn").alias("base_lsn")).agg(
+        F.max("backup_set_id").alias("base_id")
     )
     restores = (
-        distinct_backups(backup_history)
-        .select("instance_id", "backup_set_id", name_key("database_name").alias("src_key"),
-                F.explode("restores").alias("r"))
-        .select("instance_id", "backup_set_id", "src_key", "r.destination_database_name", "r.restore_date")
-        .withColumn("dst_key", name_key("destination_database_name"))
+        kept.withColumn("base_lsn", F.coalesce("differential_base_lsn", "database_backup_lsn"))
+        .select(*_DATABASE, "backup_set_id", "base_lsn", full.alias("is_full"), F.explode("restores").alias("r"))
+        .join(bases, [*_DATABASE, "base_lsn"], "left")
+        .select(
+            "instance_id",
+            "backup_set_id",
+            F.when(F.col("is_full"), F.col("backup_set_id")).otherwise(F.col("base_id")).alias("listed_id"),
+            "r.destination_database_name",
+            "r.restore_date",
+            name_key("r.destination_database_name").alias("db_key"),
+        )
+    )
+    inside = backup_files.filter("NOT is_lost").select(
+        "instance_id", F.col("backup_set_id").alias("listed_id"), "file_id", "logical_name",
+        F.lower("logical_name").alias("lname"),
+    ).distinct()
+    catalog = _catalog(db_snapshots).select("instance_id", "database_id", "db_key")
+    targets = latest(file_snapshots).join(catalog, ["instance_id", "database_id"]).select(
+        "instance_id", "db_key", F.lower("logical_name").alias("lname"), F.col("physical_name").alias("target_path")
     )
-    src = files.select("instance_id", F.col("db_key").alias("src_key"), "file_id", "logical_name", "lname")
-    dst = files.select("instance_id", F.col("db_key").alias("dst_key"), "lname",
-                       F.col("physical_name").alias("target_path"))
-    moves = restores.join(src, ["instance_id", "src_key"]).join(dst, ["instance_id", "dst_key", "lname"])
+    move = F.concat(F.lit("MOVE '"), F.col("m.logical_name"), F.lit("' TO '"), F.col("m.target_path"), F.lit("'"))
     return (
-        moves.groupBy("instance_id", "backup_set_id", "destination_database_name", "restore_date")
+        restores.join(inside, ["instance_id", "listed_id"])
+        .join(targets, ["instance_id", "db_key", "lname"])
+        .select("*", F.struct("file_id", "logical_name", "target_path").alias("m"))
+        .groupBy("instance_id", "backup_set_id", "destination_database_name", "restore_date")
         .agg(
             F.count(F.lit(1)).alias("file_count"),
-            F.sort_array(F.collect_list(F.struct("file_id", "logical_name", "target_path"))).alias("m"),
+            F.sort_array(F.collect_list(F.struct("m", move.alias("text")))).alias("moves"),
         )
         .select(
             "instance_id",
@@ -618,32 +637,39 @@ def restore_file_map(backup_history: DataFrame, file_snapshots: DataFrame, db_sn
             "destination_database_name",
             "restore_date",
             "file_count",
-            F.array_join(
-                F.transform("m", lambda x: F.concat(F.lit("MOVE '"), x["logical_name"], F.lit("' TO '"),
-                                                    x["target_path"], F.lit("'"))),
-                ", ",
-            ).alias("move_list"),
+            F.array_join("moves.text", ", ").alias("move_list"),
         )
     )
 
 
+def restore_file_map_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return restore_file_map(t.backup_history, t.backup_files, t.file_snapshots, t.db_snapshots)
+
+
 RESTORE_FILE_MAP_SQL = """
 WITH cap AS (SELECT instance_id, max(captured_at) AS captured_at FROM db_snapshots GROUP BY instance_id),
-cat AS (SELECT d.instance_id, d.captured_at, d.database_id, lower(rtrim(d.name)) AS k
+cat AS (SELECT d.instance_id, d.database_id, lower(rtrim(d.name)) AS k
         FROM db_snapshots d JOIN cap USING (instance_id, captured_at)),
 fcap AS (SELECT instance_id, max(captured_at) AS captured_at FROM file_snapshots GROUP BY instance_id),
-files AS (SELECT f.instance_id, cat.k, f.file_id, f.logical_name, f.physical_name, lower(f.logical_name) AS lname
-          FROM file_snapshots f JOIN fcap USING (instance_id, captured_at)
-          JOIN cat ON cat.instance_id = f.instance_id AND cat.captured_at = f.captured_at AND cat.database_id = f.database_id),
-b AS (SELECT DISTINCT ON (instance_id, backup_set_id) * FROM backup_history),
-r AS (SELECT instance_id, backup_set_id, lower(rtrim(database_name)) AS src_key, unnest(restores) AS r FROM b),
-rr AS (SELECT instance_id, backup_set_id, src_key, r.destination_database_name, r.restore_date,
-              lower(rtrim(r.destination_database_name)) AS dst_key FROM r)
-SELECT rr.instance_id, rr.backup_set_id, rr.destination_database_name, rr.restore_date, count(*) AS file_count,
-       string_agg('MOVE ''' || s.logical_name || ''' TO ''' || d.physical_name || '''', ', '
-                  ORDER BY s.file_id, s.logical_name, d.physical_name) AS move_list
-FROM rr JOIN files s ON s.instance_id = rr.instance_id AND s.k = rr.src_key
-        JOIN files d ON d.instance_id = rr.instance_id AND d.k = rr.dst_key AND d.lname = s.lname
+targets AS (SELECT f.instance_id, cat.k, f.physical_name, lower(f.logical_name) AS lname
+            FROM file_snapshots f JOIN fcap USING (instance_id, captured_at) JOIN cat USING (instance_id, database_id)),
+b AS (SELECT DISTINCT ON (instance_id, backup_set_id) *, lower(rtrim(database_name)) AS k FROM backup_history h
+      WHERE NOT EXISTS (SELECT 1 FROM backup_files f WHERE f.is_lost AND f.instance_id = h.instance_id
+                        AND f.backup_set_id = h.backup_set_id)),
+r AS (SELECT *, unnest(restores) AS r FROM b),
+listed AS (SELECT r.instance_id, r.backup_set_id, r.r.destination_database_name, r.r.restore_date,
+                  CASE WHEN r.type = 'D' THEN r.backup_set_id ELSE
+                    (SELECT max(d.backup_set_id) FROM b d WHERE d.type = 'D' AND d.instance_id = r.instance_id AND d.k = r.k
+                       AND d.first_lsn = coalesce(r.differential_base_lsn, r.database_backup_lsn)) END AS listed_id
+           FROM r),
+inside AS (SELECT DISTINCT instance_id, backup_set_id AS listed_id, file_id, logical_name FROM backup_files WHERE NOT is_lost)
+SELECT l.instance_id, l.backup_set_id, l.destination_database_name, l.restore_date, count(*) AS file_count,
+       string_agg('MOVE ''' || i.logical_name || ''' TO ''' || t.physical_name || '''', ', '
+                  ORDER BY i.file_id, i.logical_name, t.physical_name) AS move_list
+FROM listed l JOIN inside i USING (instance_id, listed_id)
+     JOIN targets t ON t.instance_id = l.instance_id AND t.k = lower(rtrim(l.destination_database_name))
+                    AND t.lname = lower(i.logical_name)
 GROUP BY ALL
 """
 
@@ -810,7 +836,6 @@ FROM db LEFT JOIN last ON last.instance_id = db.instance_id AND last.k = lower(r
 CHAIN_RANGE_ROWS = 4096
 
 
-_DATABASE = ["instance_id", "db_key"]
 _CHAIN_ORDER = ["first_lsn", "backup_set_id"]
 
 
@@ -835,6 +860,15 @@ def _linked_logs(backups: DataFrame) -> DataFrame:
     return with_previous(ranged, _DATABASE, _CHAIN_ORDER, ["backup_set_id", "last_lsn"], "_range")
 
 
+def chained_logs(backups: DataFrame, **counted: Column) -> DataFrame:
+    """Log backups with the number (``chain_no``) of their unbroken chain within the database.
+
+    For each further condition given by name, a column counts the log backups
+    up to this one that meet it."""
+    starts = F.col("prev_backup_set_id").isNull() | (F.col("first_lsn") != F.col("prev_last_lsn"))
+    return running_counts(_linked_logs(backups), _DATABASE, _CHAIN_ORDER, {"chain_no": starts, **counted}, "_range")
+
+
 def log_chain_gaps(backup_history: DataFrame) -> DataFrame:
     """Log backups that do not start where the previous log backup of the same
     database (by first LSN, then id) ended."""
@@ -879,12 +913,10 @@ def recovery_windows(backup_history: DataFrame, backup_files: DataFrame) -> Data
     start of the chain's latest log backup.  Backups whose files are lost
     count for neither, so they break a chain.  Chains without a fitting full
     backup give no row."""
-    lost = backup_files.filter("is_lost").select("instance_id", "backup_set_id")
-    backups = _keyed(backup_history).join(lost, ["instance_id", "backup_set_id"], "left_anti")
-    starts = F.col("prev_backup_set_id").isNull() | (F.col("first_lsn") != F.col("prev_last_lsn"))
+    backups = usable_backups(backup_history, backup_files)
     end = F.struct("first_lsn", "backup_set_id", "last_lsn")
     chains = (
-        running_count(_linked_logs(backups), _DATABASE, _CHAIN_ORDER, starts, "_range", "chain_no")
+        chained_logs(backups)
         .groupBy(*_DATABASE, "chain_no")
         .agg(
             F.min(end).alias("first"),

@@ -40,7 +40,7 @@ TRANSACTION_STATE_LABELS = {
     7: "Rolling Back",
     8: "Rolled Back",
 }
-DTC_STATE_LABELS = {0: "NULL", 1: "Active", 2: "Prepared", 3: "Committed", 4: "Aborted", 5: "Recovered"}
+DTC_STATE_LABELS = {1: "Active", 2: "Prepared", 3: "Committed", 4: "Aborted", 5: "Recovered"}
 DATABASE_TRANSACTION_TYPE_LABELS = {1: "Read/Write", 2: "Read-Only", 3: "System"}
 DATABASE_TRANSACTION_STATE_LABELS = {
     1: "Uninitialized",
@@ -61,7 +61,7 @@ def _eligible(db: DataFrame) -> DataFrame:
     )
 
 
-def _log_time(c) -> Column:
+def log_time(c) -> Column:
     """Time of a log record's ``YYYY/MM/DD hh:mm:ss:mmm`` text; NULL when it cannot be read."""
     text = F.col(c) if isinstance(c, str) else c
     iso = F.regexp_replace(text, r"^(\d{4})/(\d\d)/(\d\d) (\d\d:\d\d:\d\d):(\d+)$", "$1-$2-$3 $4.$5")
@@ -76,7 +76,7 @@ def log_health(
     db_snapshots: DataFrame, file_snapshots: DataFrame, backup_history: DataFrame, database: str | None = None
 ) -> DataFrame:
     """Per log file of an eligible database: drive and its free MB, log size
-    and use, growth label, reuse wait, last log backup and segment count."""
+    and use, growth in percent or whole MB, reuse wait, last log backup and segment count."""
     dbs = _eligible(latest(db_snapshots))
     if database is not None:
         dbs = dbs.filter(name_key("name") == database.rstrip().lower())
@@ -87,7 +87,6 @@ def log_health(
     )
     files = latest(file_snapshots).filter(F.col("type_desc") == "LOG")
     used = F.round(F.col("log_size_mb").cast("decimal(20,6)") * F.col("log_used_pct") * F.lit(0.01).cast("decimal(3,2)"), 2)
-    label = F.when(F.col("growth") == 0, F.lit("0 MB")).otherwise(growth_label(zero_disabled=False))
     return (
         files.join(dbs.withColumn("db_key", name_key("name")), ["instance_id", "database_id"])
         .join(last_log, ["instance_id", "db_key"], "left")
@@ -101,7 +100,7 @@ def log_health(
             "log_size_mb",
             "log_used_pct",
             used.cast("decimal(18,2)").alias("log_used_mb"),
-            label.alias("growth_label"),
+            growth_label(whole_mb=True, zero_disabled=False).alias("growth_label"),
             "log_reuse_wait_desc",
             "last_log_backup",
             "log_segment_count",
@@ -126,9 +125,8 @@ ll AS (SELECT instance_id, lower(rtrim(database_name)) AS k, max(backup_finish_d
 SELECT f.instance_id, f.database_id, d.name AS database_name, f.file_id, upper(substr(f.physical_name, 1, 1)) AS drive_letter,
        CAST(f.volume_available_bytes // 1048576 AS BIGINT) AS drive_free_mb, d.log_size_mb, d.log_used_pct,
        CAST(round(CAST(d.log_size_mb AS DECIMAL(20,6)) * d.log_used_pct * CAST(0.01 AS DECIMAL(3,2)), 2) AS DECIMAL(18,2)) AS log_used_mb,
-       CASE WHEN f.growth = 0 THEN '0 MB' WHEN f.is_percent_growth THEN CAST(f.growth AS VARCHAR) || ' %'
-            ELSE CAST(CAST(CAST((CASE WHEN f.growth < 0 THEN -((-f.growth * 200 + 128) // 256) ELSE (f.growth * 200 + 128) // 256 END)
-                       AS DECIMAL(38,0)) / 100 AS DECIMAL(14,2)) AS VARCHAR) || ' MB' END AS growth_label,
+       CASE WHEN f.is_percent_growth THEN CAST(f.growth AS VARCHAR) || ' %'
+            ELSE CAST(f.growth // 128 AS VARCHAR) || ' MB' END AS growth_label,
        d.log_reuse_wait_desc, ll.last_log_backup, d.log_segment_count
 FROM lf f JOIN ld d ON d.instance_id = f.instance_id AND d.database_id = f.database_id
 LEFT JOIN ll ON ll.instance_id = d.instance_id AND ll.k = lower(rtrim(d.name))
@@ -475,7 +473,7 @@ def log_usage_by_session(session_snapshots: DataFrame, include_system: bool = Fa
         F.col("t.database_id").alias("database_id"),
         _label(F.col("t.transaction_type"), TRANSACTION_TYPE_LABELS, "Unknown").alias("transaction_type"),
         _label(F.col("t.transaction_state"), TRANSACTION_STATE_LABELS, "Unknown").alias("transaction_state"),
-        _label(F.col("t.dtc_state"), DTC_STATE_LABELS, "Unknown").alias("dtc_state"),
+        _label(F.nullif(F.col("t.dtc_state"), F.lit(0)), DTC_STATE_LABELS, "Unknown").alias("dtc_state"),
         _label(F.col("t.database_transaction_type"), DATABASE_TRANSACTION_TYPE_LABELS, "UNKNOWN").alias(
             "database_transaction_type"
         ),
@@ -504,7 +502,7 @@ x AS (SELECT *, unnest(transactions) AS t FROM ls WHERE is_user_process)
 SELECT instance_id, session_id, t.transaction_id, t.database_id,
        {_sql_label('t.transaction_type', TRANSACTION_TYPE_LABELS, 'Unknown')} AS transaction_type,
        {_sql_label('t.transaction_state', TRANSACTION_STATE_LABELS, 'Unknown')} AS transaction_state,
-       {_sql_label('t.dtc_state', DTC_STATE_LABELS, 'Unknown')} AS dtc_state,
+       {_sql_label('nullif(t.dtc_state, 0)', DTC_STATE_LABELS, 'Unknown')} AS dtc_state,
        {_sql_label('t.database_transaction_type', DATABASE_TRANSACTION_TYPE_LABELS, 'UNKNOWN')} AS database_transaction_type,
        {_sql_label('t.database_transaction_state', DATABASE_TRANSACTION_STATE_LABELS, 'Unknown')} AS database_transaction_state,
        CAST(t.log_bytes_used // 1024 AS BIGINT) AS log_used_kb, CAST(t.log_bytes_reserved // 1024 AS BIGINT) AS log_reserved_kb,
@@ -776,7 +774,7 @@ def log_volume_by_table(log_records: DataFrame) -> DataFrame:
     begins = (
         log_records.filter(F.col("operation") == "LOP_BEGIN_XACT")
         .groupBy(*_TX_KEY)
-        .agg(F.min(F.to_date(_log_time("begin_time"))).alias("day"))
+        .agg(F.min(F.to_date(log_time("begin_time"))).alias("day"))
     )
     return (
         per_tx.join(begins, _TX_KEY)
@@ -812,10 +810,10 @@ def long_transactions(log_records: DataFrame, min_seconds: int = 60) -> DataFram
         .groupBy(*_TX_KEY)
         .agg(
             F.count(F.lit(1)).alias("record_count"),
-            F.min(F.when(op == "LOP_BEGIN_XACT", F.struct(_log_time("begin_time").alias("t"),
+            F.min(F.when(op == "LOP_BEGIN_XACT", F.struct(log_time("begin_time").alias("t"),
                                                            F.col("transaction_name").alias("n")))).alias("b"),
             F.max(F.when(op == "LOP_BEGIN_XACT", F.lit(True))).alias("has_begin"),
-            F.max(F.when(is_end, _log_time("end_time"))).alias("end_at"),
+            F.max(F.when(is_end, log_time("end_time"))).alias("end_at"),
             F.max(F.when(op == "LOP_COMMIT_XACT", F.lit(True))).alias("committed"),
             F.max(F.when(op == "LOP_ABORT_XACT", F.lit(True))).alias("aborted"),
         )

@@ -75,25 +75,41 @@ def with_previous(
     return out.drop("_pos", "_before", *["_lag_" + c for c in carry])
 
 
-def running_count(
-    df: DataFrame, keys: list[str], order: list[str], flag: Column, bucket_col: str, out: str
+def running_counts(
+    df: DataFrame, keys: list[str], order: list[str], flags: dict[str, Column], bucket_col: str
 ) -> DataFrame:
-    """Add ``out``: how many rows up to this one, in ``order`` within ``keys``, have ``flag`` set.
+    """Add for each name in ``flags`` how many rows up to this one, in
+    ``order`` within ``keys``, have its flag set.
 
     ``bucket_col`` must not decrease along ``order``.  Rows are counted within
     each bucket; earlier buckets add their totals from a table of one row per
     bucket."""
-    flagged = df.withColumn("_flag", flag.cast("int"))
+    flagged = df.select("*", *[flag.cast("int").alias(f"_flag_{name}") for name, flag in flags.items()])
     earlier = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         flagged.groupBy(*keys, bucket_col)
-        .agg(F.sum("_flag").alias("_n"))
-        .select(*keys, bucket_col, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+        .agg(*[F.sum(f"_flag_{name}").alias(f"_n_{name}") for name in flags])
+        .select(*keys, bucket_col, *[F.coalesce(F.sum(f"_n_{n}").over(earlier), F.lit(0)).alias(f"_offset_{n}") for n in flags])
     )
     inside = Window.partitionBy(*keys, bucket_col).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        flagged.withColumn("_local", F.sum("_flag").over(inside))
+        flagged.select("*", *[F.sum(f"_flag_{name}").over(inside).alias(f"_local_{name}") for name in flags])
         .join(offsets, [*keys, bucket_col])
-        .withColumn(out, F.col("_offset") + F.col("_local"))
-        .drop("_flag", "_local", "_offset")
+        .select(*df.columns, *[(F.col(f"_offset_{name}") + F.col(f"_local_{name}")).alias(name) for name in flags])
+    )
+
+
+def running_max(df: DataFrame, keys: list[str], order: str, value: str, bucket_col: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among the rows of ``keys`` up to this one's ``order``, ties included.
+
+    ``bucket_col`` must not decrease along ``order``.  A bucket looks at its own
+    rows and at a table of one row per bucket."""
+    inside = Window.partitionBy(*keys, bucket_col).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    tops = df.groupBy(*keys, bucket_col).agg(F.max(value).alias("_top"))
+    before = tops.select(*keys, bucket_col, F.max("_top").over(earlier).alias("_before"))
+    return (
+        df.select("*", F.max(value).over(inside).alias("_within"))
+        .join(before, [*keys, bucket_col])
+        .select(*df.columns, F.greatest("_within", "_before").alias(out))
     )

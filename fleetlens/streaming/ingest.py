@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetlens.sources.schemas import schema_of
-from fleetlens.sources.sinks import exists, in_partitions_of, merge_by_key, read_stored, table_location, write_table
+from fleetlens.sources.sinks import (
+    exists,
+    in_partitions_of,
+    merge_by_key,
+    overwrite_partitions,
+    read_stored,
+    table_location,
+    write_table,
+)
 from fleetlens.sources.tables import table_path
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -180,6 +188,22 @@ def upsert_batch(batch: DataFrame, path: str, keys: list[str], date_col: str) ->
     staged.unpersist()
 
 
+def keep_newest(batch: DataFrame, path: str, keys: list[str], date_col: str, newest: Column) -> None:
+    """Merge ``batch`` into the table so that each key has its row with the greatest ``newest``.
+
+    The table itself is the stream's memory: it holds for samples of any age and
+    order, and a replayed batch changes nothing."""
+    staged = batch.withColumn(STATE_PARTITION, F.to_date(date_col)).persist()
+    rows = staged
+    if exists(batch.sparkSession, path):
+        stored = read_stored(batch.sparkSession, path, staged.schema)
+        rows = staged.union(stored.filter(in_partitions_of(staged, [STATE_PARTITION])))
+    others = [c for c in batch.columns if c not in keys]
+    best = rows.groupBy(*keys, STATE_PARTITION).agg(F.max_by(F.struct(*others), newest).alias("_s"))
+    overwrite_partitions(best.select(*keys, "_s.*", STATE_PARTITION).select(*staged.columns), path, [STATE_PARTITION])
+    staged.unpersist()
+
+
 def run_keyed_stream(
     spark: SparkSession,
     updates: DataFrame,
@@ -188,12 +212,20 @@ def run_keyed_stream(
     keys: list[str],
     date_col: str,
     mode: str = "update",
+    newest: Column | None = None,
 ) -> DataFrame:
-    """Run a stateful stream to its end (``availableNow``) and return its
-    table: one row per key, each the key's newest emitted row."""
+    """Run a stream to its end (``availableNow``) and return its table: one row
+    per key, the one emitted last or, with ``newest``, the one where that is greatest."""
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        if newest is None:
+            upsert_batch(batch, path, keys, date_col)
+        else:
+            keep_newest(batch, path, keys, date_col, newest)
+
     query = (
         updates.writeStream.outputMode(mode)
-        .foreachBatch(lambda df, _batch_id: upsert_batch(df, path, keys, date_col))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

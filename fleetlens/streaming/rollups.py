@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetlens.operators.activity import REQUEST_KEY, reduce_profile
 from fleetlens.operators.audit import DEFAULT_WATCH_LIST, _check_every, counter_rollup, watch_filter
-from fleetlens.operators.capacity import autogrowth_events
+from fleetlens.operators.capacity import AUTOGROWTH_LABELS
 from fleetlens.functions import hundredths_to_decimal, round_div_hundredths
 from fleetlens.plans.snapshots import latest
 from fleetlens.sources import Tables
@@ -28,7 +28,6 @@ from fleetlens.streaming.ingest import (
     event_time,
     read_stream,
     run_keyed_stream,
-    run_to_end,
     stream_paths,
     to_ntz,
 )
@@ -37,6 +36,8 @@ from fleetlens.streaming.ingest import (
 # --------------------------------------------------------------------------
 # wait_summary_stream
 
+WINDOW_MINUTES = 60
+
 
 def wait_summary_stream(
     spark: SparkSession,
@@ -50,33 +51,32 @@ def wait_summary_stream(
     stream.  Redeliveries within ``delay_minutes`` are dropped; samples later
     than that behind the newest capture seen may be dropped too.
 
-    Without ``every_minutes`` a total covers the request's whole life, so
-    the state holds one row per request and wait type ever seen.  With it,
-    totals are per tumbling window of the capture time (``bucket_start`` is
-    added to the key) and a window's state is dropped once the watermark
-    passes its end, which keeps the state bounded on a stream that never
-    stops."""
+    Totals are kept per tumbling window of the capture time, and a window's
+    state is dropped once the watermark passes its end, which keeps the state
+    bounded on a stream that never stops.  With ``every_minutes`` the result has
+    these windows (``bucket_start`` is added to the key); without it, the stored
+    windows of an hour are added up over each request's whole life."""
     keyed = (
         samples.withColumn("event_time", event_time("captured_at"))
         .withWatermark("event_time", f"{delay_minutes} minutes")
         .dropDuplicatesWithinWatermark(WAIT_IDENTITY)
     )
+    width = WINDOW_MINUTES if every_minutes is None else every_minutes
+    _check_every(width)
     group = [*REQUEST_KEY, "wait_type"]
-    if every_minutes is not None:
-        _check_every(every_minutes)
-        keyed = keyed.withColumn("window", F.window("event_time", f"{every_minutes} minutes"))
-        group_cols = [*group, "window"]
-    else:
-        group_cols = group
-    totals = keyed.groupBy(*group_cols).agg(
-        F.sum("wait_duration_ms").alias("total_wait_ms"), F.count(F.lit(1)).alias("sample_count")
+    totals = (
+        keyed.groupBy(*group, F.window("event_time", f"{width} minutes"))
+        .agg(F.sum("wait_duration_ms").alias("total_wait_ms"), F.count(F.lit(1)).alias("sample_count"))
+        .select(*group, to_ntz(F.col("window.start")).alias("bucket_start"), "total_wait_ms", "sample_count")
     )
-    if every_minutes is not None:
-        totals = totals.select(
-            *group, to_ntz(F.col("window.start")).alias("bucket_start"), "total_wait_ms", "sample_count"
+    windows = [*group, "bucket_start"]
+    table = run_keyed_stream(spark, totals, path, checkpoint, windows, "request_start_time", mode="update")
+    if every_minutes is None:
+        table = table.groupBy(*group).agg(
+            F.sum("total_wait_ms").alias("total_wait_ms"), F.sum("sample_count").alias("sample_count")
         )
-        group = [*group, "bucket_start"]
-    table = run_keyed_stream(spark, totals, path, checkpoint, group, "request_start_time", mode="update")
+    else:
+        group = windows
     return table.select(
         *group,
         "total_wait_ms",
@@ -168,27 +168,25 @@ def operator_profile_stream(
     idle_minutes: int | None = None,
     delay_minutes: int = 10,
 ) -> DataFrame:
-    """Keyed state of the latest sample per request, plan node and thread;
-    an older sample arriving late never replaces a newer one.  Read back and
-    reduced per node as in ``operator_profile``.
-
-    Without ``idle_minutes`` the state is an aggregate that keeps a row for
-    every (request, node, thread) ever seen.  With it, a key whose newest
-    capture is ``idle_minutes`` behind the watermark (the newest capture
-    seen less ``delay_minutes``) is dropped from the state, since its request
-    has ended; samples behind the watermark are dropped, so an ended
+    """The latest sample per request, plan node and thread, kept in a table; an
+    older sample arriving late never replaces a newer one.  Read back and reduced
+    per node as in ``operator_profile``.
+
+    Without ``idle_minutes`` the stream holds no state: each batch is merged into
+    the table, where the newest sample of a key stays, however late it came.
+    With it, keys are kept in a state and only their newest samples are written;
+    a key whose newest capture is ``idle_minutes`` behind the watermark (the
+    newest capture seen less ``delay_minutes``) is dropped from the state, since
+    its request has ended; samples behind the watermark are dropped, so an ended
     request is never reopened by a late sample."""
     key = [*REQUEST_KEY, "node_id", "thread_id"]
-    if idle_minutes is not None:
-        state = _latest_sample_with_timeout(samples, key, idle_minutes, delay_minutes)
-    else:
-        others = [c for c in samples.columns if c not in key]
-        earlier_first = F.timestamp_diff("MICROSECOND", F.col("received_at"), F.lit(_EPOCH).cast("timestamp_ntz"))
-        state = (
-            samples.groupBy(*key)
-            .agg(F.max_by(F.struct(*others), F.struct("captured_at", earlier_first)).alias("_s"))
-            .select(*key, "_s.*")
+    if idle_minutes is None:
+        first_delivered = F.struct("captured_at", -_micros("received_at"))
+        table = run_keyed_stream(
+            spark, samples, path, checkpoint, key, "request_start_time", mode="append", newest=first_delivered
         )
+        return reduce_profile(table, index_catalog)
+    state = _latest_sample_with_timeout(samples, key, idle_minutes, delay_minutes)
     table = run_keyed_stream(spark, state, path, checkpoint, key, "request_start_time", mode="update")
     return reduce_profile(table, index_catalog)
 
@@ -242,40 +240,30 @@ def operator_profile_stream_job(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # autogrowth_stream
 
-AUTOGROWTH_STREAM_COLUMNS = [
-    "instance_id", "event_class", "database_id", "file_name", "start_time", "duration", "application_name",
-    "growth", "is_percent_growth", "max_size",
-]
-
-
 def autogrowth_stream(
     spark: SparkSession, trace_events: DataFrame, file_snapshots: DataFrame, path: str, checkpoint: str
 ) -> DataFrame:
     """Auto-growth events of each new trace export, each distinct event once,
-    joined to the file's settings in the latest capture and written by the
-    checkpointed Parquet file sink."""
+    with the settings of the file in the latest capture.
+
+    The table holds the events alone, so a later run shows the settings of its
+    own time.  It also tells which events are new; the stream holds no state."""
+    growths = trace_events.filter(F.col("event_class").isin(*AUTOGROWTH_LABELS))
+    events = run_keyed_stream(spark, growths, path, checkpoint, growths.columns, "start_time", mode="append")
     files = (
         latest(file_snapshots)
         .groupBy("instance_id", "database_id", F.lower("logical_name").alias("lname"))
         .agg(F.min_by(F.struct("growth", "is_percent_growth", "max_size"), F.col("file_id")).alias("f"))
         .select("instance_id", "database_id", "lname", "f.*")
     )
-    events = (
-        trace_events.filter(F.col("event_class").isin(92, 93))
-        .dropDuplicates()
-        .withColumn("lname", F.lower("file_name"))
+    return (
+        events.withColumn("lname", F.lower("file_name"))
         .join(files, ["instance_id", "database_id", "lname"], "left")
-        .select(*AUTOGROWTH_STREAM_COLUMNS)
-    )
-    query = (
-        events.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        .select(
+            "instance_id", "event_class", "database_id", "file_name", "start_time", "duration", "application_name",
+            "growth", "is_percent_growth", "max_size",
+        )
     )
-    run_to_end(query)
-    return spark.read.schema(events.schema).parquet(path)
 
 
 def autogrowth_stream_job(spark: SparkSession, root: str) -> DataFrame:

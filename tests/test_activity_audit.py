@@ -18,6 +18,7 @@ CASES = [
     (a.restore_blockers_job, a.RESTORE_BLOCKERS_SQL),
     (a.blocking_chains_job, a.BLOCKING_CHAINS_SQL),
     (a.blocking_summary_job, a.BLOCKING_SUMMARY_SQL),
+    (a.wait_context_job, a.WAIT_CONTEXT_SQL),
     (x.index_overlap_job, x.INDEX_OVERLAP_SQL),
     (x.index_overlap_report_job, x.INDEX_OVERLAP_REPORT_SQL),
     (x.unused_indexes_job, x.UNUSED_INDEXES_SQL),
@@ -25,6 +26,7 @@ CASES = [
     (x.configuration_audit_job, x.CONFIGURATION_AUDIT_SQL),
     (x.replica_lag_job, x.REPLICA_LAG_SQL),
     (x.counter_rollup_job, x.COUNTER_ROLLUP_SQL),
+    (x.database_changes_job, x.DATABASE_CHANGES_SQL),
 ]
 
 

@@ -1,6 +1,7 @@
 import pytest
 
 from fleetlens.operators import backups as b
+from fleetlens.operators import restores as r
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -18,6 +19,9 @@ CASES = [
     (b.log_chain_gaps_job, b.LOG_CHAIN_GAPS_SQL),
     (b.backup_throughput_job, b.BACKUP_THROUGHPUT_SQL),
     (b.slow_backups_job, b.SLOW_BACKUPS_SQL),
+    (r.restore_plan_job, r.RESTORE_PLAN_SQL),
+    (r.backup_retention_job, r.BACKUP_RETENTION_SQL),
+    (r.drop_recovery_job, r.DROP_RECOVERY_SQL),
 ]
 
 # Valid chains in the exported history have no breaks, so an empty result is right there.

@@ -186,6 +186,55 @@ def test_state_table_keeps_one_row_per_key_across_runs(spark, sf001, tmp_path):
     second = run()
     key = [*activity.REQUEST_KEY, "wait_type"]
     stored = spark.read.parquet(table)
-    assert stored.count() == stored.select(*key).distinct().count() == second.count() > first_count
+    assert stored.count() == stored.select(*key, "bucket_start").distinct().count()
+    assert second.count() == stored.select(*key).distinct().count() > first_count
     batch = activity.wait_summary(samples)
     assert second.join(batch, key, "left_anti").count() == 0
+
+
+def test_profile_table_keeps_the_newest_sample_in_any_order(spark, tmp_path):
+    """Three exports: a poll, a late delivery of an older one, and a newer one that itself comes a day late."""
+    from fleetlens.sources.schemas import schema_of
+    from tests.builders import frame, ts
+
+    # Made-up polls of one request.
+    polls = [("00:02:00", "2026-01-01 00:02:01", 20), ("00:01:00", "2026-01-01 05:00:00", 10),
+             ("00:03:00", "2026-01-02 09:00:00", 30)]
+    exports = tmp_path / "profile_samples.parquet"
+    seen = []
+    for i, (captured, received, rows) in enumerate(polls):
+        frame(spark, "profile_samples", [dict(
+            instance_id=1, captured_at=ts(f"2026-01-01 {captured}"), received_at=ts(received), session_id=60,
+            request_start_time=ts("2026-01-01 00:00:00"), database_id=5, node_id=0, thread_id=0,
+            physical_operator_name="Table Scan", row_count=rows, elapsed_time_ms=1, first_active_time=0,
+            last_active_time=1)]).write.parquet(str(exports / f"part{i}"))
+        stream = spark.readStream.schema(schema_of("profile_samples")).option("recursiveFileLookup", "true").parquet(str(exports))
+        out = rollups.operator_profile_stream(
+            spark, stream, frame(spark, "index_catalog", []), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+        seen.append([r.row_count for r in out.collect()])
+    assert seen == [[20], [20], [30]]
+
+
+def test_autogrowth_stream_shows_the_settings_of_its_run(spark, tmp_path):
+    """The second run adds an event, repeats one and finds the file's growth changed."""
+    from fleetlens.sources.schemas import schema_of
+    from tests.builders import frame, ts
+
+    def event(minute):
+        return dict(instance_id=1, trace_file="log_1.trc", event_class=92, database_id=5, file_name="Sales",
+                    start_time=ts(f"2026-01-01 00:{minute}:00"), duration=7)
+
+    def settings(captured, growth):
+        return dict(instance_id=1, captured_at=ts(captured), database_id=5, file_id=1, logical_name="sales",
+                    physical_name="D:\\s.mdf", type_desc="ROWS", size_pages=1, max_size=-1, growth=growth, is_percent_growth=False)
+
+    exports = tmp_path / "trace_events.parquet"
+    files = [settings("2026-01-01", 128)]
+    for i, events in enumerate([[event(10), event(10)], [event(10), event(20)]]):
+        frame(spark, "trace_events", events).write.parquet(str(exports / f"part{i}"))
+        stream = spark.readStream.schema(schema_of("trace_events")).option("recursiveFileLookup", "true").parquet(str(exports))
+        out = rollups.autogrowth_stream(
+            spark, stream, frame(spark, "file_snapshots", files), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+        got = sorted((r.start_time.minute, r.growth) for r in out.collect())
+        files.append(settings("2026-01-02", 256))
+    assert got == [(10, 256), (20, 256)]

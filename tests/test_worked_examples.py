@@ -164,6 +164,15 @@ def test_log_health_unlisted_drive_and_no_log_backup(spark):
     assert r.growth_label == "0 MB"
 
 
+@pytest.mark.parametrize(
+    "growth, percent, label", [(1024, False, "8 MB"), (1100, False, "8 MB"), (0, False, "0 MB"), (10, True, "10 %"), (0, True, "0 %")]
+)
+def test_log_health_growth_in_whole_mb_or_percent(spark, growth, percent, label):
+    log = frame(spark, "file_snapshots", [file_row(5, 2, type_desc="LOG", growth=growth, is_percent_growth=percent)])
+    r = txlog.log_health(frame(spark, "db_snapshots", [db_row(5, "sales")]), log, frame(spark, "backup_history", []))
+    assert [x.growth_label for x in r.collect()] == [label]
+
+
 def test_locate_log_records_converts_and_finds_backup(spark):
     rec = frame(spark, "log_records", [
         dict(instance_id=1, database_id=5, current_lsn="0000002a:00000100:0003", previous_lsn="x", operation="o",
@@ -506,3 +515,44 @@ def test_io_latency_delta_after_a_restart_and_a_missing_measurement(spark):
         (50, 0, 100, 0, 2.0, None, False),
         (20, 5, 40, 15, 2.0, 3.0, True),
     ]
+
+
+def test_database_changes_between_captures(spark):
+    days = [ts(f"2026-06-0{i} 06:00:00") for i in (1, 2, 3, 4)]
+    older = frame(spark, "db_snapshots", [
+        db_row(5, "sales", captured_at=days[0], compatibility_level=150),
+        # This capture is in both tables; the newer layout's row counts.
+        db_row(5, "ignored", captured_at=days[1]),
+    ])
+    newer = frame(spark, "db_snapshots", [
+        db_row(5, "Sales ", captured_at=days[1], compatibility_level=160), db_row(6, "stock", captured_at=days[1]),
+        db_row(6, "stock", captured_at=days[2], state_desc="OFFLINE", owner_sid="0x01"),
+        db_row(5, "orders", captured_at=days[3], compatibility_level=160), db_row(6, "store", captured_at=days[3], owner_sid="0x01"),
+    ])
+    got = {(r.captured_at.day, r.database_id, r.database_name, r.property, r.old_value, r.new_value)
+           for r in audit.database_changes([newer, older]).collect()}
+    assert got == {
+        (2, 5, "Sales ", "compatibility_level", "150", "160"), (2, 6, "stock", "name", None, "stock"),
+        (3, 5, "Sales ", "name", "Sales ", None), (3, 6, "stock", "state_desc", "ONLINE", "OFFLINE"),
+        (3, 6, "stock", "owner_sid", None, "0x01"), (4, 5, "orders", "name", None, "orders"),
+        (4, 6, "store", "name", "stock", "store"), (4, 6, "store", "state_desc", "OFFLINE", "ONLINE"),
+    }
+
+
+def test_wait_context_looks_at_the_latest_capture_only(spark):
+    def session(hour, session_id, login):
+        return dict(instance_id=1, captured_at=ts(f"2026-06-01 {hour}:00:00"), session_id=session_id, login_name=login,
+                    host_name="h", program_name="p", status="running", is_user_process=True, transactions=[])
+
+    def wait(at, session_id, blocker=None):
+        return dict(instance_id=1, captured_at=ts(at), received_at=ts(at), session_id=session_id, exec_context_id=0,
+                    request_start_time=ts(at), wait_type="LCK_M_X", wait_duration_ms=5, waiting_task_address=f"0x{session_id}",
+                    blocking_session_id=blocker)
+
+    sessions = frame(spark, "session_snapshots", [session("08", 60, "ann"), session("08", 61, "bob"), session("09", 60, "cid")])
+    waits = frame(spark, "wait_samples", [
+        wait("2026-06-01 07:59:59", 60), wait("2026-06-01 08:00:00", 60, 61), wait("2026-06-01 09:30:00", 60, 61),
+        wait("2026-06-20 00:00:00", 61, 60)])
+    got = {(r.captured_at.day, r.captured_at.hour): (r.context_at and r.context_at.hour, r.login_name, r.blocking_login_name)
+           for r in activity.wait_context(waits, sessions).collect()}
+    assert got == {(1, 7): (None, None, None), (1, 8): (8, "ann", "bob"), (1, 9): (9, "cid", None), (20, 0): (9, None, "cid")}
