@@ -1,11 +1,12 @@
-"""Passages that repeat across documents, found by windows of lines and of words.
-
-Every run of three consecutive lines is hashed, and so are runs of 30 words that
-start at places chosen by the words around them, at least one in every 20.  Any
-passage of over 50 words thus shares a window with its copies, however it is cut
-into lines.  Where a window occurs more than once in the corpus, its first
-occurrence stays and what the later ones cover is removed; overlapping windows
-add up, so that repeated lines of any length go as a whole.
+"""Passages that repeat across documents, found by windows of three lines.
+
+Long lines are first split where their words say so, at least once in every
+eight words, so that copies of a passage are split alike wherever they stand.
+Every run of three consecutive lines or parts is hashed; runs with parts go on to
+at least 16 words.  Any passage of over 50 words thus shares a window with its
+copies.  Where a window occurs more than once in the corpus, its first occurrence
+stays and what the later ones cover is removed; overlapping windows add up, so
+that repeated lines of any length go as a whole.
 """
 
 from __future__ import annotations
@@ -14,66 +15,75 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.shingles import mix
-from fleetlens.llm.storage import documents
-
-WINDOW = 3
-WORDS = 30
-EVERY = 20
-
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PART = 256
-
-
-def _hashes(items: list[str]) -> np.ndarray:
-    return pd.util.hash_array(np.array(items, dtype=object)) if items else np.empty(0, np.uint64)
-
-
-def _runs(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the runs of ``length`` items at ``starts``."""
-    return mix((hashes[starts[:, None] + np.arange(length)] * _FACTORS[:length]).sum(axis=1, dtype=np.uint64))
-
-
-def windows(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per text, the hashes of its windows and the first word and the word after the last of each."""
-    split = [[(line.strip(), line.split()) for line in text.split("\n") if line.strip()] for text in texts]
-    all_lines = _hashes([line for lines in split for line, _ in lines])
-    all_words = _hashes([word for lines in split for _, words in lines for word in words])
-    line_at = word_at = 0
-    for lines in split:
-        ends = np.cumsum([len(words) for _, words in lines], dtype=np.int64)
-        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
-        n = int(ends[-1]) if len(ends) else 0
-        line, word = all_lines[line_at : line_at + len(lines)], all_words[word_at : word_at + n]
-        line_at, word_at = line_at + len(lines), word_at + n
-        first = np.arange(max(len(lines) - WINDOW + 1, 0))
-        places = n - WORDS + 1
-        chosen = [starts[starts < places], ends[ends >= WORDS] - WORDS]
-        if places >= EVERY:
-            # The smallest hash of every EVERY neighbours: copies choose the same places.
-            near = np.lib.stride_tricks.sliding_window_view(word[:places], EVERY)
-            chosen.append(near.argmin(axis=1) + np.arange(len(near)))
-        at = np.unique(np.concatenate(chosen))
-        yield (
-            np.concatenate([_runs(line, first, WINDOW), _runs(word, at, WORDS)]).view(np.int64),
-            np.concatenate([starts[first], at]),
-            np.concatenate([ends[first + WINDOW - 1], at + WORDS]),
-        )
+from fleetlens.llm.shingles import Powers, mix
+from fleetlens.llm.storage import documents, stored
+
+LINES = 3
+LEAST_WORDS = 16
+EVERY = 8
+#: Bits of the filter that spares most windows that occur once the join.
+_FILTER_BITS = 1 << 26
+_PART_CHARS = 1 << 19
+
+_WORD = re.compile("[\x20\x09-\x0d]*[^\x20\x09-\x0d]+")
+_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_BYTE = np.random.default_rng(7).integers(1, 2**64, 256, dtype=np.uint64)
+
+
+def _run_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of ``items`` from ``starts`` to before ``ends``, wherever they stand."""
+    up, down = Powers.upto(len(items))
+    total = np.concatenate([[np.uint64(0)], np.cumsum(items * up[: len(items)])])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
+def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of ``texts``: how many each text has, and for all of them
+    their hashes, first words and the words after their last."""
+    encoded = [t.encode("utf-8", "replace") for t in texts]
+    data = np.frombuffer(b"\n".join([*encoded, b""]), dtype=np.uint8)
+    space = np.concatenate([[True], _SPACE[data]])
+    starts = np.flatnonzero(space[:-1] & ~space[1:])
+    ends = np.flatnonzero(~space[:-1] & space[1:])
+    if not len(starts):
+        return np.zeros(len(texts), np.int64), np.empty(0, np.int64), starts, starts
+    words = _run_hashes(_BYTE[data], starts, ends)
+    line = np.cumsum(data == 10)[starts]
+    opens = np.diff(line, prepend=-1) != 0
+    begins = opens.copy()
+    if len(words) >= EVERY:
+        # The smallest hash of every few neighbours in a line starts a part: copies choose the same words.
+        near = np.lib.stride_tricks.sliding_window_view(words, EVERY).argmin(axis=1) + np.arange(len(words) - EVERY + 1)
+        begins[near[line[: len(near)] == line[EVERY - 1 :]]] = True
+    first = np.flatnonzero(begins)
+    after = np.append(first[1:], len(words))
+    whole = opens[first] & np.append(opens, True)[after]
+    last = np.arange(len(first)) + LINES - 1
+    wholes = np.convolve(whole, np.ones(LINES, int))[LINES - 1 :] == LINES
+    enough = np.searchsorted(after, first + LEAST_WORDS)
+    last = np.where(wholes, last, np.maximum(last, enough))
+    text = np.searchsorted(np.cumsum([len(e) + 1 for e in encoded]), starts, "right")
+    inside = last < len(first)
+    inside[inside] = text[first[inside]] == text[first[last[inside]]]
+    first, after = first[inside], after[last[inside]]
+    number = text[first]
+    own = np.searchsorted(text, np.arange(len(texts)))[number]
+    hashes = _run_hashes(words, first, after).view(np.int64)
+    return np.bincount(number, minlength=len(texts)), hashes, first - own, after - own
 
 
 def without(text: str, spans: list[dict]) -> tuple[list[int], str]:
     """The places of lines that ``spans`` of words cover, and the text without these words."""
-    gone = np.zeros(len(text.split()) + 1, dtype=bool)
+    gone = np.zeros(len(_WORD.findall(text)) + 1, dtype=bool)
     for span in spans:
         gone[span["start"] : span["end"]] = True
     removed, kept, at = [], [], 0
     for place, line in enumerate(text.split("\n")):
-        words = re.findall(r"\s*\S+", line)
+        words = _WORD.findall(line)
         drop = gone[at : at + len(words)]
         at += len(words)
         if len(words) and drop.all():
@@ -83,18 +93,29 @@ def without(text: str, spans: list[dict]) -> tuple[list[int], str]:
     return removed, "\n".join(kept)
 
 
-_FOUND = pa.list_(pa.struct({"hash": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
+_WINDOWS = pa.struct({"hashes": pa.list_(pa.int64()), "starts": pa.list_(pa.int32()), "ends": pa.list_(pa.int32())})
+_WINDOWS_DDL = "hashes array<long>, starts array<int>, ends array<int>"
 _CLEAN = pa.struct({"removed": pa.list_(pa.int32()), "clean": pa.string()})
 
 
+def _lists(counts: np.ndarray, columns: list[np.ndarray]) -> pa.StructArray:
+    offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+    lists = [
+        pa.ListArray.from_arrays(offsets, pa.array(c.astype(t.type.value_type.to_pandas_dtype())))
+        for c, t in zip(columns, _WINDOWS)
+    ]
+    return pa.StructArray.from_arrays(lists, fields=list(_WINDOWS))
+
+
 def _find(texts: pa.Array) -> pa.Array:
-    parts = [pa.array([], _FOUND)]
-    for i in range(0, len(texts), _PART):
-        hashes, starts, ends = zip(*windows(texts.slice(i, _PART).to_pylist()))
-        offsets = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
-        columns = [np.concatenate(hashes), np.concatenate(starts).astype(np.int32), np.concatenate(ends).astype(np.int32)]
-        found = pa.StructArray.from_arrays([pa.array(c) for c in columns], fields=list(_FOUND.value_type))
-        parts.append(pa.ListArray.from_arrays(pa.array(offsets), found, type=_FOUND))
+    parts, waiting, size = [pa.array([], _WINDOWS)], [], 0
+    for i, text in enumerate(texts.to_pylist()):
+        waiting.append(text)
+        size += len(text)
+        if size > _PART_CHARS or i == len(texts) - 1:
+            counts, *columns = windows(waiting)
+            parts.append(_lists(counts, columns))
+            waiting, size = [], 0
     return pa.concat_arrays(parts)
 
 
@@ -103,30 +124,63 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array([r and dict(zip(("removed", "clean"), r)) for r in rows], _CLEAN)
 
 
+def _likely(found: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``found`` with a row per window that may be among the ``repeated`` hashes.
+
+    A filter of fixed size tells: it lets through all that are and, while the
+    corpus is not huge, few others."""
+    bits = np.zeros(_FILTER_BITS // 64, dtype=np.int64)
+    bucket = F.col("hash").bitwiseAND(_FILTER_BITS - 1)
+    marks = repeated.groupBy(F.shiftright(bucket, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, int(hash & 63))")).alias("bits")
+    ).toArrow()
+    bits[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    shared = found.sparkSession.sparkContext.broadcast(bits)
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            hashes, starts, ends = (part.column(c) for c in ("hashes", "starts", "ends"))
+            row = np.repeat(np.arange(len(part)), np.diff(hashes.offsets.to_numpy()))
+            values = hashes.flatten().to_numpy()
+            at = (values & (_FILTER_BITS - 1)) >> 6
+            kept = np.flatnonzero((shared.value[at] >> (values & 63)) & 1)
+            row = pa.array(row[kept])
+            columns = [part.column("id").take(row), part.column("row_key").take(row), pa.array(values[kept])]
+            columns += [x.flatten().take(pa.array(kept)) for x in (starts, ends)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "row_key", "hash", "start", "end"])
+
+    id_type = found.schema["id"].dataType.simpleString()
+    return found.mapInArrow(batches, f"id {id_type}, row_key long, hash long, start int, end int")
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``row`` (all its columns), ``n_lines``,
     ``removed`` (places of the lines removed as a whole, from 0) and ``clean``
     (the text without the repeated passages).
 
-    The first occurrence is that with the smallest id, then place.  Blank
-    lines are not part of windows and stay.  Repeats of under three lines and
-    under 30 words stay; of a repeat that starts or ends within a line, up to
-    19 words may stay at that end.  Rows that repeat both id and text are one
-    document to this operator and are treated alike.
+    The first occurrence is that with the smallest id, then place; a later one
+    that overlaps it takes nothing from it.  Blank lines are not part of windows
+    and stay.  Repeats of under three lines and under 16 words stay; of a longer
+    repeat that starts or ends within a line, up to 15 words may stay at that
+    end.  Rows that repeat both id and text are one document to this operator and
+    are treated alike.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    find = F.arrow_udf(_find, "array<struct<hash: long, start: int, end: int>>")
-    cut = F.arrow_udf(_cut, "removed array<int>, clean string")
+    find, cut = F.arrow_udf(_find, _WINDOWS_DDL), F.arrow_udf(_cut, "removed array<int>, clean string")
     keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text.alias("body")).withColumn(
         "row_key", F.xxhash64("id", "body")
     )
-    found = keyed.select("id", "row_key", F.explode(find("body")).alias("window")).select("id", "row_key", "window.*")
-    place = F.struct(F.isnull("id").alias("no_id"), "id", "row_key", F.col("start").alias("place"))
-    repeated = (
-        found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n")
+    found = stored(keyed.select("id", "row_key", find("body").alias("w")).select("id", "row_key", "w.*"), "line-windows")
+    counts = found.select(F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    repeated = stored(counts.filter("n > 1").select("hash"), "repeated-windows")
+    likely = _likely(found, repeated)
+    place = F.struct(F.isnull("id").alias("no_id"), "id", "row_key", "start", "end")
+    firsts = likely.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    start = F.when(F.col("row_key") == F.col("first.row_key"), F.greatest("start", "first.end")).otherwise(F.col("start"))
+    later = likely.join(firsts, "hash").filter(place != F.col("first"))
+    covered = later.select("row_key", start.alias("start"), "end").filter("start < end").groupBy("row_key").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")
     )
-    later = found.join(repeated, "hash").filter(place != F.col("first"))
-    covered = later.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return (
         keyed.join(covered, "row_key", "left")
         .withColumn("cut", cut("body", "spans"))

@@ -33,7 +33,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-class _Powers:
+class Powers:
     """Powers of the base and of its inverse modulo 2**64, up to the longest chunk seen."""
 
     up = down = np.ones(1, dtype=np.uint64)
@@ -84,7 +84,7 @@ def _chunk_sets(data: np.ndarray, bounds: np.ndarray, words: int, separator: np.
     opens[edges] |= inside[edges]
     closes[edges - 1] |= inside[edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _Powers.upto(len(data))
+    up, down = Powers.upto(len(data))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE[data] * up[: len(data)], out=total[1:])
     word = mix((total[ends] - total[starts]) * down[starts])
