@@ -76,21 +76,25 @@ def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return np.bincount(number, minlength=len(texts)), hashes, first - own, after - own
 
 
-def without(text: str, spans: list[dict]) -> tuple[list[int], str]:
-    """The places of lines that ``spans`` of words cover, and the text without these words."""
-    gone = np.zeros(len(_WORD.findall(text)) + 1, dtype=bool)
-    for span in spans:
-        gone[span["start"] : span["end"]] = True
-    removed, kept, at = [], [], 0
-    for place, line in enumerate(text.split("\n")):
-        words = _WORD.findall(line)
-        drop = gone[at : at + len(words)]
-        at += len(words)
-        if len(words) and drop.all():
-            removed.append(place)
-        else:
-            kept.append("".join(w for w, d in zip(words, drop) if not d).lstrip() if drop.any() else line)
-    return removed, "\n".join(kept)
+def without(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], str]:
+    """The places of lines that spans of words cover, and the text without these words."""
+    data = np.frombuffer(f"{text}\n".encode("utf-8", "replace"), dtype=np.uint8)
+    space = np.concatenate([[True], _SPACE[data]])
+    line = np.cumsum(data == 10)[np.flatnonzero(space[:-1] & ~space[1:])]
+    edges = np.zeros(len(line) + 1, dtype=np.int64)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, ends, -1)
+    gone = np.cumsum(edges)[:-1] > 0
+    lines = text.split("\n")
+    total = np.bincount(line, minlength=len(lines))
+    lost = np.bincount(line[gone], minlength=len(lines))
+    removed = np.flatnonzero((lost == total) & (total > 0))
+    for place in np.flatnonzero((lost > 0) & (lost < total)).tolist():
+        drop = gone[np.searchsorted(line, place) :].tolist()
+        lines[place] = "".join(w for w, d in zip(_WORD.findall(lines[place]), drop) if not d).lstrip()
+    for place in removed.tolist():
+        lines[place] = None
+    return removed.tolist(), "\n".join(found for found in lines if found is not None)
 
 
 _WINDOWS = pa.struct({"hashes": pa.list_(pa.int64()), "starts": pa.list_(pa.int32()), "ends": pa.list_(pa.int32())})
@@ -120,8 +124,11 @@ def _find(texts: pa.Array) -> pa.Array:
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = (without(t.as_py(), s.as_py()) if s.is_valid else None for t, s in zip(texts, spans))
-    return pa.array([r and dict(zip(("removed", "clean"), r)) for r in rows], _CLEAN)
+    rows, bounds = [], spans.offsets.to_numpy() - spans.offsets[0].as_py()
+    starts, ends = (x.to_numpy() for x in spans.flatten().flatten())
+    for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
+        rows.append(dict(zip(("removed", "clean"), without(text.as_py(), starts[a:b], ends[a:b]))) if b > a else None)
+    return pa.array(rows, _CLEAN)
 
 
 def _likely(found: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -165,36 +172,39 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     end.  Rows that repeat both id and text are one document to this operator and
     are treated alike.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
     find, cut = F.arrow_udf(_find, _WINDOWS_DDL), F.arrow_udf(_cut, "removed array<int>, clean string")
-    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text.alias("body")).withColumn(
-        "row_key", F.xxhash64("id", "body")
-    )
-    found = stored(keyed.select("id", "row_key", find("body").alias("w")).select("id", "row_key", "w.*"), "line-windows")
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, F.coalesce(text_col, F.lit(""))).alias("row_key"))
+    body = F.coalesce(F.col("row")[text_col], F.lit(""))
+    found = keyed.select(F.col("row")[id_col].alias("id"), "row_key", find(body).alias("w")).select("id", "row_key", "w.*")
+    found = stored(found, "line-windows")
     counts = found.select(F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
     repeated = stored(counts.filter("n > 1").select("hash"), "repeated-windows")
     likely = _likely(found, repeated)
     place = F.struct(F.isnull("id").alias("no_id"), "id", "row_key", "start", "end")
-    firsts = likely.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    start = F.when(F.col("row_key") == F.col("first.row_key"), F.greatest("start", "first.end")).otherwise(F.col("start"))
-    later = likely.join(firsts, "hash").filter(place != F.col("first"))
+    firsts = likely.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    firsts = firsts.select("hash", *[F.col(f"first.{c}").alias(f"first_{c}") for c in ("row_key", "start", "end")])
+    # Within the document of the first occurrence, a later one takes only what lies behind it.
+    own = F.col("row_key") == F.col("first_row_key")
+    later = likely.drop("id").join(firsts, "hash").filter(~own | (F.col("start") != F.col("first_start")))
+    start = F.when(own, F.greatest("start", "first_end")).otherwise(F.col("start"))
     covered = later.select("row_key", start.alias("start"), "end").filter("start < end").groupBy("row_key").agg(
         F.collect_set(F.struct("start", "end")).alias("spans")
     )
+    spans = F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>"))
     return (
         keyed.join(covered, "row_key", "left")
-        .withColumn("cut", cut("body", "spans"))
+        .withColumn("cut", cut(body, spans))
         .select(
             "row",
-            F.size(F.split("body", "\n")).alias("n_lines"),
+            F.size(F.split(body, "\n")).alias("n_lines"),
             F.coalesce("cut.removed", F.array().cast("array<int>")).alias("removed"),
-            F.coalesce("cut.clean", "body").alias("clean"),
+            F.coalesce("cut.clean", body).alias("clean"),
         )
     )
 
 
 def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without passages that occurred before."""
-    return drop_repeated_lines(documents(spark, root)).select(
+    return drop_repeated_lines(documents(spark, root).select("doc_id", "text")).select(
         "row.doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed", F.col("clean").alias("text")
     )
