@@ -125,7 +125,7 @@ def _find(texts: pa.Array) -> pa.Array:
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows, bounds = [], spans.offsets.to_numpy() - spans.offsets[0].as_py()
-    starts, ends = (x.to_numpy() for x in spans.flatten().flatten())
+    starts, ends = np.divmod(spans.flatten().to_numpy(), 1 << 32)
     for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
         rows.append(dict(zip(("removed", "clean"), without(text.as_py(), starts[a:b], ends[a:b]))) if b > a else None)
     return pa.array(rows, _CLEAN)
@@ -181,16 +181,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeated = stored(counts.filter("n > 1").select("hash"), "repeated-windows")
     likely = _likely(found, repeated)
     place = F.struct(F.isnull("id").alias("no_id"), "id", "row_key", "start", "end")
-    firsts = likely.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    firsts = likely.groupBy("hash").agg(F.min(place).alias("first"))
     firsts = firsts.select("hash", *[F.col(f"first.{c}").alias(f"first_{c}") for c in ("row_key", "start", "end")])
     # Within the document of the first occurrence, a later one takes only what lies behind it.
     own = F.col("row_key") == F.col("first_row_key")
     later = likely.drop("id").join(firsts, "hash").filter(~own | (F.col("start") != F.col("first_start")))
     start = F.when(own, F.greatest("start", "first_end")).otherwise(F.col("start"))
-    covered = later.select("row_key", start.alias("start"), "end").filter("start < end").groupBy("row_key").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans")
-    )
-    spans = F.coalesce("spans", F.array().cast("array<struct<start: int, end: int>>"))
+    # A span is one number: its start in the upper half, its end in the lower.
+    span = F.shiftleft(start.cast("long"), 32) + F.col("end")
+    covered = later.filter(start < F.col("end")).groupBy("row_key").agg(F.collect_set(span).alias("spans"))
+    spans = F.coalesce("spans", F.array().cast("array<long>"))
     return (
         keyed.join(covered, "row_key", "left")
         .withColumn("cut", cut(body, spans))
