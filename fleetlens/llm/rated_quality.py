@@ -70,7 +70,10 @@ def fit_grades(
     """Maximum likelihood with an absolute-value penalty, by adaptive gradient steps.
 
     The default penalty grows with the number of rated documents, from 1 to 3,
-    so that rare features can still be learnt from few."""
+    so that rare features can still be learnt from few.  Without ratings every
+    document gets the highest grade."""
+    if not len(rows):
+        return GradeModel(np.empty(0, np.uint64), np.empty(0), np.full(GRADES - 1, -np.inf))
     if penalty is None:
         penalty = min(3.0, 1 + len(rows) / 4000)
     hashes, column = np.unique(np.concatenate([np.empty(0, np.uint64), *rows]), return_inverse=True)

@@ -34,7 +34,7 @@ SMOOTHING = 0.2
 RAREST = 1e-6
 # No piece spans two of these: marks stand only at the start of pieces or fill them.
 _UNITS = re.compile("▁*[^▁\n]+|▁+|\n")
-_SLICE_CHARS = 1 << 19
+_SLICE_CHARS = 1 << 17
 
 
 def model_bytes(path: str | None = None) -> bytes:

@@ -285,6 +285,12 @@ def test_grades_on_held_out_documents():
     assert np.mean((tails[:, 1] >= 0.5) == (grades[400:] == 2)) > 0.95
 
 
+def test_without_ratings_every_document_is_kept(docs):
+    model = rated_quality.fit_grades([], np.empty(0, int))
+    graded = rated_quality.grade_documents(docs, model).collect()
+    assert len(graded) == len(ODD) and all(r.kept and r.expected_grade == 2 for r in graded)
+
+
 def test_sampled_segmentations(docs):
     rows = segmentation.sample_segmentations(docs.filter("doc_id <> 7")).withColumn("back", segmentation.decoder()("ids")).collect()
     texts = {i: text or "" for i, text, _ in ODD}
@@ -322,7 +328,13 @@ def test_segmentations_use_pieces_of_several_spaces():
     assert any(i in ids for *_, ids in rows for i in lattice.ids[0, 1:8])
 
 
-@pytest.mark.parametrize("operator", [exact_dedup.label_copies, near_dedup.near_copies, packing.pack_documents])
+@pytest.mark.parametrize(
+    "operator",
+    [
+        exact_dedup.label_copies, near_dedup.near_copies, packing.pack_documents, quality_rules.drop_poor_documents,
+        licenses.find_licenses, segmentation.sample_segmentations,
+    ],
+)
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).count() == 0
 
