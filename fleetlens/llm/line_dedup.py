@@ -139,7 +139,7 @@ def _likely(found: DataFrame, repeated: DataFrame) -> DataFrame:
     bits = np.zeros(_FILTER_BITS // 64, dtype=np.int64)
     bucket = F.col("hash").bitwiseAND(_FILTER_BITS - 1)
     marks = repeated.groupBy(F.shiftright(bucket, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, int(hash & 63))")).alias("bits")
+        F.bit_or(F.expr("shiftleft(1L, int(hash & 63))")).alias("bits")
     ).toArrow()
     bits[marks["word"].to_numpy()] = marks["bits"].to_numpy()
     shared = found.sparkSession.sparkContext.broadcast(bits)
