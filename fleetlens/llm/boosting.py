@@ -9,29 +9,34 @@ from pyspark.sql import SparkSession
 
 
 class Trees:
-    """The fitted trees as plain arrays, small enough to travel with a task."""
+    """The fitted trees as plain arrays, small enough to travel with a task.
 
-    def __init__(self, model):
-        self.weights = list(model.treeWeights)
-        self.nodes = [self._walk(tree._java_obj.rootNode()) for tree in model.trees]
+    All trees share the arrays; a leaf is its own child on both sides."""
 
-    @classmethod
-    def _walk(cls, node) -> tuple:
-        if node.getClass().getSimpleName() == "LeafNode":
-            return (float(node.prediction()),)
-        split = node.split()
-        return int(split.featureIndex()), float(split.threshold()), cls._walk(node.leftChild()), cls._walk(node.rightChild())
+    def __init__(self, model):
+        self.nodes: list[tuple[int, float, int, int, float]] = []
+        self.roots = np.array([self._add(tree._java_obj.rootNode()) for tree in model.trees])
+        self.weights = np.array(list(model.treeWeights))
+        self.depth = max(tree.depth for tree in model.trees)
+        self.feature, self.limit, self.left, self.right, self.value = map(np.array, zip(*self.nodes))
+
+    def _add(self, node) -> int:
+        at = len(self.nodes)
+        self.nodes.append((0, 0.0, at, at, float(node.prediction())))
+        if node.getClass().getSimpleName() != "LeafNode":
+            split = node.split()
+            left, right = self._add(node.leftChild()), self._add(node.rightChild())
+            self.nodes[at] = (int(split.featureIndex()), float(split.threshold()), left, right, 0.0)
+        return at
 
     def probability(self, features: np.ndarray) -> np.ndarray:
         """Of the positive class, per row of ``features``."""
-        total = np.zeros(len(features))
-        for weight, tree in zip(self.weights, self.nodes):
-            for i, row in enumerate(features):
-                node = tree
-                while len(node) > 1:
-                    node = node[2] if row[node[0]] <= node[1] else node[3]
-                total[i] += weight * node[0]
-        return 1 / (1 + np.exp(-2 * total))
+        rows = np.arange(len(features))[:, None]
+        node = np.tile(self.roots, (len(features), 1))
+        for _ in range(self.depth):
+            low = features[rows, self.feature[node]] <= self.limit[node]
+            node = np.where(low, self.left[node], self.right[node])
+        return 1 / (1 + np.exp(-2 * self.value[node] @ self.weights))
 
 
 def fit_trees(spark: SparkSession, features: np.ndarray, labels: np.ndarray, rounds: int = 15, depth: int = 4) -> Trees:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ ADDED_KINDS = ("secret", "account", "number")
 EXAMPLES = 3000
 MIN_PRECISION = 0.98
 
-_LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -71,15 +72,17 @@ def base_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     after = 0
     at = text.find("@")
     while at >= 0:
-        before = text[after:at]
-        start = after + len(before.rstrip(_LOCAL_PART))
+        start = at
+        while start > after and text[start - 1] in _LOCAL_PART:
+            start -= 1
         domain = _DOMAIN.match(text, at) if start < at else None
         if domain:
             found["email"].append((start, domain.end()))
             after = domain.end()
         at = text.find("@", max(at + 1, after))
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in parts):
             found["ip"].append(m.span())
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and _luhn(digits):
@@ -133,7 +136,7 @@ def _examples(n: int) -> list[tuple[str, str, str, int]]:
     word = lambda: draw.choice("correct horse battery staple river window orange silent summer market yellow garden simple".split())
     phrase = lambda: draw.choice("-_.!").join(word() for _ in range(draw.randint(2, 5)))
     personal = [
-        lambda: (draw.choice(["call ", "phone: ", "tel. ", "mobile "]), f"({digits(3)}) {digits(3)}-{digits(4)}"),
+        lambda: (draw.choice(["call ", "phone: ", "tel. ", "mobile ", "", "or "]), f"({digits(3)}) {digits(3)}-{digits(4)}"),
         lambda: (draw.choice(["call ", "contact ", "fax "]), f"0{digits(2)} {digits(4)} {digits(4)}"),
         lambda: (draw.choice(["ssn ", "social security ", "insurance id "]), f"{digits(3)}-{digits(2)}-{digits(4)}"),
         lambda: (draw.choice(["iban ", "account ", "bank transfer to "]), f"{mixed(2, letters)}{digits(2)} {digits(4)} {digits(4)} {digits(4)} {digits(2)}"),
@@ -186,8 +189,28 @@ def trained(spark: SparkSession, examples: int = EXAMPLES, precision: float = MI
     return trees, limits
 
 
-def _overlaps(a: int, b: int, taken: list[tuple[int, int]]) -> bool:
-    return any(a < end and start < b for start, end in taken)
+class _Taken:
+    """Spans in the order of the text that do not overlap."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for a, b in sorted(spans):
+            if self.ends and a < self.ends[-1]:
+                self.ends[-1] = max(b, self.ends[-1])
+            else:
+                self.starts.append(a)
+                self.ends.append(b)
+
+    def overlaps(self, a: int, b: int) -> bool:
+        before = bisect_left(self.starts, b)
+        return before > 0 and a < self.ends[before - 1]
+
+    def add(self, a: int, b: int) -> None:
+        """Take a span that overlaps none."""
+        at = bisect_left(self.starts, a)
+        self.starts.insert(at, a)
+        self.ends.insert(at, b)
 
 
 def scanner(spark: SparkSession, redact: bool = True) -> Callable[[Column], Column]:
@@ -202,14 +225,15 @@ def scanner(spark: SparkSession, redact: bool = True) -> Callable[[Column], Colu
         if not may_hold.search(text):
             return [], [], text if redact else None
         base = base_spans(text)
-        taken = [span for spans in base.values() for span in spans]
-        proposed = [p for p in proposals(text) if not _overlaps(p[1], p[2], taken)]
+        taken = _Taken([span for spans in base.values() for span in spans])
+        proposed = [p for p in proposals(text) if not taken.overlaps(p[1], p[2])]
         added = []
         if proposed:
             scores = trees.probability(np.array([_features(text, *p) for p in proposed], dtype=float))
             for i in np.argsort(-scores, kind="stable"):
                 kind, a, b = proposed[i]
-                if scores[i] >= limits[kind] and not _overlaps(a, b, [(s, e) for _, s, e in added]):
+                if scores[i] >= limits[kind] and not taken.overlaps(a, b):
+                    taken.add(a, b)
                     added.append((kind, a, b))
         added.sort(key=lambda s: (ADDED_KINDS.index(s[0]), s[1]))
         found = [(kind, *span) for kind in BASE_KINDS for span in base[kind]]
