@@ -3,8 +3,10 @@
 Each document is measured on its own (words, symbols, repeated lines and
 repeated word windows).  The share of a host's documents that fail a rule is
 then shrunk towards the fleet of hosts with a beta prior fitted to all hosts,
-so that a host with few documents is not condemned by one of them, and the
-host's verdict is joined back to its documents.
+so that a host with few documents is not condemned by one of them.  The rate
+decides how its documents are judged: a trusted host's failures are put down
+to its subject (tables, code), other hosts lose the documents that fail, and a
+condemned host loses all of them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ MAX_REPEATED_SHARE = 0.5
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUPLICATE_LINES = 0.3
 MAX_HOST_FAILURES = 0.75
+# A host is trusted when it fails less than this share as often as the mean host.
+TRUSTED_SHARE = 0.5
 
 _FAILED = f"""
     base_failed OR n_symbols > {MAX_SYMBOLS_PER_WORD} * n_words OR n_dup_lines > {MAX_DUPLICATE_LINES} * n_lines
@@ -88,23 +92,25 @@ def host_rates(measured: DataFrame, host: str) -> DataFrame:
     noise = mean * (1 - mean) * (fit["chance"] or 0.0)
     excess = max((fit["spread"] or 0.0) - noise, 1e-6)
     strength = max(mean * (1 - mean) / excess - 1, 1.0)
-    return hosts.withColumn("failure_rate", (F.col("failures") + mean * strength) / (F.col("documents") + strength))
+    rate = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
+    return hosts.select("*", rate.alias("failure_rate"), F.lit(mean).alias("mean_rate"))
 
 
 def judge(measured: DataFrame, host: str, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """``measured`` with ``failure_rate`` of the document's host and ``kept``.
 
-    A document goes when it fails the base rule or when its host's shrunk
-    failure rate exceeds ``max_failures``.  Documents without a host are
-    judged by the base rule alone.  ``measured`` should be a stored table: it
-    is read twice.
+    A document goes when it fails the base rule, when its host's shrunk
+    failure rate exceeds ``max_failures``, or when it fails any other rule and
+    its host isn't trusted.  Documents without a host are judged as those of
+    an untrusted one.  ``measured`` should be a stored table: it is read twice.
     """
-    rates = host_rates(measured, host).select("host", "failure_rate")
+    rates = host_rates(measured, host).select("host", "failure_rate", "mean_rate")
     condemned = F.coalesce(F.col("failure_rate") > max_failures, F.lit(False))
+    trusted = F.coalesce(F.col("failure_rate") < TRUSTED_SHARE * F.col("mean_rate"), F.lit(False))
     return (
         measured.join(rates, F.col(host) == F.col("host"), "left")
-        .drop("host")
-        .withColumn("kept", ~F.col("base_failed") & ~condemned)
+        .withColumn("kept", ~F.col("base_failed") & ~condemned & (trusted | ~F.col("failed")))
+        .drop("host", "mean_rate")
     )
 
 
