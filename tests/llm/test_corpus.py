@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,14 @@ def test_host_with_failing_documents_is_condemned(spark):
     assert kept["h3"] is False and kept["h0"] and kept["h1"]
 
 
+def test_hosts_decide_on_documents_that_fail_a_rule(spark):
+    failures = {"tables": 1, "mixed": 12, "spam": 39, "other": 14}
+    rows = [(h, d, d < n, False) for h, n in failures.items() for d in range(40)] + [(None, 0, True, False), (None, 1, False, False)]
+    measured = spark.createDataFrame(rows, "site string, d int, failed boolean, base_failed boolean")
+    kept = collections.Counter(r.site for r in quality_rules.judge(measured, "site").filter("kept").collect())
+    assert kept == {"tables": 40, "mixed": 28, "other": 26, None: 1}
+
+
 def test_near_copies(docs):
     found = {(r.id, r.component_id, r.n_shingles) for r in near_dedup.near_copies(docs).collect()}
     assert {(7, 7, 398), (8, 7, 398), (9, 7, 397), (10, 10, 2), (3, 3, 0), (5, 5, 0), (1, 1, 1), (None, 1, 1)} <= found
@@ -133,6 +142,59 @@ def test_personal_data(spark):
     assert clean[1].startswith("Mail to [email] or [phone], from [ip] or 10.0.0.999. Card [card]") and "[secret]" in clean[1]
 
 
+def test_base_spans_equal_the_plain_patterns():
+    def plain(text):
+        found = {
+            "email": [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)],
+            "ip": [
+                m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+                if all(int(p) <= 255 for p in m[0].split("."))
+            ],
+            "card": [], "phone": [],
+        }
+        for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+            digits = [int(c) for c in m[0] if c.isdigit()]
+            doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+            if 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0:
+                found["card"].append(m.span())
+        for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text):
+            if 8 <= sum(c.isdigit() for c in m[0]) <= 15:
+                found["phone"].append(m.span())
+        return found
+
+    draw = np.random.default_rng(1)
+    for alphabet, length in [("a.@-", 14), ("12.", 16), ("0145 -", 40), ("+12 (.)-", 20), ("aé@.+1 -_", 30)]:
+        for _ in range(3000):
+            text = "".join(draw.choice(list(alphabet), length))
+            assert personal_data.base_spans(text) == plain(text), text
+
+
+def test_long_contact_list_is_scanned_in_time(spark):
+    # Made-up contacts for the test.
+    line = "call (555) 010-{0:04d} or jo{0}@example.com, card 4111 1111 1111 1111, @{0} password=Zx{0}qWv9\n"
+    text = "".join(line.format(i) for i in range(10_000))
+    table = spark.createDataFrame([(text,), ("a@" * 300_000,), ("0" * 9000 + ".1.1.1",)], "text string")
+    start = time.monotonic()
+    clean = [r.text for r in personal_data.redact_documents(table).collect()]
+    assert time.monotonic() - start < 60
+    assert clean[0].count("[email]") == clean[0].count("[card]") == 10_000 and clean[2] == "[ip]"
+
+
+def test_personal_data_in_other_words_than_the_examples(spark):
+    # Made-up personal data for the test, in sentences that no training template holds.
+    personal = [
+        ("You can reach me at (212) 555-0147 after lunch", "(212) 555-0147"),
+        ("the database password = Tr0ub4dor9x works again", "Tr0ub4dor9x"),
+        ("export API_TOKEN: 7f3c9a1e5b8d2046aa17c3e9", "7f3c9a1e5b8d2046aa17c3e9"),
+        ("Please wire it to DE89 3704 0044 0532 0130 00 today", "DE89 3704 0044 0532 0130 00"),
+    ]
+    harmless = ["The festival ran from 2019-05-04 to 2019-05-11.", "See chapter 12.4.2010 and page 1234567.", "We sold 12 000 000 copies."]
+    table = spark.createDataFrame([(t,) for t in [*(t for t, _ in personal), *harmless]], "text string")
+    clean = [r.text for r in personal_data.redact_documents(table).collect()]
+    assert all(value not in text for (_, value), text in zip(personal, clean))
+    assert clean[len(personal) :] == harmless
+
+
 def test_secrets_without_digits(spark):
     # Made-up secrets for the test.
     secrets = ["password: correct-horse-battery", "pwd=QwmZrTxuLpo", "api_key = \"kdUwqPzmXcnRbtYeoLsa"]
@@ -223,6 +285,25 @@ WORDINGS = [
     "Licensed under CC BY-SA 4.0.",
     "Licensed under CC BY 4.0.",
     "Copyright (c) 2020 Example. All rights reserved.",
+    "The MIT License",
+    """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at the address below. */
+""",
+    "This is free and unencumbered software released into the public domain.",
+    *(
+        f"""This {subject} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {name} Public License
+as published by the Free Software Foundation; either version {version}
+of the License, or (at your option) any later version.
+"""
+        for name, version in [("General", "2"), ("Lesser General", "2.1"), ("Lesser General", "3"), ("Affero General", "3")]
+        for subject in ("program", "library")
+    ),
 ]
 
 
@@ -233,6 +314,29 @@ def test_every_license_rule_fits_its_original_wording(spark):
         assert (found[i].licenses, found[i].sentences) == ([name], order)
 
 
+def test_notices_name_their_license(spark):
+    notices = {
+        "# SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: GPL-2.0-or-later\nimport os": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "This project is licensed under the MIT License.": ["MIT"],
+        "All source code is released under the terms of the\nBSD 3-Clause license.": ["BSD-3-Clause"],
+        "Mozilla Public License Version 2.0": ["MPL-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n": ["GPL-2.0-only"],
+        "CC0 1.0 Universal": ["CC0-1.0"],
+        "ISC License": ["ISC"],
+        "She studied at MIT.\nMIT\nThe permission was licensed.": [],
+        "A driving license under the seat": [],
+    }
+    found = licenses.find_licenses(spark.createDataFrame([(t,) for t in notices], "text string")).collect()
+    assert {r.row.text: r.licenses for r in found} == notices
+
+
+def test_every_license_is_known_by_its_identifier(spark):
+    table = spark.createDataFrame([(n, f"SPDX-License-Identifier: {n}") for n in licenses.NAMES], "name string, text string")
+    assert all(r.licenses == [r.row.name] for r in licenses.find_licenses(table).collect())
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = spark.range(4000).select("id", F.pmod(F.col("id"), F.lit(3)).alias("h"), (F.col("id") % 97 + 16).alias("size"))
     rows = rows.withColumn("h", F.when(F.col("h") == 0, 5).otherwise(F.xxhash64("id")))
