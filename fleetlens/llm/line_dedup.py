@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.shingles import Powers, mix
@@ -25,8 +25,10 @@ from fleetlens.llm.storage import documents, stored
 LINES = 3
 LEAST_WORDS = 16
 EVERY = 8
-#: Bits of the filter that spares most windows that occur once the join.
-_FILTER_BITS = 1 << 26
+#: Ranges of hashes in which repeated windows are looked for.
+_RANGES = 2048
+#: Bits of the filter that spares most windows that occur once the sorting.
+_LEAST_BITS, _MOST_BITS = 1 << 20, 1 << 30
 _PART_CHARS = 1 << 19
 
 _WORD = re.compile("[\x20\x09-\x0d]*[^\x20\x09-\x0d]+")
@@ -131,26 +133,63 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(rows, _CLEAN)
 
 
+def _repeated(found: DataFrame) -> DataFrame:
+    """The hashes of windows that occur more than once.
+
+    Hashes travel in lists, one for each batch and range of hashes."""
+    edges = (np.arange(1, _RANGES, dtype=np.int64) - _RANGES // 2) * (2**64 // _RANGES)
+
+    def dealt(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            hashes = np.sort(part.column("hashes").flatten().to_numpy())
+            # Two of a kind tell as much as many.
+            hashes = np.concatenate([hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]]])
+            bounds = np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
+            lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes))
+            full = pa.array(np.flatnonzero(np.diff(bounds)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([full, lists.take(full)], names=["range", "hashes"])
+
+    def twice(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = np.sort(np.concatenate([np.empty(0, np.int64), *(p.column("hashes").flatten().to_numpy() for p in parts)]))
+        again = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
+        yield pa.RecordBatch.from_arrays([pa.array(again)], names=["hash"])
+
+    lists = found.select("hashes").mapInArrow(dealt, "range int, hashes array<long>")
+    return lists.repartition("range").mapInArrow(twice, "hash long")
+
+
+def _filter(repeated: DataFrame) -> np.ndarray:
+    """A bit for each of the ``repeated`` hashes, in a field that grows with their number."""
+    size = min(max(8 * repeated.count(), _LEAST_BITS), _MOST_BITS)
+    size = 1 << (size - 1).bit_length()
+    bit = F.col("hash").bitwiseAND(size - 1)
+    marks = (
+        repeated.select(F.shiftright(bit, 15).alias("part"), bit.bitwiseAND((1 << 15) - 1).alias("bit"))
+        .repartition("part")
+        .groupBy("part")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+        .toArrow()
+    )
+    bits = np.zeros((size >> 15, 1 << 12), dtype=np.uint8)
+    for part, found in zip(marks["part"].to_pylist(), marks["bits"]):
+        bits[part] = np.frombuffer(found.as_buffer(), dtype=np.uint8)
+    return bits.reshape(-1)
+
+
 def _likely(found: DataFrame, repeated: DataFrame) -> DataFrame:
     """``found`` with a row per window that may be among the ``repeated`` hashes.
 
-    A filter of fixed size tells: it lets through all that are and, while the
-    corpus is not huge, few others."""
-    bits = np.zeros(_FILTER_BITS // 64, dtype=np.int64)
-    bucket = F.col("hash").bitwiseAND(_FILTER_BITS - 1)
-    marks = repeated.groupBy(F.shiftright(bucket, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(hash & 63))")).alias("bits")
-    ).toArrow()
-    bits[marks["word"].to_numpy()] = marks["bits"].to_numpy()
-    shared = found.sparkSession.sparkContext.broadcast(bits)
+    A filter tells: it lets through all that are and few others."""
+    shared = found.sparkSession.sparkContext.broadcast(_filter(repeated))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
         for part in parts:
             hashes, starts, ends = (part.column(c) for c in ("hashes", "starts", "ends"))
             row = np.repeat(np.arange(len(part)), np.diff(hashes.offsets.to_numpy()))
             values = hashes.flatten().to_numpy()
-            at = (values & (_FILTER_BITS - 1)) >> 6
-            kept = np.flatnonzero((shared.value[at] >> (values & 63)) & 1)
+            at = values & (8 * len(bits) - 1)
+            kept = np.flatnonzero((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1)
             row = pa.array(row[kept])
             columns = [part.column("id").take(row), part.column("row_key").take(row), pa.array(values[kept])]
             columns += [x.flatten().take(pa.array(kept)) for x in (starts, ends)]
@@ -177,15 +216,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     body = F.coalesce(F.col("row")[text_col], F.lit(""))
     found = keyed.select(F.col("row")[id_col].alias("id"), "row_key", find(body).alias("w")).select("id", "row_key", "w.*")
     found = stored(found, "line-windows")
-    counts = found.select(F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
-    repeated = stored(counts.filter("n > 1").select("hash"), "repeated-windows")
-    likely = _likely(found, repeated)
-    place = F.struct(F.isnull("id").alias("no_id"), "id", "row_key", "start", "end")
-    firsts = likely.groupBy("hash").agg(F.min(place).alias("first"))
-    firsts = firsts.select("hash", *[F.col(f"first.{c}").alias(f"first_{c}") for c in ("row_key", "start", "end")])
+    repeated = stored(_repeated(found), "repeated-windows")
+    places = Window.partitionBy("hash").orderBy(F.isnull("id"), "id", "row_key", "start", "end")
+    places = places.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    likely = _likely(found, repeated).select(
+        "row_key", "start", "end", *[F.first(c).over(places).alias(f"first_{c}") for c in ("row_key", "start", "end")]
+    )
     # Within the document of the first occurrence, a later one takes only what lies behind it.
     own = F.col("row_key") == F.col("first_row_key")
-    later = likely.drop("id").join(firsts, "hash").filter(~own | (F.col("start") != F.col("first_start")))
+    later = likely.filter(~own | (F.col("start") != F.col("first_start")))
     start = F.when(own, F.greatest("start", "first_end")).otherwise(F.col("start"))
     # A span is one number: its start in the upper half, its end in the lower.
     span = F.shiftleft(start.cast("long"), 32) + F.col("end")
@@ -196,7 +235,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .withColumn("cut", cut(body, spans))
         .select(
             "row",
-            F.size(F.split(body, "\n")).alias("n_lines"),
+            (F.octet_length(body) - F.octet_length(F.replace(body, F.lit("\n"), F.lit(""))) + 1).alias("n_lines"),
             F.coalesce("cut.removed", F.array().cast("array<int>")).alias("removed"),
             F.coalesce("cut.clean", body).alias("clean"),
         )

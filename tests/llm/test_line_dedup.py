@@ -3,6 +3,8 @@
 import collections
 import random
 
+from pyspark.sql import functions as F
+
 from fleetlens.llm import line_dedup
 
 
@@ -63,3 +65,10 @@ def test_odd_rows(spark):
     assert left[3] == "" and left[None] == "x y\nz\nz" and left[4] == " \r\n\t"
     assert len(left[6].split()) < len(left[5].split()) <= 32
     assert clean(spark, rows[:0]) == {}
+
+
+def test_the_filter_stays_selective_with_many_repeats(spark):
+    repeated = spark.range(30_000_000).select(F.xxhash64("id").alias("hash"))
+    others = spark.range(-1000, 0).select("id", F.col("id").alias("row_key"), F.array(F.xxhash64("id")).alias("hashes"))
+    others = others.withColumns({"starts": F.array(F.lit(0)), "ends": F.array(F.lit(3))})
+    assert line_dedup._likely(others, repeated).count() < 200
