@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -179,7 +180,9 @@ def _filter(repeated: DataFrame) -> np.ndarray:
 def _likely(found: DataFrame, repeated: DataFrame) -> DataFrame:
     """``found`` with a row per window that may be among the ``repeated`` hashes.
 
-    A filter tells: it lets through all that are and few others."""
+    A filter tells: it lets through all that are and few others.  A window that an
+    earlier document of the same batch has is ``later`` for sure; it needs no
+    comparison and is dealt by its document, so that common windows spread."""
     shared = found.sparkSession.sparkContext.broadcast(_filter(repeated))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,13 +193,22 @@ def _likely(found: DataFrame, repeated: DataFrame) -> DataFrame:
             values = hashes.flatten().to_numpy()
             at = values & (8 * len(bits) - 1)
             kept = np.flatnonzero((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1)
-            row = pa.array(row[kept])
-            columns = [part.column("id").take(row), part.column("row_key").take(row), pa.array(values[kept])]
+            row, values = row[kept], values[kept]
+            keys = part.column("row_key").to_numpy()
+            order = pa.compute.sort_indices(part, [("id", "ascending"), ("row_key", "ascending")]).to_numpy()
+            rank = np.empty(len(part), np.int64)
+            rank[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
+            by_hash = np.lexsort((rank[row], values))
+            opens = np.flatnonzero(np.concatenate([[True], np.diff(values[by_hash]) != 0])[: len(values)])
+            earliest = np.repeat(rank[row[by_hash[opens]]], np.diff(opens, append=len(values)))
+            later = np.empty(len(values), bool)
+            later[by_hash] = rank[row[by_hash]] > earliest
+            columns = [part.column("id").take(pa.array(row)), pa.array(keys[row]), pa.array(np.where(later, keys[row], values))]
             columns += [x.flatten().take(pa.array(kept)) for x in (starts, ends)]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "row_key", "hash", "start", "end"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(later)], names=["id", "row_key", "hash", "start", "end", "later"])
 
     id_type = found.schema["id"].dataType.simpleString()
-    return found.mapInArrow(batches, f"id {id_type}, row_key long, hash long, start int, end int")
+    return found.mapInArrow(batches, f"id {id_type}, row_key long, hash long, start int, end int, later boolean")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,13 +229,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = keyed.select(F.col("row")[id_col].alias("id"), "row_key", find(body).alias("w")).select("id", "row_key", "w.*")
     found = stored(found, "line-windows")
     repeated = stored(_repeated(found), "repeated-windows")
-    places = Window.partitionBy("hash").orderBy(F.isnull("id"), "id", "row_key", "start", "end")
+    places = Window.partitionBy("hash", "later").orderBy(F.isnull("id"), "id", "row_key", "start", "end")
     places = places.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     likely = _likely(found, repeated).select(
-        "row_key", "start", "end", *[F.first(c).over(places).alias(f"first_{c}") for c in ("row_key", "start", "end")]
+        "row_key", "start", "end", "later", *[F.first(c).over(places).alias(f"first_{c}") for c in ("row_key", "start", "end")]
     )
     # Within the document of the first occurrence, a later one takes only what lies behind it.
-    own = F.col("row_key") == F.col("first_row_key")
+    own = ~F.col("later") & (F.col("row_key") == F.col("first_row_key"))
     later = likely.filter(~own | (F.col("start") != F.col("first_start")))
     start = F.when(own, F.greatest("start", "first_end")).otherwise(F.col("start"))
     # A span is one number: its start in the upper half, its end in the lower.

@@ -72,3 +72,11 @@ def test_the_filter_stays_selective_with_many_repeats(spark):
     others = spark.range(-1000, 0).select("id", F.col("id").alias("row_key"), F.array(F.xxhash64("id")).alias("hashes"))
     others = others.withColumns({"starts": F.array(F.lit(0)), "ends": F.array(F.lit(3))})
     assert line_dedup._likely(others, repeated).count() < 200
+
+
+def test_a_common_window_is_spread_over_documents(spark):
+    found = spark.range(0, 2000, 1, 2).select("id", F.xxhash64("id").alias("row_key"), F.array(F.lit(5).cast("long")).alias("hashes"))
+    found = found.withColumns({"starts": F.array(F.lit(0)), "ends": F.array(F.lit(3))})
+    likely = line_dedup._likely(found, spark.createDataFrame([(5,)], "hash long"))
+    assert likely.count() == 2000
+    assert likely.groupBy("hash").count().agg(F.max("count")).first()[0] == 2
