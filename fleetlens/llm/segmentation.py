@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,96 +77,153 @@ class Pieces:
                 if node == len(ids):
                     ids.append(-1)
             ids[node] = i
-        self.ids = np.array(ids)
-        edges = sorted((node << 21 | c, child) for (node, c), child in children.items())
-        self.edges, self.child = (np.array(x) for x in zip(*edges))
         rank = np.arange(1, size + 1)
-        self.weight = (-SMOOTHING * np.log(rank)).astype(np.float32)
-
-    def step(self, node: np.ndarray, char: np.ndarray) -> np.ndarray:
-        """The child of each node, -1 where there is none."""
-        key = node << 21 | char
-        at = np.minimum(np.searchsorted(self.edges, key), len(self.edges) - 1)
-        return np.where(self.edges[at] == key, self.child[at], -1)
+        self.weight = -SMOOTHING * np.log(rank)
+        # The last entry is for "no piece".
+        self.share = np.append(np.exp(self.weight), 0.0)
+        self._pack(*np.array(list(children)).T, np.array(ids))
+
+    def _pack(self, parent: np.ndarray, char: np.ndarray, ids: np.ndarray) -> None:
+        """Number the nodes so that a child's number is its parent's base plus its character's code."""
+        known, code, uses = np.unique(char, return_inverse=True, return_counts=True)
+        code = np.argsort(np.argsort(-uses))[code]
+        self.code = np.full(0x110000, len(known), dtype=np.int32)
+        self.code[char] = code
+        order = np.argsort(parent, kind="stable")
+        nodes, starts = np.unique(parent[order], return_index=True)
+        families = sorted(zip(np.split(code[order], starts[1:]), nodes.tolist()), key=lambda f: -len(f[0]))
+        base, taken, at, size = np.full(len(ids), -1), set(), 0, 0
+        for codes, node in families:
+            # Smaller families may fit into gaps that larger ones left.
+            at, size = (at if len(codes) == size else 0), len(codes)
+            codes = codes.tolist()
+            while any(at + c in taken for c in codes):
+                at += 1
+            taken.update(at + c for c in codes)
+            base[node] = at
+        number = np.concatenate([[max(taken) + 1], base[parent] + code])
+        self.root = int(number[0])
+        self.base, self.parent, self.ids = np.full((3, self.root + len(known) + 1), -1, dtype=np.int32)
+        self.base[number], self.ids[number] = base, ids
+        self.parent[number[1:]] = number[parent]
 
 
 class Lattice:
-    """All segmentations of a list of words, ready for sampling."""
+    """All segmentations of a list of words, ready for sampling.
+
+    Places with equally many characters left in their word stand together,
+    those with most first, and within them the longer words first.  So "one
+    character on" is a shift for all of them, and each step works on whole blocks.
+    """
 
     def __init__(self, pieces: Pieces, words: list[str]):
+        self.pieces = pieces
         chars = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
-        lengths = np.array([len(w) for w in words], dtype=np.int64)
-        self.ends = np.cumsum(lengths)
-        self.starts = self.ends - lengths
-        left = np.repeat(self.ends, lengths) - np.arange(len(chars))
-        found, active, node = [], np.arange(len(chars)), np.zeros(len(chars), dtype=np.int64)
+        self.lengths = np.fromiter(map(len, words), np.int64, len(words))
+        # Words that are at least so long, and where their places with so many characters left begin.
+        self.count = len(words) - np.cumsum(np.bincount(self.lengths, minlength=1))[:-1]
+        self.first = len(chars) - np.concatenate([[0], np.cumsum(self.count)])
+        self.rank = np.empty_like(self.lengths)
+        self.rank[np.argsort(-self.lengths, kind="stable")] = np.arange(len(words))
+        left = np.repeat(np.cumsum(self.lengths), self.lengths) - np.arange(len(chars))
+        place = self.first[left] + np.repeat(self.rank, self.lengths)
+
+        codes = pieces.code[chars]
+        found, active, node = [], np.arange(len(chars)), np.full(len(chars), pieces.root, dtype=np.int32)
         depth = 0
         while len(active):
-            node = pieces.step(node, chars[active + depth])
-            active, node = active[node >= 0], node[node >= 0]
+            child = pieces.base[node] + codes[active + depth]
+            there = np.flatnonzero(pieces.parent[child] == node)
+            active, node = active[there], child[there]
             depth += 1
-            done = pieces.ids[node] >= 0
-            found.append((active[done], depth, pieces.ids[node[done]]))
-            on = left[active] > depth
+            ids = pieces.ids[node]
+            done = np.flatnonzero(ids >= 0)
+            found.append((place[active[done]], ids[done]))
+            on = np.flatnonzero((pieces.base[node] >= 0) & (left[active] > depth))
             active, node = active[on], node[on]
-        self.ids = np.full((len(chars), max(depth, 1)), -1, dtype=np.int32)
-        for at, length, ids in found:
-            self.ids[at, length - 1] = ids
-        weight = np.where(self.ids >= 0, pieces.weight[self.ids], np.float32(-np.inf))
-        # A character that is no piece is spelled in bytes, marked by -2 minus the character.
-        spelled = self.ids[:, 0] < 0
-        self.ids[spelled, 0] = -2 - chars[spelled]
-        weight[spelled, 0] = pieces.weight[-1]
-        # Total weight from each place to the end of its word, last places first.
-        total = np.zeros(len(chars) + 1, dtype=np.float32)
-        order = np.argsort(left, kind="stable")
-        bounds = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            at = order[a:b]
-            reach = min(weight.shape[1], int(left[at[0]]))
-            after = np.stack([total[at + d] if d < left[at[0]] else np.zeros(len(at), np.float32) for d in range(1, reach + 1)], 1)
-            weight[at, :reach] += after
-            top = weight[at, :reach].max(axis=1)
-            total[at] = top + np.log(np.exp(weight[at, :reach] - top[:, None]).sum(axis=1))
-        self.chance = np.exp(weight - total[:-1, None])
-        self.upto = np.cumsum(self.chance, axis=1)
-
-    def draw(self, word: np.ndarray, seed: np.ndarray, place: np.ndarray, turn: int) -> tuple:
-        """A segmentation of each word: its log-probability, a mark that tells
-        segmentations apart, and the pieces as (word's index, step, id)."""
-        at, end = self.starts[word], self.ends[word]
-        score, mark = np.zeros(len(word)), np.zeros(len(word), dtype=np.uint64)
-        on, steps, step = np.arange(len(word)), [], 0
-        state = _state(seed, place, turn)
+        by_length = np.full((max(depth, 1), len(chars)), -1, dtype=np.int32)
+        for length, (at, ids) in enumerate(found):
+            by_length[length, at] = ids
+        self.ids = by_length.T
+        # A character that is no piece is spelled in bytes: it weighs as the last piece
+        # and is marked by -2 minus the character.
+        spelled = np.flatnonzero(by_length[0, place] < 0)
+        by_length[0, place[spelled]] = len(pieces.weight) - 1
+        self._weigh()
+        by_length[0, place[spelled]] = -2 - chars[spelled]
+
+    def _weigh(self) -> None:
+        """Find the chance of a piece up to each length, and the weight of each word."""
+        # Weights of all ways to the word's end from the next places, the nearest first.
+        by_length = self.ids.T
+        self.upto = np.empty(by_length.shape, dtype=np.float32)
+        after = np.zeros((len(by_length), len(self.lengths)))
+        after[:1] = 1
+        scale, self.total = np.zeros(len(self.lengths)), np.zeros(len(self.lengths))
+        for left, (n, longer) in enumerate(pairwise([*self.count.tolist(), 0]), 1):
+            here = slice(self.first[left], self.first[left] + n)
+            block = self.pieces.share[by_length[:left, here]] * after[:left, :n]
+            for i in range(1, len(block)):
+                block[i] += block[i - 1]
+            total = block[-1]
+            self.upto[:left, here] = block / total
+            self.total[longer:n] = np.log(total[longer:]) + scale[longer:n]
+            after[1:, :longer] = after[:-1, :longer]
+            after[0, :longer] = total[:longer]
+            if left % 128 == 0:
+                # Long words would leave the range of floating-point numbers.
+                scale[:longer] += np.log(total[:longer])
+                after[:, :longer] /= total[:longer]
+
+    def draw(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A segmentation of each word: its log-probability, and the pieces of
+        all words with the offsets of each word's."""
+        rank, left, on = self.rank[word], self.lengths[word], np.arange(len(word))
+        total = self.total[rank]
+        size, upto, ids = self.upto.shape[1], self.upto.ravel(), self.ids.T.ravel()
+        steps, n_pieces = [], np.zeros(len(word), dtype=np.int64)
         while len(on):
-            here = at[on]
-            u = _uniform(step, before=state[on]) * self.upto[here, -1]
-            pick = (self.upto[here] < u[:, None]).sum(axis=1)
-            score[on] += np.log(self.chance[here, pick])
-            steps.append((on, np.full(len(on), step), self.ids[here, pick]))
-            at[on] = here + pick + 1
-            mark[on] += mix((at[on] - self.starts[word[on]]).astype(np.uint64))
-            on = on[at[on] < end[on]]
-            step += 1
-        return score, mark, tuple(np.concatenate(x) for x in zip(*steps)) if steps else (np.empty(0, int),) * 3
-
-
-def _branch(location: np.ndarray, limit: np.ndarray, u: np.ndarray) -> np.ndarray:
-    """Gumbel numbers around ``location`` that stay below ``limit``."""
-    with np.errstate(over="ignore", divide="ignore"):
-        return location - np.log(np.exp(location - limit) - np.log(u))
-
-
-def _spelled(pieces: Pieces, ids: np.ndarray) -> np.ndarray:
-    """Piece ids with byte-spelled characters written out."""
-    marked = np.flatnonzero(ids < 0)
-    if not len(marked):
-        return ids
-    parts, after = [], 0
-    for i in marked:
-        parts += [ids[after:i], pieces.byte_ids[list(chr(-2 - ids[i]).encode())]]
-        after = i + 1
-    return np.concatenate([*parts, ids[after:]])
+            u = _uniform(len(steps), before=state)
+            cell = self.first[left] + rank
+            longer = np.flatnonzero(upto[cell] < u)
+            left -= 1
+            while len(longer):
+                cell[longer] += size
+                left[longer] -= 1
+                longer = longer[upto[cell[longer]] < u[longer]]
+            steps.append((on, ids[cell]))
+            n_pieces[on] = len(steps)
+            more = np.flatnonzero(left)
+            on, rank, left, state = on[more], rank[more], left[more], state[more]
+        offsets = np.concatenate([[0], np.cumsum(n_pieces)])
+        drawn = np.empty(offsets[-1], dtype=np.int32)
+        for step, (on, found) in enumerate(steps):
+            drawn[offsets[on] + step] = found
+        score = np.add.reduceat(self.pieces.weight[np.maximum(drawn, -1)], offsets[:-1]) - total if len(word) else total
+        return score, *self._spelled(drawn, offsets)
+
+    def _spelled(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces and offsets with byte-spelled characters written out."""
+        marked = np.flatnonzero(ids < 0)
+        if not len(marked):
+            return ids, offsets
+        chars = -2 - ids[marked]
+        sizes = np.ones(len(ids), dtype=np.int64)
+        sizes[marked] += (chars >= 0x80).astype(np.int64) + (chars >= 0x800) + (chars >= 0x10000)
+        out = np.repeat(ids, sizes)
+        out[out < 0] = self.pieces.byte_ids[np.frombuffer("".join(map(chr, chars)).encode(), dtype=np.uint8)]
+        return out, np.concatenate([[0], np.cumsum(sizes)])[offsets]
+
+
+def _rest(taken: np.ndarray) -> np.ndarray:
+    """Log of what is left of each word's segmentations, minus infinity for nothing."""
+    return np.log(1 - taken, where=taken < 1 - RAREST, out=np.full(len(taken), -np.inf))
+
+
+def _branch(location: np.ndarray, limit: float, noise: np.ndarray) -> np.ndarray:
+    """Gumbel numbers around ``location`` that stay below ``limit``, from exponential ``noise``."""
+    with np.errstate(over="ignore"):
+        return location - np.log(np.exp(location - limit) + noise)
 
 
 def sample_texts(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[tuple]:
@@ -172,72 +231,76 @@ def sample_texts(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: int) ->
 
     A text with fewer than ``k`` segmentations has as many rows as it has
     segmentations; an empty text has one, without pieces."""
-    known: dict[str, int] = {}
+    known: dict[str, int] = defaultdict(count().__next__)
     split = [_UNITS.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
-    word = np.array([known.setdefault(w, len(known)) for ws in split for w in ws], dtype=np.int64)
-    lattice = Lattice(pieces, list(known))
-    lengths = np.array([len(ws) for ws in split], dtype=np.int64)
+    lengths = np.fromiter(map(len, split), np.int64, len(split))
     ends = np.cumsum(lengths)
     starts = ends - lengths
+    word = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64, lengths.sum())
+    lattice = Lattice(pieces, list(known))
     place = np.arange(len(word)) - np.repeat(starts, lengths)
-    seed = np.repeat(seeds, lengths)
-
-    turns = [lattice.draw(word, seed, place, turn) for turn in range(k)]
-    ordered = []
-    for _, _, (index, step, ids) in turns:
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(index, minlength=len(word)))])
-        in_order = np.empty_like(ids)
-        in_order[offsets[index] + step] = ids
-        ordered.append((in_order, offsets))
-
-    for text, (a, b) in enumerate(zip(starts, ends)):
-        top = float(-np.log(-np.log(_uniform(seeds[text], 1 << 40)[0])))
+    state = _state(np.repeat(seeds, lengths), place)
+
+    turns = []
+    for turn in range(k):
+        score, ids, offsets = lattice.draw(word, _state(turn, before=state))
+        taken = np.exp(score)
+        turns.append((score, taken, _rest(taken), -np.log(_uniform(1 << 41, turn, before=state)), ids, offsets))
+    tops = -np.log(-np.log(_uniform(seeds, 1 << 40)))
+
+    for text, (a, b) in enumerate(zip(starts.tolist(), ends.tolist())):
+        # A path has its words' scores and parts: (first word, end, turn or pieces of one redrawn word).
         paths, frontier = [], []
-        # A path is a list of (first word, last word, turn), plus redrawn single words.
-        opened = (top, None, 0, frozenset(), 0.0)
+        opened = (float(tops[text]), None, 0, frozenset(), 0.0)
         while opened is not None and len(paths) < k:
             value, parent, at, barred, gone = opened
             turn = len(paths)
-            score, mark = turns[turn][0][a:b].copy(), turns[turn][1][a:b].copy()
-            source, redrawn = np.full(b - a, turn), {}
+            score, taken, rest, noise, ids, offsets = turns[turn]
+            score, rest, redrawn, parts = score[a:b], rest[a + at : b], None, []
             if parent is not None:
-                before = paths[parent]
-                score[:at], mark[:at], source[:at] = before[1][:at], before[2][:at], before[3][:at]
-                redrawn = {i: ids for i, ids in before[4].items() if i < at}
+                score = np.concatenate([paths[parent][1][:at], score[at:]])
+                parts = [(i, min(j, at), source) for i, j, source in paths[parent][2] if i < at]
+                redrawn = ids[offsets[a + at] : offsets[a + at + 1]]
                 many, attempt = 16, k + turn
-                while mark[at] in barred:
-                    one = np.full(many, a + at)
-                    s, m, (index, _, ids) = lattice.draw(word[one], seed[one] + np.arange(many, dtype=np.uint64), place[one], attempt)
-                    pick = int(np.argmin(np.isin(m, list(barred))))
-                    score[at], mark[at], redrawn[at] = s[pick], m[pick], ids[index == pick]
+                while redrawn.tobytes() in barred:
+                    seed = seeds[text : text + 1] + np.arange(many, dtype=np.uint64)
+                    s, tried, ends_at = lattice.draw(np.full(many, word[a + at]), _state(seed, at, attempt))
+                    for i, (first, last) in enumerate(zip(ends_at[:-1], ends_at[1:])):
+                        redrawn = tried[first:last]
+                        if redrawn.tobytes() not in barred:
+                            score[at] = s[i]
+                            break
                     many, attempt = min(4 * many, 1 << 16), attempt + k
-            paths.append((value, score, mark, source, redrawn))
+                parts.append((at, at + 1, redrawn))
+                rest = rest.copy()
+                rest[:1] = _rest(np.exp(score[at : at + 1]) + gone)
+            parts.append((at + (parent is not None), b - a, turn))
+            paths.append((value, score, parts))
             if b > a:
                 # What is left at each word once the chosen segmentation is barred.
-                taken = np.exp(score[at:])
-                taken[0] += gone
-                rest = np.log(np.maximum(1 - taken, 0), where=taken < 1 - RAREST, out=np.full(len(taken), -np.inf))
-                location = np.concatenate([[0.0], np.cumsum(score)])[at:-1] + rest
-                bound = _branch(location, value, _uniform(seeds[text], np.arange(at, b - a), 1 << 41, turn))
-                bound[np.isneginf(rest)] = -np.inf
-                for i in np.argpartition(-bound, min(k, len(bound) - 1))[: k + 1]:
+                bound = _branch((np.cumsum(score) - score)[at:] + rest, value, noise[a + at : b])
+                for i in np.argpartition(-bound, min(k, len(bound) - 1))[: k + 1].tolist():
                     if bound[i] > -np.inf:
-                        first = i == 0
-                        ban = (barred if first else frozenset()) | {mark[at + i]}
-                        frontier.append((float(bound[i]), turn, int(at + i), ban, float(taken[i])))
+                        here = a + at + i
+                        if i == 0 and parent is not None:
+                            ban, lost = barred | {redrawn.tobytes()}, float(np.exp(score[at])) + gone
+                        else:
+                            ban, lost = frozenset([ids[offsets[here] : offsets[here + 1]].tobytes()]), float(taken[here])
+                        frontier.append((float(bound[i]), turn, at + i, ban, lost))
             frontier.sort(key=lambda f: f[0])
             opened = frontier.pop() if frontier else None
         limit = opened[0] if opened is not None else -np.inf
-        for number, (_, score, _, source, redrawn) in enumerate(paths):
-            parts, i = [], 0
-            changes = sorted({0, len(source), *redrawn, *(r + 1 for r in redrawn), *(np.flatnonzero(np.diff(source)) + 1)})
-            for i, j in zip(changes[:-1], changes[1:]):
-                ids, offsets = ordered[source[i]]
-                parts.append(redrawn[i] if i in redrawn else ids[offsets[a + i] : offsets[a + j]])
+        for number, (_, score, parts) in enumerate(paths):
+            chosen = []
+            for i, j, source in parts:
+                if isinstance(source, int):
+                    *_, ids, offsets = turns[source]
+                    source = ids[offsets[a + i] : offsets[a + j]]
+                chosen.append(source)
             total = float(score.sum())
             odds = np.exp(min(total - limit, 50.0))
             inclusion = total - limit if odds < 1e-9 else float(np.log(-np.expm1(-odds)))
-            yield text, number, total, inclusion, _spelled(pieces, np.concatenate([np.empty(0, np.int64), *parts]))
+            yield text, number, total, inclusion, np.concatenate(chosen)
 
 
 @lru_cache(maxsize=2)
@@ -245,14 +308,28 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+@lru_cache(maxsize=2)
+def _processor(model: bytes):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=model)
+
+
+def decode_pieces(model: bytes, ids: np.ndarray) -> str:
+    """The text that the pieces spell."""
+    return _processor(model).decode(ids.tolist())
+
+
 def sample_segmentations(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = SAMPLES, model: str | None = None
 ) -> DataFrame:
     """``k`` distinct sampled segmentations of every text.
 
     Columns: ``id``, ``sample``, ``log_probability``, ``log_inclusion`` (log of
-    the chance to be among the ``k``), ``ids`` (little-endian 32-bit) and
-    ``text_hash`` (Spark's ``xxhash64`` of the text).  A null text is empty.  Rows with equal ids draw the same numbers.
+    the chance to be among the ``k``), ``ids`` (little-endian 32-bit),
+    ``text_hash`` (Spark's ``xxhash64`` of the text) and ``restored`` (whether
+    decoding the ids gives back the text; done here, where few texts are held at
+    a time).  A null text is empty.  Rows with equal ids draw the same numbers.
     """
     definition = model_bytes(model)
     source = docs.select(
@@ -261,8 +338,8 @@ def sample_segmentations(
     id_type = source.schema["id"].dataType.simpleString()
 
     def sampled(part: pa.RecordBatch) -> pa.RecordBatch:
-        seeds = part.column("seed").to_numpy().view(np.uint64)
-        rows = list(sample_texts(_pieces(definition), part.column("text").to_pylist(), seeds, k))
+        seeds, texts = part.column("seed").to_numpy().view(np.uint64), part.column("text").to_pylist()
+        rows = list(sample_texts(_pieces(definition), texts, seeds, k))
         text, number, total, inclusion, ids = zip(*rows)
         return pa.RecordBatch.from_arrays(
             [
@@ -272,8 +349,9 @@ def sample_segmentations(
                 pa.array(inclusion, pa.float64()),
                 pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary()),
                 part.column("text_hash").take(pa.array(text)),
+                pa.array([decode_pieces(definition, i) == texts[t] for t, i in zip(text, ids)], pa.bool_()),
             ],
-            names=["id", "sample", "log_probability", "log_inclusion", "ids", "text_hash"],
+            names=["id", "sample", "log_probability", "log_inclusion", "ids", "text_hash", "restored"],
         )
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,7 +365,8 @@ def sample_segmentations(
                 start = end
 
     return source.mapInArrow(
-        batches, f"id {id_type}, sample int, log_probability double, log_inclusion double, ids binary, text_hash long"
+        batches,
+        f"id {id_type}, sample int, log_probability double, log_inclusion double, ids binary, text_hash long, restored boolean",
     )
 
 
@@ -297,10 +376,7 @@ def decoder(model: str | None = None):
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        from sentencepiece import SentencePieceProcessor
-
-        processor = SentencePieceProcessor(model_proto=definition)
-        return pa.array([processor.decode(np.frombuffer(i.as_py(), "<u4").tolist()) for i in ids], pa.string())
+        return pa.array([decode_pieces(definition, np.frombuffer(i.as_py(), "<u4")) for i in ids], pa.string())
 
     return decode
 
@@ -315,5 +391,5 @@ def segmentation_job(spark: SparkSession, root: str) -> DataFrame:
         "log_probability",
         "log_inclusion",
         "ids",
-        (F.xxhash64(decoder()("ids")) == F.col("text_hash")).alias("restored"),
+        "restored",
     )

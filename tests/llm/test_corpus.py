@@ -423,6 +423,33 @@ def test_segmentation_frequencies():
         assert abs(times / n - chance[ids]) < 0.03
 
 
+def test_all_segmentations_of_a_word_have_chances_that_add_up_to_one():
+    pieces = segmentation.Pieces(segmentation.model_bytes())
+    lattice = segmentation.Lattice(pieces, ["▁there"])
+
+    def ways(start):
+        if start == len(lattice.ids):
+            return [()]
+        lengths = np.flatnonzero(lattice.ids[start] != -1)
+        return [(int(lattice.ids[start, n]), *rest) for n in lengths for rest in ways(start + n + 1)]
+
+    weight = {way: np.prod([(i + 1.0) ** -segmentation.SMOOTHING for i in way]) for way in ways(0)}
+    rows = list(segmentation.sample_texts(pieces, ["there"], np.array([5], np.uint64), len(weight) + 3))
+    assert {tuple(ids.tolist()) for *_, ids in rows} == set(weight) and len(rows) == len(weight)
+    for _, _, score, _, ids in rows:
+        assert abs(np.exp(score) - weight[tuple(ids.tolist())] / sum(weight.values())) < 1e-12
+
+
+def test_segmentation_draws_one_random_number_per_piece_and_few_per_word(monkeypatch):
+    pieces, mix, drawn = segmentation.Pieces(segmentation.model_bytes()), segmentation.mix, []
+    monkeypatch.setattr(segmentation, "mix", lambda h: drawn.append(np.size(h)) or mix(h))
+    n_words, k = 5000, 2
+    text = " ".join(f"word{i}" for i in range(n_words))
+    rows = list(segmentation.sample_texts(pieces, [text], np.array([5], np.uint64), k))
+    assert len(rows) == k
+    assert sum(drawn) < sum(len(ids) for *_, ids in rows) + 4 * k * n_words + 1000
+
+
 def test_segmentations_use_pieces_of_several_spaces():
     pieces = segmentation.Pieces(segmentation.model_bytes())
     text, n = "a\n        b  c   ", 300
